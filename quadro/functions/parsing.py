@@ -20,6 +20,28 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL text of the same parsers, for wide projections built with one
+# ``selectExpr`` call (one round trip to the JVM instead of one per column).
+_TRIM_SQL = "regexp_replace({c}, '^\\\\s+|\\\\s+$', '')"
+_DECIMAL_SQL = DECIMAL_PATTERN.replace("\\", "\\\\")
+
+
+def parse_int_sql(name: str) -> str:
+    """SQL expression of :func:`parse_int` over column ``name``."""
+    t = _TRIM_SQL.format(c=_sql_ident(name))
+    return f"CASE WHEN {t} RLIKE '{_DECIMAL_SQL}' THEN try_cast(try_cast({t} AS decimal(38,0)) AS int) END"
+
+
+def parse_double_sql(name: str) -> str:
+    """SQL expression of :func:`parse_double` over column ``name``."""
+    t = _TRIM_SQL.format(c=_sql_ident(name))
+    return f"CASE WHEN {t} RLIKE '{_DECIMAL_SQL}' THEN try_cast({t} AS double) END"
+
+
 def trim_ws(c: str | Column) -> Column:
     """Strip white space of any kind (not only blanks) at both ends."""
     return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Family of a raw file, decided by the first keyword rule its lower-cased path
 # matches: (family, keywords found anywhere in the path, file-name prefixes).
@@ -36,7 +37,7 @@ def _strip_marks(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _strip_marks_udf(values: pd.Series) -> pd.Series:
     return values.map(_strip_marks, na_action="ignore")
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.functions import any_flag, parse_double, parse_int
-from quadro.operators.reshape import column_or_null, typed_null, unpivot_long
+from quadro.functions.parsing import parse_double_sql, parse_int_sql
+from quadro.operators.reshape import column_or_null, unpivot_long
 from quadro.plans import specs
 from quadro.session import persist_run_table
 from quadro.sources.tables import RawTables
@@ -23,40 +24,64 @@ MUNICIPALITY_ID_PATTERN = r"\A[0-9]{7}\z"
 EDITION_PATTERN = r"(20[0-9]{2})"
 
 
-def _raw_int(df: DataFrame, staged_name: str, raw_name: str | None = None) -> Column:
-    raw = raw_name or staged_name.upper()
-    return parse_int(column_or_null(df, raw)) if raw in df.columns else typed_null("int")
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+class _Layout:
+    """SQL text of staged columns over one raw layout; absent raw columns
+    become typed NULLs. The schema is fetched once."""
+
+    def __init__(self, raw: DataFrame):
+        self.have = set(raw.columns)
+
+    def text(self, raw_name: str) -> str:
+        return _q(raw_name) if raw_name in self.have else "CAST(NULL AS string)"
+
+    def int(self, raw_name: str) -> str:
+        return parse_int_sql(raw_name) if raw_name in self.have else "CAST(NULL AS int)"
+
+    def double(self, raw_name: str, typed: bool = False) -> str:
+        if raw_name not in self.have:
+            return "CAST(NULL AS double)"
+        return f"try_cast({_q(raw_name)} AS double)" if typed else parse_double_sql(raw_name)
+
+
+def _as(expr: str, name: str) -> str:
+    return f"{expr} AS {_q(name)}"
 
 
 # ------------------------------------------------------------------ schools
+IDENTITY_RAW = {"id_municipio": "CO_MUNICIPIO", "id_escola": "CO_ENTIDADE"}
+
+
 def stage_school_history(raw: DataFrame) -> DataFrame:
     """Staged 2019-2024 school-years: one row per raw row, repeats kept."""
-    text = {"id_municipio": "CO_MUNICIPIO", "id_escola": "CO_ENTIDADE"}
-    cols = []
+    lay = _Layout(raw)
+    exprs = []
     for name in specs.SCHOOL_HISTORY_COLUMNS:
         if name == "ano":
-            expr = parse_int("NU_ANO_CENSO")
+            expr = lay.int("NU_ANO_CENSO")
         elif name in specs.SCHOOL_TEXT:
-            expr = column_or_null(raw, name.upper())
-        elif name in text:
-            expr = F.col(text[name])
+            expr = lay.text(name.upper())
+        elif name in IDENTITY_RAW:
+            expr = lay.text(IDENTITY_RAW[name])
         elif name == "in_bas":
-            continue
+            expr = "CAST(NULL AS int)"
         else:
-            expr = _raw_int(raw, name)
-        cols.append(expr.alias(name))
-    typed = raw.select(*cols)
+            expr = lay.int(name.upper())
+        exprs.append(_as(expr, name))
+    typed = raw.selectExpr(*exprs)
     late = F.col("ano") >= specs.HISTORY_LATE_COLUMNS_FROM
-    typed = typed.withColumns(
+    return typed.withColumns(
         {c: F.when(late, F.col(c)) for c in specs.HISTORY_LATE_COLUMNS}
         | {"in_bas": any_flag(specs.HISTORY_BASIC_STAGES)}
     )
-    return typed.select(*specs.SCHOOL_HISTORY_COLUMNS)
 
 
 def stage_school_2025(raw: DataFrame) -> DataFrame:
     """Staged 2025 schools with the stage flags of the older layout rebuilt."""
-    text = {"id_municipio": "CO_MUNICIPIO", "id_escola": "CO_ENTIDADE"}
+    lay = _Layout(raw)
     derived = {
         "in_inf": any_flag(specs.STAGE_2025_INF),
         "in_fund": any_flag(specs.STAGE_2025_FUND),
@@ -66,27 +91,25 @@ def stage_school_2025(raw: DataFrame) -> DataFrame:
         "in_bas": any_flag(specs.STAGE_2025_BASIC),
         "in_med_padronizado": any_flag(specs.STAGE_2025_MED),
     }
-    cols = []
+    exprs = []
     for name in specs.SCHOOL_2025_COLUMNS:
         if name in derived:
             continue
         if name == "ano":
-            expr = parse_int("NU_ANO_CENSO")
+            expr = lay.int("NU_ANO_CENSO")
         elif name in specs.SCHOOL_TEXT:
-            expr = column_or_null(raw, name.upper())
-        elif name in text:
-            expr = F.col(text[name])
+            expr = lay.text(name.upper())
+        elif name in IDENTITY_RAW:
+            expr = lay.text(IDENTITY_RAW[name])
         else:
-            expr = _raw_int(raw, name)
-        cols.append(expr.alias(name))
-    return raw.select(*cols).withColumns(derived).select(*specs.SCHOOL_2025_COLUMNS)
+            expr = lay.int(name.upper())
+        exprs.append(_as(expr, name))
+    return raw.selectExpr(*exprs).withColumns(derived)
 
 
 def _school_territory(schools_2025: DataFrame) -> DataFrame:
-    return schools_2025.select(
-        F.col("ano").alias("_t_ano"),
-        F.col("id_escola").alias("_t_id"),
-        *[F.col(c).alias(f"_t_{c}") for c in specs.TERRITORY_2025],
+    return schools_2025.selectExpr(
+        "ano AS _t_ano", "id_escola AS _t_id", *[f"{c} AS _t_{c}" for c in specs.TERRITORY_2025]
     )
 
 
@@ -96,10 +119,10 @@ def stage_satellite_2025(raw: DataFrame, schools_2025: DataFrame, counts: list[s
     The match is on equal year and exact school id; a row whose school is
     absent keeps its counts with NULL territory (its school id included).
     """
-    typed = raw.select(
-        parse_int("NU_ANO_CENSO").alias("ano"),
-        F.col("CO_ENTIDADE").alias("_co_entidade"),
-        *[_raw_int(raw, c).alias(c) for c in counts],
+    lay = _Layout(raw)
+    typed = raw.selectExpr(
+        _as(lay.int("NU_ANO_CENSO"), "ano"), "CO_ENTIDADE AS _co_entidade",
+        *[_as(lay.int(c.upper()), c) for c in counts],
     )
     territory = _school_territory(schools_2025)
     joined = typed.join(
@@ -107,7 +130,11 @@ def stage_satellite_2025(raw: DataFrame, schools_2025: DataFrame, counts: list[s
         (typed["ano"] == territory["_t_ano"]) & (typed["_co_entidade"] == territory["_t_id"]),
         "left",
     )
-    return joined.select("ano", *[F.col(f"_t_{c}").alias(c) for c in specs.TERRITORY_2025], *counts)
+    return joined.selectExpr("ano", *[f"_t_{c} AS {c}" for c in specs.TERRITORY_2025], *counts)
+
+
+COURSE_SCHOOL_TAKEN = ["co_uf", "sg_uf", "id_municipio", "no_municipio", "tp_dependencia", "tp_localizacao",
+                       "no_entidade", "id_escola"]
 
 
 def stage_courses(raw: DataFrame, schools_2025: DataFrame) -> DataFrame:
@@ -116,42 +143,37 @@ def stage_courses(raw: DataFrame, schools_2025: DataFrame) -> DataFrame:
     Old-layout rows map one to one; rows of the territory-less 2025 layout
     take their school attributes from the staged 2025 school table.
     """
-    ano = parse_int("NU_ANO_CENSO")
-    base = raw.withColumn("_ano", ano)
-    school = schools_2025.select(
-        F.col("ano").alias("_s_ano"),
-        F.col("id_escola").alias("_s_id"),
-        *[F.col(c).alias(f"_s_{c}") for c in
-          ["co_uf", "sg_uf", "id_municipio", "no_municipio", "tp_dependencia", "tp_localizacao", "no_entidade", "id_escola"]],
+    lay = _Layout(raw)
+    base = raw.withColumn("_ano", F.expr(lay.int("NU_ANO_CENSO")))
+    school = schools_2025.selectExpr(
+        "ano AS _s_ano", "id_escola AS _s_id", *[f"{c} AS _s_{c}" for c in COURSE_SCHOOL_TAKEN]
     )
+    years = ", ".join(str(y) for y in specs.COURSE_2025_LAYOUT_YEARS)
     new_layout = F.col("_ano").isin(*specs.COURSE_2025_LAYOUT_YEARS)
     joined = base.join(
         school,
         new_layout & (base["_ano"] == school["_s_ano"]) & (base["CO_ENTIDADE"] == school["_s_id"]),
         "left",
     )
-    raw_text = {"id_municipio": "CO_MUNICIPIO", "id_escola": "CO_ENTIDADE"}
-    school_taken = {"co_uf", "sg_uf", "id_municipio", "no_municipio", "tp_dependencia", "tp_localizacao",
-                    "no_entidade", "id_escola"}
-    cols = []
+    exprs = []
     for name in specs.COURSE_COLUMNS:
         if name == "ano":
-            cols.append(F.col("_ano").alias(name))
+            exprs.append("_ano AS ano")
             continue
         if name in specs.COURSE_COUNTS:
             old_raw = specs.COURSE_RENAMED_COUNTS_OLD_LAYOUT.get(name, name.upper())
-            old = typed_null("int") if name in specs.COURSE_ABSENT_OLD_LAYOUT else _raw_int(raw, name, old_raw)
-            new = typed_null("int") if name in specs.COURSE_ABSENT_2025_LAYOUT else _raw_int(raw, name)
+            old = "CAST(NULL AS int)" if name in specs.COURSE_ABSENT_OLD_LAYOUT else lay.int(old_raw)
+            new = "CAST(NULL AS int)" if name in specs.COURSE_ABSENT_2025_LAYOUT else lay.int(name.upper())
         elif name in specs.COURSE_TEXT:
-            old = new = column_or_null(raw, name.upper())
+            old = new = lay.text(name.upper())
         else:
             if name in ("tp_dependencia", "tp_localizacao"):
-                old = _raw_int(raw, name)
+                old = lay.int(name.upper())
             else:
-                old = column_or_null(raw, raw_text.get(name, name.upper()))
-            new = F.col(f"_s_{name}") if name in school_taken else typed_null("string")
-        cols.append(F.when(new_layout, new).otherwise(old).alias(name))
-    return joined.select(*cols)
+                old = lay.text(IDENTITY_RAW.get(name, name.upper()))
+            new = f"_s_{name}" if name in COURSE_SCHOOL_TAKEN else "CAST(NULL AS string)"
+        exprs.append(_as(f"CASE WHEN _ano IN ({years}) THEN {new} ELSE {old} END", name))
+    return joined.selectExpr(*exprs)
 
 
 # -------------------------------------------------------------------- exams
@@ -162,31 +184,32 @@ def stage_exam_results(raw: DataFrame) -> DataFrame:
     get that year as a literal and no suffix-13/14 bands; later files keep only
     their own edition's rows (late rows of an earlier edition are dropped).
     """
-    edition = F.regexp_extract(F.col("arquivo"), EDITION_PATTERN, 1).try_cast("int")
-    year_raw = column_or_null(raw, "ANO_SAEB", "int").try_cast("int")
-    yearless = edition.isin(*specs.YEARLESS_EDITIONS)
-    kept = raw.where(yearless | (year_raw == edition))
-    absent = tuple(specs.BANDS_ABSENT_IN_YEARLESS)
-    cols = [
-        F.when(yearless, edition).otherwise(year_raw).alias("ano_saeb"),
-        F.when(yearless, edition).otherwise(year_raw).cast("string").alias("ano_fonte"),
-        column_or_null(raw, "CO_UF").cast("string").alias("co_uf"),
-        column_or_null(raw, "NO_UF").cast("string").alias("no_uf"),
-        column_or_null(raw, "CO_MUNICIPIO").cast("string").alias("id_municipio"),
-        column_or_null(raw, "NO_MUNICIPIO").cast("string").alias("no_municipio"),
-        column_or_null(raw, "DEPENDENCIA_ADM").cast("string").alias("dependencia_adm"),
-        column_or_null(raw, "LOCALIZACAO").cast("string").alias("localizacao"),
+    lay = _Layout(raw)
+    yearless = ", ".join(str(y) for y in specs.YEARLESS_EDITIONS)
+    year_raw = f"try_cast({_q('ANO_SAEB')} AS int)" if "ANO_SAEB" in lay.have else "CAST(NULL AS int)"
+    tagged = raw.withColumn("_edition", F.regexp_extract(F.col("arquivo"), EDITION_PATTERN, 1).try_cast("int"))
+    is_yearless = f"_edition IN ({yearless})"
+    kept = tagged.where(f"{is_yearless} OR {year_raw} = _edition")
+    year = f"CASE WHEN {is_yearless} THEN _edition ELSE {year_raw} END"
+    exprs = [
+        _as(year, "ano_saeb"),
+        _as(f"CAST({year} AS string)", "ano_fonte"),
+        _as(f"CAST({lay.text('CO_UF')} AS string)", "co_uf"),
+        _as(f"CAST({lay.text('NO_UF')} AS string)", "no_uf"),
+        _as(f"CAST({lay.text('CO_MUNICIPIO')} AS string)", "id_municipio"),
+        _as(f"CAST({lay.text('NO_MUNICIPIO')} AS string)", "no_municipio"),
+        _as(f"CAST({lay.text('DEPENDENCIA_ADM')} AS string)", "dependencia_adm"),
+        _as(f"CAST({lay.text('LOCALIZACAO')} AS string)", "localizacao"),
     ]
-    for m in specs.EXAM_MEANS:
-        cols.append(column_or_null(raw, m.upper(), "double").try_cast("double").alias(m))
-    raw_lower = {c.lower(): c for c in raw.columns}
+    exprs += [_as(lay.double(m.upper(), typed=True), m) for m in specs.EXAM_MEANS]
+    raw_lower = {c.lower(): c for c in lay.have}
+    absent = tuple(specs.BANDS_ABSENT_IN_YEARLESS)
     for b in specs.BAND_COLUMNS:
-        src = raw_lower.get(b)
-        value = F.col(src).try_cast("double") if src else typed_null("double")
+        value = lay.double(raw_lower[b], typed=True) if b in raw_lower else "CAST(NULL AS double)"
         if b.endswith(absent):
-            value = F.when(~yearless, value)
-        cols.append(value.alias(b))
-    return kept.select(*cols)
+            value = f"CASE WHEN NOT ({is_yearless}) THEN {value} END"
+        exprs.append(_as(value, b))
+    return kept.selectExpr(*exprs)
 
 
 # ----------------------------------------------------------- IBGE and directory
@@ -203,15 +226,16 @@ def stage_gdp(raw: DataFrame) -> DataFrame:
 
 def stage_demographics(raw: DataFrame) -> DataFrame:
     """The 2022 municipal indicators, typed."""
-    cols = []
+    lay = _Layout(raw)
+    exprs = []
     for name in specs.DEMOGRAPHIC_COLUMNS:
         if name in specs.DEMOGRAPHIC_INT:
-            cols.append(parse_int(column_or_null(raw, name)).alias(name))
+            exprs.append(_as(lay.int(name), name))
         elif name in specs.DEMOGRAPHIC_DOUBLE:
-            cols.append(parse_double(column_or_null(raw, name)).alias(name))
+            exprs.append(_as(lay.double(name), name))
         else:
-            cols.append(column_or_null(raw, name).alias(name))
-    return raw.select(*cols)
+            exprs.append(_as(lay.text(name), name))
+    return raw.selectExpr(*exprs)
 
 
 def stage_literacy(raw: DataFrame) -> DataFrame:

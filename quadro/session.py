@@ -9,6 +9,7 @@ overwrites or removes anything it did not create itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +51,21 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: jobs never fall back to a machine-local
-    temporary folder.
+    When the session names none and runs in local mode (one machine, as in
+    tests), a fresh scratch folder is made and registered. On a cluster the
+    job refuses to run instead: a machine-local folder is not visible to
+    other executors and would not survive their loss.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for written tables "
-            "(SparkContext.setCheckpointDir or --conf spark.checkpoint.dir=...)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for written tables "
+                "(SparkContext.setCheckpointDir or --conf spark.checkpoint.dir=...)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
