@@ -37,9 +37,21 @@ def _strip_marks(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf(StringType())
-def _strip_marks_udf(values: pd.Series) -> pd.Series:
-    return values.map(_strip_marks, na_action="ignore")
+def _make_strip_marks_udf():
+    """Arrow-batched accent stripping. Built in a factory so the function is
+    shipped by value and executors need nothing but pandas."""
+    import unicodedata as ud
+
+    def strip_marks(values: pd.Series) -> pd.Series:
+        def one(v: str) -> str:
+            return "".join(ch for ch in ud.normalize("NFKD", v) if not ud.combining(ch))
+
+        return values.map(one, na_action="ignore")
+
+    return pandas_udf(strip_marks, StringType())
+
+
+_strip_marks_udf = _make_strip_marks_udf()
 
 
 def normalize_name_column(c: str | Column) -> Column:
