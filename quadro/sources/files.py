@@ -50,7 +50,7 @@ def _hash_files(root: str, chunk_size: int = _CHUNK):
             digests = []
             for rel in pdf["caminho"]:
                 h = hl.sha256()
-                with fsys.open_input_stream(f"{base}/{rel}") as stream:
+                with fsys.open_input_stream(f"{base}/{rel}", compression=None) as stream:
                     while True:
                         chunk = stream.read(chunk_size)
                         if not chunk:
@@ -81,10 +81,10 @@ def write_manifest(spark: SparkSession, root: str, manifest: DataFrame) -> str:
     fs, base = _filesystem(root)
     path = f"{base.rstrip('/')}/{MANIFEST_NAME}"
     if fs.get_file_info(path).type == pafs.FileType.File:
-        with fs.open_input_stream(path) as s:
+        with fs.open_input_stream(path, compression=None) as s:
             if s.read() == text:
                 return path
         raise FileExistsError(f"{path} exists with different content; not replaced")
-    with fs.open_output_stream(path) as out:
+    with fs.open_output_stream(path, compression=None) as out:
         out.write(text)
     return path
