@@ -17,7 +17,8 @@ def table_parity(a: DataFrame, b: DataFrame, keys: Sequence[str], renames: Mappi
     (they are reported apart)."""
     renames = dict(renames or {})
     b = b.select(*[F.col(c).alias(renames.get(c, c)) for c in b.columns])
-    shared = [c for c in (columns or a.columns) if c in b.columns and c not in keys]
+    b_cols = set(b.columns)
+    shared = [c for c in (columns or a.columns) if c in b_cols and c not in keys]
     numeric = {f.name for f in a.schema.fields if isinstance(f.dataType, NumericType)}
     left = a.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in shared]).withColumn("_in_a", F.lit(True))
     right = b.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in shared]).withColumn("_in_b", F.lit(True))

@@ -26,11 +26,12 @@ def align_schema(df: DataFrame, columns: Iterable[str], types: Mapping[str, str]
                  constants: Mapping[str, object] | None = None) -> DataFrame:
     """Project to ``columns``: absent ones become typed NULLs, constants literals."""
     constants = constants or {}
+    have = set(df.columns)
     out = []
     for name in columns:
         if name in constants:
             out.append(F.lit(constants[name]).cast(types.get(name, "string")).alias(name))
-        elif name in df.columns:
+        elif name in have:
             out.append(F.col(name))
         else:
             out.append(typed_null(types.get(name, "string")).alias(name))

@@ -180,12 +180,12 @@ def build_municipal_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def serve_municipal_panel(spark: SparkSession, root: str) -> DataFrame:
     """Published municipal panel (174 columns)."""
-    return Models(spark, root).serving_panel
+    return Models(spark, root, materialize=True).serving_panel
 
 
 def serve_municipal_reform(spark: SparkSession, root: str) -> DataFrame:
     """Published reform view of the municipal panel (96 columns)."""
-    return Models(spark, root).serving_reform
+    return Models(spark, root, materialize=True).serving_reform
 
 
 def serve_municipal_technical(spark: SparkSession, root: str) -> DataFrame:
@@ -195,14 +195,14 @@ def serve_municipal_technical(spark: SparkSession, root: str) -> DataFrame:
 
 def serve_school_secondary(spark: SparkSession, root: str) -> DataFrame:
     """Published school-year table with municipal context (93 columns)."""
-    return Models(spark, root).serving_school_secondary
+    return Models(spark, root, materialize=True).serving_school_secondary
 
 
 def serve_school_technical(spark: SparkSession, root: str) -> DataFrame:
     """Published school-year technical table (44 columns)."""
-    return Models(spark, root).serving_school_technical
+    return Models(spark, root, materialize=True).serving_school_technical
 
 
 def serve_school_combined(spark: SparkSession, root: str) -> DataFrame:
     """Published school-year table with secondary and technical offer (79 columns)."""
-    return Models(spark, root).serving_school_combined
+    return Models(spark, root, materialize=True).serving_school_combined

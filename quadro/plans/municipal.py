@@ -85,10 +85,11 @@ def municipal_exam_cycle(exam: DataFrame, cap_year: int = specs.CYCLE_CAP_YEAR)
     """Each edition row holds for its year and, as a flagged copy, the next
     year (the copy capped at ``cap_year``). One ``explode``; no self-union."""
     years = F.when(F.col("ano") + 1 <= cap_year, F.array(F.col("ano"), F.col("ano") + 1)).otherwise(F.array(F.col("ano")))
+    have = set(exam.columns)
     stretched = exam.select(
         F.explode(years).alias("_ano"),
         F.col("ano").alias("ano_saeb"),
-        *[c for c in EXAM_CYCLE_COLUMNS[2:] if c in exam.columns],
+        *[c for c in EXAM_CYCLE_COLUMNS[2:] if c in have],
     )
     return stretched.withColumns({
         "ano": F.col("_ano"),
@@ -101,24 +102,24 @@ def municipal_exam_cycle(exam: DataFrame, cap_year: int = specs.CYCLE_CAP_YEAR)
 
 # -------------------------------------------------------------------- supply
 SUPPLY_COUNTS = {
-    "qt_escolas_urbanas": F.col("tp_localizacao") == 1,
-    "qt_escolas_rurais": F.col("tp_localizacao") == 2,
-    "qt_escolas_federais": F.col("tp_dependencia") == 1,
-    "qt_escolas_estaduais": F.col("tp_dependencia") == 2,
-    "qt_escolas_municipais": F.col("tp_dependencia") == 3,
-    "qt_escolas_privadas": F.col("tp_dependencia") == 4,
-    "qt_escolas_eb": F.col("in_bas") == 1,
-    "qt_escolas_em": F.col("in_med_compat") == 1,
-    "qt_escolas_prof_tec": F.col("in_prof_tec_compat") == 1,
-    "qt_escolas_eja": F.col("in_eja") == 1,
-    "qt_escolas_em_tempo_integral": F.col("in_em_tempo_integral_compat") == 1,
-    "qt_escolas_biblioteca": F.col("in_biblioteca") == 1,
-    "qt_escolas_internet": F.col("in_internet") == 1,
-    "qt_escolas_internet_aprendizagem": F.col("in_internet_aprendizagem") == 1,
-    "qt_escolas_lab_ciencias": F.col("in_laboratorio_ciencias") == 1,
-    "qt_escolas_lab_info": F.col("in_laboratorio_informatica") == 1,
-    "qt_escolas_lab_educ_prof": F.col("in_laboratorio_educ_prof") == 1,
-    "qt_escolas_quadra": F.col("in_quadra_esportes") == 1,
+    "qt_escolas_urbanas": "tp_localizacao = 1",
+    "qt_escolas_rurais": "tp_localizacao = 2",
+    "qt_escolas_federais": "tp_dependencia = 1",
+    "qt_escolas_estaduais": "tp_dependencia = 2",
+    "qt_escolas_municipais": "tp_dependencia = 3",
+    "qt_escolas_privadas": "tp_dependencia = 4",
+    "qt_escolas_eb": "in_bas = 1",
+    "qt_escolas_em": "in_med_compat = 1",
+    "qt_escolas_prof_tec": "in_prof_tec_compat = 1",
+    "qt_escolas_eja": "in_eja = 1",
+    "qt_escolas_em_tempo_integral": "in_em_tempo_integral_compat = 1",
+    "qt_escolas_biblioteca": "in_biblioteca = 1",
+    "qt_escolas_internet": "in_internet = 1",
+    "qt_escolas_internet_aprendizagem": "in_internet_aprendizagem = 1",
+    "qt_escolas_lab_ciencias": "in_laboratorio_ciencias = 1",
+    "qt_escolas_lab_info": "in_laboratorio_informatica = 1",
+    "qt_escolas_lab_educ_prof": "in_laboratorio_educ_prof = 1",
+    "qt_escolas_quadra": "in_quadra_esportes = 1",
 }
 # output sum name -> school-year column
 SUPPLY_SUMS = {
@@ -151,7 +152,7 @@ SUPPLY_COLUMNS = (
 def municipal_supply(school_year: DataFrame) -> DataFrame:
     """School-years rolled up to municipality-years: distinct schools,
     conditional row counts, NULL-as-0 sums, shares and pupil ratios."""
-    row_sums = {name: F.when(cond, 1).otherwise(0) for name, cond in SUPPLY_COUNTS.items()}
+    row_sums = {name: F.when(F.expr(cond), 1).otherwise(0) for name, cond in SUPPLY_COUNTS.items()}
     row_sums |= {name: F.coalesce(F.col(src), F.lit(0)).cast("long") for name, src in SUPPLY_SUMS.items()}
     rolled = rollup_with_entities(school_year, MUNI_KEY, "id_escola", LABELS, row_sums=row_sums,
                                   distinct_entities="qt_escolas")
@@ -165,10 +166,10 @@ def municipal_supply(school_year: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- reform
 REFORM_ENTITY_FLAGS = {
-    "qt_escolas_em": F.coalesce("in_med_compat", F.lit(0)) == 1,
-    "qt_escolas_em_tempo_integral": F.coalesce("in_em_tempo_integral_compat", F.lit(0)) == 1,
-    "qt_escolas_itinerario_aprofundamento": F.coalesce("in_itinerario_aprofundamento", F.lit(0)) == 1,
-    "qt_escolas_itinerario_tecn_prof": F.coalesce("in_itinerario_tecn_prof", F.lit(0)) == 1,
+    "qt_escolas_em": "coalesce(in_med_compat, 0) = 1",
+    "qt_escolas_em_tempo_integral": "coalesce(in_em_tempo_integral_compat, 0) = 1",
+    "qt_escolas_itinerario_aprofundamento": "coalesce(in_itinerario_aprofundamento, 0) = 1",
+    "qt_escolas_itinerario_tecn_prof": "coalesce(in_itinerario_tecn_prof, 0) = 1",
 }
 REFORM_SUMS = {
     "qt_mat_med": "qt_mat_med_compat", "qt_mat_med_prop": "qt_mat_med_prop", "qt_mat_med_nm": "qt_mat_med_nm",
@@ -199,8 +200,9 @@ REFORM_COLUMNS = (
 def municipal_reform(school_year: DataFrame) -> DataFrame:
     """School-years rolled up to municipality-year reform indicators."""
     row_sums = {name: F.coalesce(F.col(src), F.lit(0)).cast("long") for name, src in REFORM_SUMS.items()}
+    flags = {name: F.expr(cond) for name, cond in REFORM_ENTITY_FLAGS.items()}
     rolled = rollup_with_entities(school_year, MUNI_KEY, "id_escola", LABELS, row_sums=row_sums,
-                                  entity_flags=REFORM_ENTITY_FLAGS)
+                                  entity_flags=flags)
     tracks = sum((F.col(c) for c in TECHNICAL_TRACKS[1:]), F.col(TECHNICAL_TRACKS[0]))
     out = rolled.withColumns({
         "prop_mat_em_integral": safe_ratio("qt_mat_med_int", "qt_mat_med"),

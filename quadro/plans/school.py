@@ -70,18 +70,21 @@ def school_year(history: DataFrame, schools_2025: DataFrame, enrolments: DataFra
     base_cols = [c for c in specs.SCHOOL_YEAR_COLUMNS if not c.endswith("_compat")]
 
     def project(df: DataFrame) -> DataFrame:
-        return df.select(*[
-            (F.col(c) if c in df.columns else typed_null(types[c])).cast(types[c]).alias(c) for c in base_cols
+        # one selectExpr keeps plan construction to a single call per branch
+        have = set(df.columns)
+        return df.selectExpr(*[
+            f"CAST({c if c in have else 'NULL'} AS {types[c]}) AS {c}" for c in base_cols
         ])
 
     unified = project(hist).unionByName(project(recent))
-    compat = {
-        "in_med_compat": F.coalesce("in_med_padronizado", "in_med", F.lit(0)),
-        "in_prof_tec_compat": any_flag(["in_prof_tec"], ["qt_mat_prof_tec", "qt_tur_prof_tec", "qt_doc_prof_tec"]),
-        "in_em_tempo_integral_compat": any_flag([], ["qt_mat_med_int", "qt_tur_med_int"]),
-    }
-    compat |= {alias: F.col(src) for alias, src in specs.SCHOOL_YEAR_COMPAT_ALIASES.items()}
-    return unified.withColumns(compat).select(*specs.SCHOOL_YEAR_COLUMNS)
+    compat = [
+        "coalesce(in_med_padronizado, in_med, 0) AS in_med_compat",
+        "CASE WHEN coalesce(in_prof_tec, 0) = 1 OR coalesce(qt_mat_prof_tec, 0) > 0 OR coalesce(qt_tur_prof_tec, 0) > 0"
+        " OR coalesce(qt_doc_prof_tec, 0) > 0 THEN 1 ELSE 0 END AS in_prof_tec_compat",
+        "CASE WHEN coalesce(qt_mat_med_int, 0) > 0 OR coalesce(qt_tur_med_int, 0) > 0 THEN 1 ELSE 0 END"
+        " AS in_em_tempo_integral_compat",
+    ] + [f"{src} AS {alias}" for alias, src in specs.SCHOOL_YEAR_COMPAT_ALIASES.items()]
+    return unified.selectExpr("*", *compat)
 
 
 def school_year_courses(courses: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quadro.functions import all_flags, safe_ratio
 from quadro.plans import municipal, specs
 
-PER_CAPITA = safe_ratio("pib", F.coalesce("populacao", F.lit(0)))
+def _per_capita():
+    return safe_ratio("pib", F.coalesce("populacao", F.lit(0)))
 PER_1000 = {
     "qt_mat_med_por_mil_hab": "qt_mat_med",
     "qt_mat_prof_tec_por_mil_hab": "qt_mat_prof_tec",
@@ -27,7 +28,7 @@ def _flag01(c: str):
 
 
 def _panel_cols(names: list[str]):
-    return [F.col(c) for c in names]
+    return list(names)
 
 
 def serve_municipal_panel(panel: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def serve_municipal_panel(panel: DataFrame) -> DataFrame:
     cut = supply.index("qt_mat_prof_tec") + 1
     tech = [c for c in municipal.PANEL_TECHNICAL if not c.startswith("prop_")]
     cols = (
-        _panel_cols(before_pib) + [PER_CAPITA.alias("pib_per_capita")] + _panel_cols(after_pib)
+        _panel_cols(before_pib) + [_per_capita().alias("pib_per_capita")] + _panel_cols(after_pib)
         + _panel_cols(supply[:cut]) + [_per_1000("qt_mat_med_por_mil_hab"), _per_1000("qt_mat_prof_tec_por_mil_hab")]
         + _panel_cols(supply[cut:]) + _panel_cols(municipal.PANEL_REFORM) + _panel_cols(tech)
         + [safe_ratio("qt_escolas_com_curso_tecnico", F.coalesce("qt_escolas", F.lit(0))).alias("prop_escolas_com_curso_tecnico"),
@@ -73,7 +74,7 @@ REFORM_VIEW = [
 def serve_municipal_reform(panel: DataFrame) -> DataFrame:
     """Secondary-school reform view of the panel: GDP per capita and four
     per-1,000 rates (96 columns)."""
-    computed = {"pib_per_capita": PER_CAPITA.alias("pib_per_capita"), "tem_saeb_no_ano_flag": _flag01("tem_saeb_no_ano_flag")}
+    computed = {"pib_per_capita": _per_capita().alias("pib_per_capita"), "tem_saeb_no_ano_flag": _flag01("tem_saeb_no_ano_flag")}
     computed |= {n: _per_1000(n) for n in PER_1000 if n != "qt_mat_prof_tec_por_mil_hab"}
     return panel.select(*[computed.get(c, F.col(c)) for c in REFORM_VIEW])
 

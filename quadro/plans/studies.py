@@ -16,6 +16,7 @@ from quadro.functions import safe_ratio, strength_label
 from quadro.operators.aggregates import count_when, zsum
 from quadro.operators.stats import exact_percentiles, pearson, spearman_by_group
 from quadro.plans.models import Models
+from quadro.session import persist_run_table
 
 BEFORE, AFTER, CONTEXT_YEAR, PRIOR_EDITION = 2019, 2023, 2023, 2021
 NAMES = ["id_municipio", "nome_municipio", "sigla_uf", "nome_regiao"]
@@ -84,11 +85,11 @@ def fulltime_change(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- structure_change
 STRUCTURE_FEATURES = {
-    "integral": (F.col("qt_mat_med") > 0) & (F.col("qt_mat_med_int") > 0),
-    "prof_tec": F.col("in_prof_tec") == 1,
-    "internet_aprendizagem": F.col("in_internet_aprendizagem") == 1,
-    "biblioteca": F.col("in_biblioteca") == 1,
-    "lab_ciencias": F.col("in_laboratorio_ciencias") == 1,
+    "integral": "qt_mat_med > 0 AND qt_mat_med_int > 0",
+    "prof_tec": "in_prof_tec = 1",
+    "internet_aprendizagem": "in_internet_aprendizagem = 1",
+    "biblioteca": "in_biblioteca = 1",
+    "lab_ciencias": "in_laboratorio_ciencias = 1",
 }
 STRUCTURE_OUTPUT = {
     "integral": "delta_prop_escolas_integral",
@@ -117,7 +118,7 @@ def structure_change_frame(m: Models) -> DataFrame:
     for y in (BEFORE, AFTER):
         in_year = F.col("ano") == y
         aggs.append(count_when(in_year).alias(f"_n_{y}"))
-        aggs += [count_when(in_year & cond).alias(f"_{k}_{y}") for k, cond in STRUCTURE_FEATURES.items()]
+        aggs += [count_when(in_year & F.expr(cond)).alias(f"_{k}_{y}") for k, cond in STRUCTURE_FEATURES.items()]
     per_muni = rows.groupBy("id_municipio").agg(*aggs).where((F.col(f"_n_{BEFORE}") > 0) & (F.col(f"_n_{AFTER}") > 0))
     scores = _scores(m, (BEFORE, AFTER)).groupBy("id_municipio").agg(*[
         F.max(F.when(F.col("ano") == y, F.col("score"))).alias(f"_s_{y}") for y in (BEFORE, AFTER)
@@ -287,12 +288,17 @@ def coexistence_trend(spark: SparkSession, root: str) -> DataFrame:
 CONTEXT_INDICATORS = ["pib_per_capita", "taxa_alfabetizacao", "prop_mat_em_integral", "qt_mat_prof_tec"]
 
 
-def correlation_table_frame(m: Models) -> DataFrame:
+def correlation_table_frame(m: Models, ft: DataFrame | None = None, sc: DataFrame | None = None,
+                            cs: DataFrame | None = None) -> DataFrame:
     """Long (analise, desfecho, indicador, x, y) rows of every study, then one
-    grouped pass computes n, Pearson and Spearman per analysis and indicator."""
-    ft = fulltime_change_frame(m)
-    sc = structure_change_frame(m)
-    cs = context_snapshot_frame(m)
+    grouped pass computes n, Pearson and Spearman per analysis and indicator.
+
+    The stacked pairs are written once to the run folder: the ranking reads
+    them several times and must not recompute the studies each time.
+    """
+    ft = ft if ft is not None else fulltime_change_frame(m)
+    sc = sc if sc is not None else structure_change_frame(m)
+    cs = cs if cs is not None else context_snapshot_frame(m)
 
     def long(df: DataFrame, analysis: str, outcome: str, indicators: list[str]) -> DataFrame:
         return df.select(
@@ -310,6 +316,7 @@ def correlation_table_frame(m: Models) -> DataFrame:
         .unionByName(long(cs.where(F.col("delta_saeb_2021_2023").isNotNull()), "context_delta",
                           "delta_saeb_2021_2023", CONTEXT_INDICATORS))
     )
+    stacked = persist_run_table(stacked, "correlation_pairs")
     stats = spearman_by_group(stacked, "x", "y", ["analise", "desfecho", "indicador"])
     # every analysis and indicator gets a row, even with no complete pair
     frame = stacked.select("analise", "desfecho", "indicador").distinct()
@@ -328,8 +335,8 @@ def correlation_table(spark: SparkSession, root: str) -> DataFrame:
 WITH_TECHNICAL, WITHOUT_TECHNICAL = "Com EM + tecnico", "Sem EM + tecnico"
 
 
-def group_comparison_frame(m: Models) -> DataFrame:
-    cx = coexistence_frame(m).withColumn(
+def group_comparison_frame(m: Models, cx: DataFrame | None = None) -> DataFrame:
+    cx = (cx if cx is not None else coexistence_frame(m)).withColumn(
         "grupo_tecnico",
         F.when(F.col("escolas_em_com_tecnico") > 0, WITH_TECHNICAL).otherwise(WITHOUT_TECHNICAL))
     means = cx.groupBy("grupo_tecnico").agg(
@@ -359,14 +366,19 @@ STRUCTURE_ORDER = list(STRUCTURE_OUTPUT.values())
 def study_summary(spark: SparkSession, root: str) -> DataFrame:
     """One headline row of the study."""
     m = Models(spark, root)
-    ft = fulltime_change_frame(m).agg(
+    # each study is computed once and stored; the summary reads them several times
+    ft_rows = persist_run_table(fulltime_change_frame(m), "fulltime_change")
+    sc_rows = persist_run_table(structure_change_frame(m), "structure_change")
+    cs_rows = persist_run_table(context_snapshot_frame(m), "context_snapshot")
+    cx_rows = persist_run_table(coexistence_frame(m), "coexistence")
+    ft = ft_rows.agg(
         F.avg("prop_mat_em_integral_2019").alias("media_integral_2019"),
         F.avg("prop_mat_em_integral_2023").alias("media_integral_2023"),
         F.avg("media_saeb_2019").alias("media_saeb_2019"),
         F.avg("media_saeb_2023").alias("media_saeb_2023"),
         F.lit(0).alias("_k"),
     )
-    ct = correlation_table_frame(m)
+    ct = persist_run_table(correlation_table_frame(m, ft_rows, sc_rows, cs_rows), "correlation_table")
     order = F.array_position(F.array(*[F.lit(c) for c in STRUCTURE_ORDER]), F.col("indicador"))
     structural = ct.where((F.col("analise") == "structure_change") & F.col("spearman").isNotNull())
     best = structural.agg(
@@ -379,7 +391,7 @@ def study_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when((F.col("analise") == "context_level") & (F.col("indicador") == "taxa_alfabetizacao"),
                      F.col("spearman"))).alias("spearman_alfabetizacao"),
     )
-    gc = group_comparison_frame(m).agg(
+    gc = group_comparison_frame(m, cx_rows).agg(
         (F.max(F.when(F.col("grupo_tecnico") == WITH_TECHNICAL, F.col("media_saeb_2023")))
          - F.max(F.when(F.col("grupo_tecnico") == WITHOUT_TECHNICAL, F.col("media_saeb_2023")))).alias("diferenca_saeb_tecnico"),
     )
