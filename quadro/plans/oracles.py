@@ -236,8 +236,8 @@ binned AS (
            CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 40)) AS INTEGER) + 1, 40) END AS bin
     FROM kept, span
 )
-SELECT grupo, bin::INTEGER AS bin, min(lo) + (bin - 1) * (min(hi) - min(lo)) / 40 AS limite_inferior,
-       min(lo) + bin * (min(hi) - min(lo)) / 40 AS limite_superior, count(*)::BIGINT AS n
+SELECT grupo, bin::INTEGER AS bin, min(lo) + (bin - 1) * ((min(hi) - min(lo)) / 40) AS limite_inferior,
+       min(lo) + bin * ((min(hi) - min(lo)) / 40) AS limite_superior, count(*)::BIGINT AS n
 FROM binned GROUP BY grupo, bin ORDER BY grupo, bin
 """
 
