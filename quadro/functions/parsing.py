@@ -26,14 +26,18 @@ def _sql_ident(name: str) -> str:
 
 # SQL text of the same parsers, for wide projections built with one
 # ``selectExpr`` call (one round trip to the JVM instead of one per column).
-_TRIM_SQL = "regexp_replace({c}, '^\\\\s+|\\\\s+$', '')"
+_TRIM_SQL = "trim(BOTH ' \\t\\n\\u000B\\u000C\\r' FROM {c})"
 _DECIMAL_SQL = DECIMAL_PATTERN.replace("\\", "\\\\")
 
 
 def parse_int_sql(name: str) -> str:
-    """SQL expression of :func:`parse_int` over column ``name``."""
-    t = _TRIM_SQL.format(c=_sql_ident(name))
-    return f"CASE WHEN {t} RLIKE '{_DECIMAL_SQL}' THEN try_cast(try_cast({t} AS decimal(38,0)) AS int) END"
+    """SQL expression of :func:`parse_int` over column ``name``.
+
+    Spark's text-to-decimal cast trims ASCII white space and control
+    characters and accepts exactly the decimal forms (with optional exponent),
+    so no pattern check is needed: text that is not a number gives NULL.
+    """
+    return f"try_cast(try_cast({_sql_ident(name)} AS decimal(38,0)) AS int)"
 
 
 def parse_double_sql(name: str) -> str:
@@ -42,16 +46,19 @@ def parse_double_sql(name: str) -> str:
     return f"CASE WHEN {t} RLIKE '{_DECIMAL_SQL}' THEN try_cast({t} AS double) END"
 
 
+# The white-space characters of Java's \s: space, tab, newline, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def trim_ws(c: str | Column) -> Column:
-    """Strip white space of any kind (not only blanks) at both ends."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    """Strip white space (not only blanks) at both ends."""
+    return F.trim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def parse_int(c: str | Column) -> Column:
     """Trimmed decimal text to int; '12.0' is 12, '2.5' is 3, anything else NULL."""
-    text = trim_ws(c)
-    whole = text.try_cast("decimal(38,0)")
-    return F.when(text.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
+    return _col(c).cast("string").try_cast("decimal(38,0)").try_cast("int")
 
 
 def parse_double(c: str | Column) -> Column:

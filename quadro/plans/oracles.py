@@ -250,3 +250,72 @@ FROM long, r
 ORDER BY nulos DESC, coluna
 LIMIT 15
 """
+
+_COURSE_ROLLUP_2023 = """
+    SELECT TRY_CAST(TRIM(NU_ANO_CENSO) AS INTEGER) AS ano, CO_ENTIDADE AS id_escola, CO_MUNICIPIO AS id_municipio,
+           CASE WHEN sum(coalesce(TRY_CAST(TRIM(QT_CURSO_TEC) AS INTEGER), 0)) > 0
+                  OR sum(coalesce(TRY_CAST(TRIM(QT_MAT_CURSO_TEC) AS INTEGER), 0)) > 0 THEN 1 ELSE 0 END AS t,
+           CASE WHEN sum(coalesce(TRY_CAST(TRIM(QT_CURSO_TEC_NM) AS INTEGER), 0)) > 0 THEN 1 ELSE 0 END AS tn
+    FROM curso_tecnico
+    WHERE TRY_CAST(TRIM(NU_ANO_CENSO) AS INTEGER) = 2023 AND CO_MUNICIPIO IS NOT NULL AND CO_ENTIDADE IS NOT NULL
+    GROUP BY TRY_CAST(TRIM(NU_ANO_CENSO) AS INTEGER), CO_UF, SG_UF, NO_UF, CO_MUNICIPIO, NO_MUNICIPIO,
+             TRY_CAST(TRIM(TP_DEPENDENCIA) AS INTEGER), TRY_CAST(TRIM(TP_LOCALIZACAO) AS INTEGER), CO_ENTIDADE,
+             NO_ENTIDADE
+"""
+
+COEXISTENCE_SQL = f"""
+WITH rows_ AS (
+    SELECT s.id_municipio, r.t, r.tn
+    FROM ({_SCHOOLS}) s
+    LEFT JOIN ({_COURSE_ROLLUP_2023}) r
+           ON r.ano = s.ano AND r.id_escola = s.id_escola AND r.id_municipio = s.id_municipio
+    WHERE s.ano = 2023 AND s.in_med = 1
+), exam AS (
+    SELECT id_municipio, score FROM ({_SCORES}) x WHERE ano = 2023 AND score IS NOT NULL
+), gdp AS (
+    SELECT id_municipio, pib_2023 AS pib FROM pib_municipio WHERE regexp_full_match(id_municipio, '[0-9]{{7}}')
+)
+SELECT d.id_municipio, d.nome AS nome_municipio, d.sigla_uf, d.nome_regiao,
+       count(*)::BIGINT AS escolas_em,
+       sum(coalesce(x.t, 0))::BIGINT AS escolas_em_com_tecnico,
+       sum(coalesce(x.tn, 0))::BIGINT AS escolas_em_com_tecnico_nem,
+       sum(coalesce(x.t, 0))::DOUBLE / count(*) AS prop_escolas_em_com_tecnico,
+       sum(coalesce(x.tn, 0))::DOUBLE / count(*) AS prop_escolas_em_com_tecnico_nem,
+       max(e.score) AS media_saeb_2023, max(g.pib) AS pib, max(dm.taxa_alfabetizacao) AS taxa_alfabetizacao
+FROM municipio_diretorio d
+JOIN exam e ON e.id_municipio = d.id_municipio
+JOIN rows_ x ON x.id_municipio = d.id_municipio
+LEFT JOIN gdp g ON g.id_municipio = d.id_municipio
+LEFT JOIN ({_DEMOGRAPHICS}) dm ON dm.id_municipio = d.id_municipio
+GROUP BY d.id_municipio, d.nome, d.sigla_uf, d.nome_regiao
+ORDER BY d.id_municipio
+"""
+
+CONTEXT_SNAPSHOT_SQL = f"""
+WITH slice AS (
+    SELECT id_municipio, ano, score,
+           score - lag(score) OVER (PARTITION BY id_municipio ORDER BY ano) AS delta
+    FROM ({_SCORES}) x
+), exam AS (SELECT * FROM slice WHERE ano = 2023 AND score IS NOT NULL),
+gdp AS (SELECT id_municipio, pib_2023 AS pib FROM pib_municipio WHERE regexp_full_match(id_municipio, '[0-9]{{7}}')),
+sch AS (
+    SELECT id_municipio,
+           count(*) FILTER (WHERE in_med = 1)::BIGINT AS qt_escolas_em,
+           sum(coalesce(qt_mat_med, 0))::BIGINT AS qt_mat_med,
+           sum(coalesce(qt_mat_med_int, 0))::BIGINT AS qt_int,
+           sum(coalesce(qt_mat_prof_tec, 0))::BIGINT AS qt_mat_prof_tec
+    FROM ({_SCHOOLS}) s WHERE ano = 2023 GROUP BY id_municipio
+)
+SELECT d.id_municipio, d.nome AS nome_municipio, d.sigla_uf, d.nome_regiao,
+       sch.qt_escolas_em, sch.qt_mat_med,
+       CASE WHEN sch.qt_mat_med > 0 THEN sch.qt_int::DOUBLE / sch.qt_mat_med END AS prop_mat_em_integral,
+       sch.qt_mat_prof_tec, e.score AS media_saeb_2023, e.delta AS delta_saeb_2021_2023,
+       g.pib / dm.populacao AS pib_per_capita, dm.taxa_alfabetizacao
+FROM municipio_diretorio d
+JOIN exam e ON e.id_municipio = d.id_municipio
+JOIN ({_DEMOGRAPHICS}) dm ON dm.id_municipio = d.id_municipio
+JOIN gdp g ON g.id_municipio = d.id_municipio
+LEFT JOIN sch ON sch.id_municipio = d.id_municipio
+WHERE g.pib IS NOT NULL AND dm.populacao > 0 AND dm.taxa_alfabetizacao IS NOT NULL
+ORDER BY d.id_municipio
+"""

@@ -19,6 +19,8 @@ CASES = {
     "code_shape_summary": (profiles.code_shape_summary, oracles.CODE_SHAPE_SUMMARY_SQL),
     "histogram": (profiles.histogram, oracles.HISTOGRAM_SQL),
     "null_summary": (profiles.null_summary, oracles.NULL_SUMMARY_SQL),
+    "coexistence": (studies.coexistence, oracles.COEXISTENCE_SQL),
+    "context_snapshot": (studies.context_snapshot, oracles.CONTEXT_SNAPSHOT_SQL),
 }
 
 
