@@ -319,3 +319,89 @@ LEFT JOIN sch ON sch.id_municipio = d.id_municipio
 WHERE g.pib IS NOT NULL AND dm.populacao > 0 AND dm.taxa_alfabetizacao IS NOT NULL
 ORDER BY d.id_municipio
 """
+
+# White space trimmed by the profiles (Java's \s set).
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+NUMERIC_PROFILE_SQL = f"""
+WITH v AS (
+    SELECT 'escola_censo' AS tabela, 'QT_MAT_BAS' AS coluna,
+           TRY_CAST(replace(trim(QT_MAT_BAS, {_WS}), ',', '.') AS DOUBLE) AS x FROM escola_censo
+    UNION ALL SELECT 'escola_censo', 'QT_MAT_MED', TRY_CAST(replace(trim(QT_MAT_MED, {_WS}), ',', '.') AS DOUBLE) FROM escola_censo
+    UNION ALL SELECT 'escola_censo', 'QT_MAT_MED_INT', TRY_CAST(replace(trim(QT_MAT_MED_INT, {_WS}), ',', '.') AS DOUBLE) FROM escola_censo
+    UNION ALL SELECT 'escola_censo', 'QT_SALAS_UTILIZADAS', TRY_CAST(replace(trim(QT_SALAS_UTILIZADAS, {_WS}), ',', '.') AS DOUBLE) FROM escola_censo
+    UNION ALL SELECT 'escola_censo', 'QT_DOC_BAS', TRY_CAST(replace(trim(QT_DOC_BAS, {_WS}), ',', '.') AS DOUBLE) FROM escola_censo
+    UNION ALL SELECT 'saeb_municipio', 'MEDIA_12_LP', MEDIA_12_LP FROM saeb_municipio
+    UNION ALL SELECT 'saeb_municipio', 'MEDIA_12_MT', MEDIA_12_MT FROM saeb_municipio
+)
+SELECT tabela, coluna, count(x)::BIGINT AS n, avg(x) AS media,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS desvio, min(x) AS minimo,
+       quantile_cont(x, 0.01) AS p01, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS p25,
+       quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95,
+       quantile_cont(x, 0.99) AS p99, max(x) AS maximo, (count(*) - count(x))::DOUBLE / count(*) AS fracao_ausente
+FROM v GROUP BY tabela, coluna
+"""
+
+VALUE_COUNTS_SQL = f"""
+WITH v AS (
+    SELECT 'SG_UF' AS coluna, coalesce(trim(SG_UF, {_WS}), '') AS valor FROM escola_censo
+    UNION ALL SELECT 'CO_MUNICIPIO', coalesce(trim(CO_MUNICIPIO, {_WS}), '') FROM escola_censo
+    UNION ALL SELECT 'TP_DEPENDENCIA', coalesce(trim(TP_DEPENDENCIA, {_WS}), '') FROM escola_censo
+    UNION ALL SELECT 'QT_SALAS_UTILIZADAS', coalesce(trim(QT_SALAS_UTILIZADAS, {_WS}), '') FROM escola_censo
+), c AS (SELECT coluna, valor, count(*)::BIGINT AS n FROM v GROUP BY coluna, valor),
+r AS (SELECT *, row_number() OVER (PARTITION BY coluna ORDER BY n DESC, valor) AS rk FROM c)
+SELECT coluna, valor, n FROM r WHERE rk <= 30
+"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH long AS (
+    SELECT coluna, valor FROM escola_censo UNPIVOT INCLUDE NULLS (valor FOR coluna IN (COLUMNS(*)))
+), t AS (SELECT coluna, coalesce(trim(valor, {_WS}), '') AS v FROM long)
+SELECT coluna, count(*)::BIGINT AS linhas, count(*) FILTER (WHERE v = '')::BIGINT AS vazios,
+       (count(*) FILTER (WHERE v = ''))::DOUBLE / count(*) AS fracao_vazios,
+       count(DISTINCT v) FILTER (WHERE v <> '')::BIGINT AS distintos,
+       min(v) FILTER (WHERE v <> '') AS minimo, max(v) FILTER (WHERE v <> '') AS maximo
+FROM t GROUP BY coluna
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+WITH hist AS (SELECT TRY_CAST(TRIM(NU_ANO_CENSO) AS INTEGER) AS ano, CO_ENTIDADE AS id_escola FROM escola_censo),
+s25 AS (SELECT TRY_CAST(TRIM(NU_ANO_CENSO) AS INTEGER) AS ano, CO_ENTIDADE AS id_escola FROM escola_2025),
+ex AS (
+    SELECT CASE WHEN e = 2019 THEN 2019 ELSE ANO_SAEB END AS ano_saeb, CO_MUNICIPIO AS id_municipio,
+           DEPENDENCIA_ADM AS d, LOCALIZACAO AS l
+    FROM (SELECT *, CAST(regexp_extract(arquivo, '(20[0-9]{2})', 1) AS INTEGER) AS e FROM saeb_municipio) r
+    WHERE e = 2019 OR ANO_SAEB = e
+),
+cur AS (
+    SELECT TRY_CAST(TRIM(c.NU_ANO_CENSO) AS INTEGER) AS ano,
+           CASE WHEN TRY_CAST(TRIM(c.NU_ANO_CENSO) AS INTEGER) = 2025 THEN s.CO_ENTIDADE ELSE c.CO_ENTIDADE END AS id_escola,
+           c.ID_AREA_CURSO_PROFISSIONAL AS a, c.CO_CURSO_EDUC_PROFISSIONAL AS k
+    FROM curso_tecnico c
+    LEFT JOIN escola_2025 s ON TRY_CAST(TRIM(c.NU_ANO_CENSO) AS INTEGER) = 2025
+         AND TRY_CAST(TRIM(s.NU_ANO_CENSO) AS INTEGER) = 2025 AND s.CO_ENTIDADE = c.CO_ENTIDADE
+),
+gdp AS (
+    SELECT id_municipio, y AS ano FROM pib_municipio, (SELECT range AS y FROM range(2019, 2024)) yy
+    WHERE regexp_full_match(id_municipio, '[0-9]{7}')
+),
+k AS (
+    SELECT 'land_school_census' AS tabela, coalesce(CAST(ano AS VARCHAR), '\\N') || '|' || coalesce(id_escola, '\\N') AS chave FROM hist
+    UNION ALL SELECT 'land_school_census_2025', coalesce(CAST(ano AS VARCHAR), '\\N') || '|' || coalesce(id_escola, '\\N') FROM s25
+    UNION ALL SELECT 'land_exam_results', concat_ws('|', coalesce(CAST(ano_saeb AS VARCHAR), '\\N'), coalesce(id_municipio, '\\N'),
+                     coalesce(d, '\\N'), coalesce(l, '\\N')) FROM ex
+    UNION ALL SELECT 'land_technical_courses', concat_ws('|', coalesce(CAST(ano AS VARCHAR), '\\N'), coalesce(id_escola, '\\N'),
+                     coalesce(a, '\\N'), coalesce(k, '\\N')) FROM cur
+    UNION ALL SELECT 'land_directory', coalesce(id_municipio, '\\N') FROM municipio_diretorio
+    UNION ALL SELECT 'land_gdp', id_municipio || '|' || CAST(ano AS VARCHAR) FROM gdp
+)
+SELECT tabela, chave, count(*)::BIGINT AS n FROM k GROUP BY tabela, chave HAVING count(*) > 1
+"""
+
+GRAPH_FULLTIME_CHANGE_SQL = f"""
+SELECT id_municipio, nome_municipio, sigla_uf, nome_regiao, media_saeb_2019 AS saeb_2019,
+       media_saeb_2023 AS saeb_2023, delta_saeb_2019_2023, prop_mat_em_integral_2019 AS integral_2019,
+       prop_mat_em_integral_2023 AS integral_2023, delta_prop_mat_em_integral_2019_2023, pib_per_capita_2023,
+       taxa_alfabetizacao_2023
+FROM ({FULLTIME_CHANGE_SQL}) f
+"""

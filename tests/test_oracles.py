@@ -21,14 +21,19 @@ CASES = {
     "null_summary": (profiles.null_summary, oracles.NULL_SUMMARY_SQL),
     "coexistence": (studies.coexistence, oracles.COEXISTENCE_SQL),
     "context_snapshot": (studies.context_snapshot, oracles.CONTEXT_SNAPSHOT_SQL),
+    "numeric_profile": (profiles.numeric_profile, oracles.NUMERIC_PROFILE_SQL),
+    "value_counts": (profiles.value_counts, oracles.VALUE_COUNTS_SQL),
+    "column_profile": (profiles.column_profile, oracles.COLUMN_PROFILE_SQL),
+    "check_unique_keys": (None, oracles.CHECK_UNIQUE_KEYS_SQL),
+    "graph_fulltime_change": (graph.graph_fulltime_change, oracles.GRAPH_FULLTIME_CHANGE_SQL),
 }
 
 
 def _query(name):
-    if name == "check_band_ranges":
+    if name.startswith("check_"):
         from quadro.plans import checks
 
-        return checks.check_band_ranges
+        return getattr(checks, name)
     return CASES[name][0]
 
 
