@@ -66,13 +66,21 @@ class Models:
     def exam_cycle(self) -> DataFrame:
         return self._get("exam_cycle", lambda: municipal.municipal_exam_cycle(self.exam))
 
+    @property
+    def rollup(self) -> DataFrame:
+        return self._get("rollup", lambda: municipal.municipal_rollup(self.school_year))
+
+    @property
+    def course_sums(self) -> DataFrame:
+        return self._get("course_sums", lambda: municipal.course_rollup(self.school_courses))
+
     @property
     def supply(self) -> DataFrame:
-        return self._get("supply", lambda: municipal.municipal_supply(self.school_year))
+        return self._get("supply", lambda: municipal.supply_from_rollup(self.rollup))
 
     @property
     def reform(self) -> DataFrame:
-        return self._get("reform", lambda: municipal.municipal_reform(self.school_year))
+        return self._get("reform", lambda: municipal.reform_from_rollup(self.rollup))
 
     @property
     def technical(self) -> DataFrame:
@@ -81,7 +89,7 @@ class Models:
     @property
     def panel(self) -> DataFrame:
         return self._get("panel", lambda: municipal.municipal_panel(
-            self.context, self.supply, self.reform, self.technical, self.exam_cycle), persist=True)
+            self.context, self.rollup, self.course_sums, self.exam_cycle), persist=True)
 
     # --------------------------------------------------------------- serving
     @property

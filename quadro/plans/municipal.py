@@ -152,12 +152,11 @@ SUPPLY_COLUMNS = (
 def municipal_supply(school_year: DataFrame) -> DataFrame:
     """School-years rolled up to municipality-years: distinct schools,
     conditional row counts, NULL-as-0 sums, shares and pupil ratios."""
-    row_sums = {name: F.when(F.expr(cond), 1).otherwise(0) for name, cond in SUPPLY_COUNTS.items()}
-    row_sums |= {name: F.coalesce(F.col(src), F.lit(0)).cast("long") for name, src in SUPPLY_SUMS.items()}
-    rolled = rollup_with_entities(school_year, MUNI_KEY, "id_escola", LABELS, row_sums=row_sums,
-                                  distinct_entities="qt_escolas")
-    rolled = rolled.withColumns({c: F.col(c).cast("long") for c in SUPPLY_COUNTS})
-    out = rolled.withColumns(
+    return supply_from_rollup(municipal_rollup(school_year))
+
+
+def supply_from_rollup(rollup: DataFrame) -> DataFrame:
+    out = rollup.withColumns(
         {name: safe_ratio(num, "qt_escolas") for name, num in SUPPLY_SHARES.items()}
         | {name: safe_ratio(num, den) for name, (num, den) in SUPPLY_PUPIL_RATIOS.items()}
     )
@@ -199,12 +198,13 @@ REFORM_COLUMNS = (
 
 def municipal_reform(school_year: DataFrame) -> DataFrame:
     """School-years rolled up to municipality-year reform indicators."""
-    row_sums = {name: F.coalesce(F.col(src), F.lit(0)).cast("long") for name, src in REFORM_SUMS.items()}
-    flags = {name: F.expr(cond) for name, cond in REFORM_ENTITY_FLAGS.items()}
-    rolled = rollup_with_entities(school_year, MUNI_KEY, "id_escola", LABELS, row_sums=row_sums,
-                                  entity_flags=flags)
+    return reform_from_rollup(municipal_rollup(school_year))
+
+
+def reform_from_rollup(rollup: DataFrame) -> DataFrame:
+    renamed = rollup.withColumns({name: F.col(f"_d_{name}") for name in REFORM_ENTITY_FLAGS})
     tracks = sum((F.col(c) for c in TECHNICAL_TRACKS[1:]), F.col(TECHNICAL_TRACKS[0]))
-    out = rolled.withColumns({
+    out = renamed.withColumns({
         "prop_mat_em_integral": safe_ratio("qt_mat_med_int", "qt_mat_med"),
         "prop_mat_em_tecnico_profissional": safe_ratio(tracks, "qt_mat_med"),
         "prop_escolas_em_integral": safe_ratio("qt_escolas_em_tempo_integral", "qt_escolas_em"),
@@ -213,6 +213,20 @@ def municipal_reform(school_year: DataFrame) -> DataFrame:
     return out.select(*REFORM_COLUMNS)
 
 
+def municipal_rollup(school_year: DataFrame) -> DataFrame:
+    """Every supply and reform measure of a municipality-year in one
+    two-level aggregation, so the school-year panel is read and shuffled
+    once. Reform's distinct-school counts are kept as ``_d_<name>`` because
+    supply uses the same names for row counts."""
+    row_sums = {name: F.when(F.expr(cond), 1).otherwise(0) for name, cond in SUPPLY_COUNTS.items()}
+    sums = {**SUPPLY_SUMS, **REFORM_SUMS}
+    row_sums |= {name: F.coalesce(F.col(src), F.lit(0)).cast("long") for name, src in sums.items()}
+    flags = {f"_d_{name}": F.expr(cond) for name, cond in REFORM_ENTITY_FLAGS.items()}
+    rolled = rollup_with_entities(school_year, MUNI_KEY, "id_escola", LABELS, row_sums=row_sums,
+                                  entity_flags=flags, distinct_entities="qt_escolas")
+    return rolled.withColumns({c: F.col(c).cast("long") for c in SUPPLY_COUNTS})
+
+
 # ----------------------------------------------------------------- technical
 TECHNICAL_COLUMNS = (
     MUNI_KEY + LABELS + ["qt_escolas", "qt_escolas_em", "tem_historico_tecnico_no_ano", "qt_escolas_com_curso_tecnico",
@@ -222,22 +236,36 @@ TECHNICAL_COLUMNS = (
 TECHNICAL_HISTORY_FROM = 2023
 
 
-def municipal_technical(supply: DataFrame, school_courses: DataFrame) -> DataFrame:
-    """Course roll-ups summed per municipality-year and zero-filled onto the
-    supply rows. Municipal "distinct" courses and areas are sums of the
-    per-school distinct counts."""
+def course_rollup(school_courses: DataFrame) -> DataFrame:
+    """Course roll-ups summed per municipality-year (columns prefixed ``_t_``)."""
     row_sums = {c: F.col(c).cast("long") for c in ["qt_cursos_tecnicos_distintos", "qt_areas_tecnicas_distintas"]}
     row_sums |= {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in specs.COURSE_COUNTS}
     tech = rollup_with_entities(school_courses, MUNI_KEY, "id_escola", LABELS, row_sums=row_sums,
                                 distinct_entities="qt_escolas_com_curso_tecnico")
-    tech = tech.select(*MUNI_KEY, *[F.col(c).alias(f"_t_{c}") for c in tech.columns if c not in MUNI_KEY])
+    return tech.select(*MUNI_KEY, *[F.col(c).alias(f"_t_{c}") for c in tech.columns if c not in MUNI_KEY])
+
+
+TECHNICAL_FILLED = ["qt_escolas_com_curso_tecnico", "qt_cursos_tecnicos_distintos", "qt_areas_tecnicas_distintas",
+                    *specs.COURSE_COUNTS]
+
+
+def _technical_columns(has_base) -> dict:
+    """Technical measures over a row carrying the supply base and the joined
+    ``_t_`` course sums; zero-filled where the base exists."""
+    out = {c: F.when(has_base, F.coalesce(F.col(f"_t_{c}"), F.lit(0)).cast("long")) for c in TECHNICAL_FILLED}
+    out["tem_historico_tecnico_no_ano"] = F.when(has_base, F.when(F.col("ano") >= TECHNICAL_HISTORY_FROM, 1).otherwise(0))
+    return out
+
+
+def municipal_technical(supply: DataFrame, school_courses: DataFrame) -> DataFrame:
+    """Course roll-ups summed per municipality-year and zero-filled onto the
+    supply rows. Municipal "distinct" courses and areas are sums of the
+    per-school distinct counts."""
     base = supply.select(*MUNI_KEY, *LABELS, "qt_escolas", "qt_escolas_em")
-    joined = base.join(tech, MUNI_KEY, "left")
-    filled = ["qt_escolas_com_curso_tecnico", *row_sums]
+    joined = base.join(course_rollup(school_courses), MUNI_KEY, "left")
     out = joined.withColumns(
         {c: F.coalesce(F.col(f"_t_{c}"), F.col(c)) for c in ("sg_uf", "no_uf", "no_municipio")}
-        | {c: F.coalesce(F.col(f"_t_{c}"), F.lit(0)).cast("long") for c in filled}
-        | {"tem_historico_tecnico_no_ano": F.when(F.col("ano") >= TECHNICAL_HISTORY_FROM, 1).otherwise(0)}
+        | _technical_columns(F.lit(True))
     ).withColumns({
         "prop_escolas_com_curso_tecnico": safe_ratio("qt_escolas_com_curso_tecnico", "qt_escolas"),
         "prop_escolas_em_com_curso_tecnico": safe_ratio("qt_escolas_com_curso_tecnico", "qt_escolas_em"),
@@ -270,13 +298,35 @@ PANEL_CONTEXT = [
 PANEL_COLUMNS = PANEL_CONTEXT + PANEL_SUPPLY + PANEL_REFORM + PANEL_TECHNICAL + specs.PANEL_EXAM_COLUMNS + ["tem_saeb_no_ano_flag"]
 
 
-def municipal_panel(context: DataFrame, supply: DataFrame, reform: DataFrame, technical: DataFrame,
-                    cycle: DataFrame) -> DataFrame:
-    """The dense municipal panel: context left-joined to supply, reform,
-    technical and exam-cycle rows on (ano, id_municipio); no zero-fill here.
+def panel_measures(rollup: DataFrame) -> DataFrame:
+    """Supply and reform columns of the panel from one roll-up row, without
+    joining two projections of it (which would aggregate twice)."""
+    tracks = sum((F.col(c) for c in TECHNICAL_TRACKS[1:]), F.col(TECHNICAL_TRACKS[0]))
+    out = rollup.withColumns(
+        {name: safe_ratio(num, "qt_escolas") for name, num in SUPPLY_SHARES.items()}
+        | {name: safe_ratio(num, den) for name, (num, den) in SUPPLY_PUPIL_RATIOS.items()}
+        | {
+            "qt_escolas_itinerario_aprofundamento": F.col("_d_qt_escolas_itinerario_aprofundamento"),
+            "qt_escolas_itinerario_tecn_prof": F.col("_d_qt_escolas_itinerario_tecn_prof"),
+            "prop_mat_em_integral": safe_ratio("qt_mat_med_int", "qt_mat_med"),
+            "prop_mat_em_tecnico_profissional": safe_ratio(tracks, "qt_mat_med"),
+            "prop_escolas_em_integral": safe_ratio("_d_qt_escolas_em_tempo_integral", "_d_qt_escolas_em"),
+            "prop_escolas_itinerario_tecn_prof": safe_ratio("_d_qt_escolas_itinerario_tecn_prof", "_d_qt_escolas_em"),
+        }
+    )
+    return out.select(*MUNI_KEY, *PANEL_SUPPLY, *PANEL_REFORM)
+
 
-    All four joins share one key, so the spine is shuffled once and each
-    satellite once. ``tem_saeb_no_ano`` is 1 or NULL, its ``_flag`` twin 0/1.
+def municipal_panel(context: DataFrame, rollup: DataFrame, course_sums: DataFrame, cycle: DataFrame) -> DataFrame:
+    """The dense municipal panel: context left-joined to the supply, reform
+    and technical measures of each municipality-year and to its exam-cycle
+    rows, on (ano, id_municipio); no zero-fill here (technical measures are
+    zero-filled only where the municipality-year has schools).
+
+    Supply and reform come from one roll-up of the school-year panel and the
+    technical measures from one roll-up of the course table, so each input
+    is read and shuffled once; all joins share one key.
+    ``tem_saeb_no_ano`` is 1 or NULL, its ``_flag`` twin 0/1.
     """
     exam = cycle.select(
         *MUNI_KEY,
@@ -288,13 +338,18 @@ def municipal_panel(context: DataFrame, supply: DataFrame, reform: DataFrame, te
         F.col("tem_saeb_no_ciclo").alias("tem_saeb_no_ano"),
         *specs.EXAM_MEANS, "media_12_lp_mt", *specs.EXAM_DELTAS, *specs.CYCLE_BANDS,
     )
+    measures = panel_measures(rollup).withColumn("_base", F.lit(True))
+    sums = course_sums.select(*MUNI_KEY, *[f"_t_{c}" for c in TECHNICAL_FILLED])
     joined = (
         context.select(*PANEL_CONTEXT)
-        .join(supply.select(*MUNI_KEY, *PANEL_SUPPLY), MUNI_KEY, "left")
-        .join(reform.select(*MUNI_KEY, *PANEL_REFORM), MUNI_KEY, "left")
-        .join(technical.select(*MUNI_KEY, *PANEL_TECHNICAL), MUNI_KEY, "left")
+        .join(measures, MUNI_KEY, "left")
+        .join(sums, MUNI_KEY, "left")
         .join(exam, MUNI_KEY, "left")
     )
-    return joined.withColumn(
-        "tem_saeb_no_ano_flag", F.when(F.col("tem_saeb_no_ano").isNotNull(), 1).otherwise(0)
-    ).select(*PANEL_COLUMNS)
+    has_base = F.col("_base").isNotNull()
+    out = joined.withColumns(_technical_columns(has_base)).withColumns({
+        "prop_escolas_com_curso_tecnico": safe_ratio("qt_escolas_com_curso_tecnico", "qt_escolas"),
+        "prop_escolas_em_com_curso_tecnico": safe_ratio("qt_escolas_com_curso_tecnico", "qt_escolas_em"),
+        "tem_saeb_no_ano_flag": F.when(F.col("tem_saeb_no_ano").isNotNull(), 1).otherwise(0),
+    })
+    return out.select(*PANEL_COLUMNS)
