@@ -405,3 +405,127 @@ SELECT id_municipio, nome_municipio, sigla_uf, nome_regiao, media_saeb_2019 AS s
        taxa_alfabetizacao_2023
 FROM ({FULLTIME_CHANGE_SQL}) f
 """
+
+
+def _corr(x: str, y: str) -> str:
+    """Pearson over pairwise-complete rows; NULL with < 2 pairs or a constant side."""
+    return (f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+            f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END")
+
+
+PANEL_CORRELATIONS_SQL = f"""
+WITH years AS (SELECT range AS ano FROM range(2019, 2026)),
+gdp AS (
+    SELECT id_municipio, y AS ano, CASE y WHEN 2019 THEN pib_2019 WHEN 2020 THEN pib_2020 WHEN 2021 THEN pib_2021
+                                          WHEN 2022 THEN pib_2022 ELSE pib_2023 END AS pib
+    FROM pib_municipio, (SELECT range AS y FROM range(2019, 2024)) yy
+    WHERE regexp_full_match(id_municipio, '[0-9]{{7}}')
+),
+cyc AS (
+    SELECT id_municipio, ano, score FROM ({_SCORES}) a WHERE score IS NOT NULL
+    UNION ALL SELECT id_municipio, ano + 1, score FROM ({_SCORES}) b WHERE ano + 1 <= 2024 AND score IS NOT NULL
+),
+rows_ AS (
+    SELECT d.id_municipio, y.ano, c.score, g.pib, dm.populacao, dm.taxa_alfabetizacao
+    FROM municipio_diretorio d CROSS JOIN years y
+    JOIN cyc c ON c.id_municipio = d.id_municipio AND c.ano = y.ano
+    LEFT JOIN gdp g ON g.id_municipio = d.id_municipio AND g.ano = y.ano
+    LEFT JOIN ({_DEMOGRAPHICS}) dm ON dm.id_municipio = d.id_municipio
+),
+share AS (
+    SELECT CO_MUNICIPIO AS id_municipio, TRY_CAST(TRIM(NU_ANO_CENSO) AS INTEGER) AS ano,
+           CASE WHEN sum(coalesce(TRY_CAST(TRIM(QT_MAT_MED) AS INTEGER), 0)) > 0 THEN 0.0 END AS s
+    FROM escola_censo GROUP BY 1, 2
+),
+j AS (
+    SELECT r.*, CASE WHEN r.populacao > 0 AND r.pib IS NOT NULL THEN r.pib / r.populacao END AS pc, sh.s
+    FROM rows_ r LEFT JOIN share sh ON sh.id_municipio = r.id_municipio AND sh.ano = r.ano
+)
+SELECT {_corr('s', 'score')} AS corr_tecnico_saeb, {_corr('taxa_alfabetizacao', 'score')} AS corr_alfabetizacao_saeb,
+       {_corr('pc', 'score')} AS corr_pib_saeb
+FROM j
+"""
+
+_STACKED_PAIRS = f"""
+    SELECT 'fulltime_change' AS analise, 'delta_saeb_2019_2023' AS desfecho,
+           'delta_prop_mat_em_integral_2019_2023' AS indicador,
+           delta_prop_mat_em_integral_2019_2023 AS x, delta_saeb_2019_2023 AS y
+    FROM ({FULLTIME_CHANGE_SQL}) f
+    UNION ALL
+    SELECT 'structure_change', 'delta_saeb_2019_2023', indicador, x, y FROM (
+        SELECT delta_saeb_2019_2023 AS y, * EXCLUDE (delta_saeb_2019_2023) FROM ({STRUCTURE_CHANGE_SQL}) s
+    ) UNPIVOT INCLUDE NULLS (x FOR indicador IN (delta_prop_escolas_integral, delta_prop_escolas_prof_tec,
+                             delta_prop_internet_aprendizagem, delta_prop_biblioteca, delta_prop_lab_ciencias))
+    UNION ALL
+    SELECT 'context_level', 'media_saeb_2023', indicador, x, y FROM (
+        SELECT media_saeb_2023 AS y, pib_per_capita, taxa_alfabetizacao, prop_mat_em_integral,
+               qt_mat_prof_tec::DOUBLE AS qt_mat_prof_tec
+        FROM ({CONTEXT_SNAPSHOT_SQL}) c
+    ) UNPIVOT INCLUDE NULLS (x FOR indicador IN (pib_per_capita, taxa_alfabetizacao, prop_mat_em_integral, qt_mat_prof_tec))
+    UNION ALL
+    SELECT 'context_delta', 'delta_saeb_2021_2023', indicador, x, y FROM (
+        SELECT delta_saeb_2021_2023 AS y, pib_per_capita, taxa_alfabetizacao, prop_mat_em_integral,
+               qt_mat_prof_tec::DOUBLE AS qt_mat_prof_tec
+        FROM ({CONTEXT_SNAPSHOT_SQL}) c WHERE delta_saeb_2021_2023 IS NOT NULL
+    ) UNPIVOT INCLUDE NULLS (x FOR indicador IN (pib_per_capita, taxa_alfabetizacao, prop_mat_em_integral, qt_mat_prof_tec))
+"""
+
+CORRELATION_TABLE_SQL = f"""
+WITH p AS ({_STACKED_PAIRS}),
+frame AS (SELECT DISTINCT analise, desfecho, indicador FROM p),
+c AS (SELECT * FROM p WHERE x IS NOT NULL AND y IS NOT NULL),
+r AS (
+    SELECT *,
+           rank() OVER (PARTITION BY analise, indicador ORDER BY x)
+             + (count(*) OVER (PARTITION BY analise, indicador, x) - 1) / 2.0 AS rx,
+           rank() OVER (PARTITION BY analise, indicador ORDER BY y)
+             + (count(*) OVER (PARTITION BY analise, indicador, y) - 1) / 2.0 AS ry
+    FROM c
+),
+s AS (
+    SELECT analise, indicador, count(*)::BIGINT AS n, {_corr('x', 'y')} AS pearson, {_corr('rx', 'ry')} AS spearman
+    FROM r GROUP BY analise, indicador
+)
+SELECT f.analise, f.desfecho, f.indicador, coalesce(s.n, 0)::BIGINT AS n, s.pearson, s.spearman
+FROM frame f LEFT JOIN s ON s.analise = f.analise AND s.indicador = f.indicador
+"""
+
+GROUP_COMPARISON_SQL = f"""
+WITH c AS (
+    SELECT *, CASE WHEN escolas_em_com_tecnico > 0 THEN 'Com EM + tecnico' ELSE 'Sem EM + tecnico' END AS g
+    FROM ({COEXISTENCE_SQL}) x
+)
+SELECT g AS grupo_tecnico, count(DISTINCT id_municipio)::BIGINT AS municipios, avg(media_saeb_2023) AS media_saeb_2023,
+       quantile_cont(media_saeb_2023, 0.5) AS mediana_saeb_2023, quantile_cont(media_saeb_2023, 0.25) AS q1_saeb_2023,
+       quantile_cont(media_saeb_2023, 0.75) AS q3_saeb_2023, avg(prop_escolas_em_com_tecnico) AS media_prop_escolas
+FROM c GROUP BY g
+"""
+
+STUDY_SUMMARY_SQL = f"""
+WITH ft AS (
+    SELECT avg(prop_mat_em_integral_2019) AS media_integral_2019, avg(prop_mat_em_integral_2023) AS media_integral_2023,
+           avg(media_saeb_2019) AS media_saeb_2019, avg(media_saeb_2023) AS media_saeb_2023
+    FROM ({FULLTIME_CHANGE_SQL}) f
+), ct AS ({CORRELATION_TABLE_SQL}),
+best AS (
+    SELECT indicador, spearman FROM ct
+    WHERE analise = 'structure_change' AND spearman IS NOT NULL
+    ORDER BY abs(spearman) DESC,
+             list_position(['delta_prop_escolas_integral', 'delta_prop_escolas_prof_tec',
+                            'delta_prop_internet_aprendizagem', 'delta_prop_biblioteca', 'delta_prop_lab_ciencias'],
+                           indicador)
+    LIMIT 1
+), gc AS ({GROUP_COMPARISON_SQL}),
+si AS (SELECT max(spearman) AS v FROM ct WHERE analise = 'fulltime_change')
+SELECT ft.*, si.v AS spearman_integral,
+       CASE WHEN si.v IS NULL OR isnan(si.v) THEN NULL WHEN abs(si.v) < 0.10 THEN 'muito fraca'
+            WHEN abs(si.v) < 0.30 THEN 'fraca' WHEN abs(si.v) < 0.50 THEN 'moderada' ELSE 'forte' END AS forca_integral,
+       (SELECT indicador FROM best) AS melhor_indicador_estrutural,
+       (SELECT spearman FROM best) AS spearman_melhor_estrutural,
+       (SELECT max(media_saeb_2023) FROM gc WHERE grupo_tecnico = 'Com EM + tecnico')
+         - (SELECT max(media_saeb_2023) FROM gc WHERE grupo_tecnico = 'Sem EM + tecnico') AS diferenca_saeb_tecnico,
+       (SELECT max(spearman) FROM ct WHERE analise = 'context_level' AND indicador = 'pib_per_capita') AS spearman_pib,
+       (SELECT max(spearman) FROM ct WHERE analise = 'context_level' AND indicador = 'taxa_alfabetizacao')
+         AS spearman_alfabetizacao
+FROM ft, si
+"""

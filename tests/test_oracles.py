@@ -26,6 +26,10 @@ CASES = {
     "column_profile": (profiles.column_profile, oracles.COLUMN_PROFILE_SQL),
     "check_unique_keys": (None, oracles.CHECK_UNIQUE_KEYS_SQL),
     "graph_fulltime_change": (graph.graph_fulltime_change, oracles.GRAPH_FULLTIME_CHANGE_SQL),
+    "panel_correlations": (studies.panel_correlations, oracles.PANEL_CORRELATIONS_SQL),
+    "correlation_table": (studies.correlation_table, oracles.CORRELATION_TABLE_SQL),
+    "group_comparison": (studies.group_comparison, oracles.GROUP_COMPARISON_SQL),
+    "study_summary": (studies.study_summary, oracles.STUDY_SUMMARY_SQL),
 }
 
 
