@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions import composite_score, period_label, safe_ratio
-from quadro.operators.aggregates import count_when, rollup_with_entities, zsum
+from quadro.operators.aggregates import rollup_with_entities
+from quadro.operators.basics import lag_delta
 from quadro.operators.joins import dense_spine
 from quadro.plans import specs
 
@@ -61,17 +62,14 @@ def municipal_exam(exam_results: DataFrame) -> DataFrame:
         F.col("ano_saeb").alias("ano"), "id_municipio", "co_uf", "no_uf", "no_municipio",
         "dependencia_adm", "localizacao", *specs.EXAM_MEANS, *bands,
     )
-    w = Window.partitionBy("id_municipio").orderBy("ano")
     score = composite_score("media_12_lp", "media_12_mt")
-    return base.withColumns({
-        "periodo_nem": period_label("ano"),
-        "media_12_lp_mt": score,
-    }).withColumns({
-        "delta_media_12_lp": F.col("media_12_lp") - F.lag("media_12_lp").over(w),
-        "delta_media_12_mt": F.col("media_12_mt") - F.lag("media_12_mt").over(w),
-        "delta_media_12_lp_mt": F.col("media_12_lp_mt") - F.lag("media_12_lp_mt").over(w),
-        "tem_saeb_no_ano": F.lit(1),
+    scored = base.withColumns({"periodo_nem": period_label("ano"), "media_12_lp_mt": score})
+    deltas = lag_delta(scored, ["id_municipio"], "ano", {
+        "delta_media_12_lp": "media_12_lp",
+        "delta_media_12_mt": "media_12_mt",
+        "delta_media_12_lp_mt": "media_12_lp_mt",
     })
+    return deltas.withColumn("tem_saeb_no_ano", F.lit(1))
 
 
 EXAM_CYCLE_COLUMNS = (

@@ -21,6 +21,13 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """A stored table or released file, optionally projected to ``columns``
+    (the projection reaches the Parquet reader)."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
+
 def try_read_raw(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """Like :func:`read_raw`, but None when the table is absent."""
     try:
