@@ -529,3 +529,159 @@ SELECT ft.*, si.v AS spearman_integral,
          AS spearman_alfabetizacao
 FROM ft, si
 """
+
+
+def _int(raw: str) -> str:
+    return f"TRY_CAST(TRIM({raw}) AS INTEGER)"
+
+
+def _land_school_census_sql() -> str:
+    from quadro.plans.specs import SCHOOL_HISTORY_COLUMNS
+
+    text = {"co_uf": "CO_UF", "sg_uf": "SG_UF", "no_uf": "NO_UF", "no_municipio": "NO_MUNICIPIO",
+            "no_entidade": "NO_ENTIDADE", "id_municipio": "CO_MUNICIPIO", "id_escola": "CO_ENTIDADE"}
+    late = {"qt_mat_med_prop", "qt_mat_med_ct", "qt_mat_med_nm", "qt_tur_med_int"}
+    cols = []
+    for c in SCHOOL_HISTORY_COLUMNS:
+        if c == "ano":
+            cols.append(f"{_int('NU_ANO_CENSO')} AS ano")
+        elif c in text:
+            cols.append(f"{text[c]} AS {c}")
+        elif c == "in_bas":
+            flags = " OR ".join(f"{_int(f)} = 1" for f in ("IN_INF", "IN_FUND", "IN_MED", "IN_PROF", "IN_EJA"))
+            cols.append(f"CASE WHEN {flags} THEN 1 ELSE 0 END AS in_bas")
+        elif c in late:
+            cols.append(f"CASE WHEN {_int('NU_ANO_CENSO')} >= 2023 THEN {_int(c.upper())} END AS {c}")
+        else:
+            cols.append(f"{_int(c.upper())} AS {c}")
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM escola_censo"
+
+
+LAND_SCHOOL_CENSUS_SQL = _land_school_census_sql()
+
+
+def _land_school_2025_sql() -> str:
+    from quadro.plans.specs import SCHOOL_2025_COLUMNS
+
+    text = {"co_uf": "CO_UF", "sg_uf": "SG_UF", "no_uf": "NO_UF", "no_municipio": "NO_MUNICIPIO",
+            "no_entidade": "NO_ENTIDADE", "id_municipio": "CO_MUNICIPIO", "id_escola": "CO_ENTIDADE"}
+    groups = {
+        "in_inf": ["IN_COMUM_CRECHE", "IN_COMUM_PRE", "IN_ESP_EXCLUSIVA_CRECHE", "IN_ESP_EXCLUSIVA_PRE"],
+        "in_fund": ["IN_COMUM_FUND_AI", "IN_COMUM_FUND_AF", "IN_ESP_EXCLUSIVA_FUND_AI", "IN_ESP_EXCLUSIVA_FUND_AF"],
+        "in_med": ["IN_COMUM_MEDIO_MEDIO", "IN_COMUM_MEDIO_INTEGRADO", "IN_COMUM_MEDIO_FIC", "IN_COMUM_MEDIO_NORMAL",
+                   "IN_ESP_EXCLUSIVA_MEDIO_MEDIO", "IN_ESP_EXCLUSIVA_MEDIO_INTEGR", "IN_ESP_EXCLUSIVA_MEDIO_FIC",
+                   "IN_ESP_EXCLUSIVA_MEDIO_NORMAL"],
+        "in_eja": ["IN_COMUM_EJA_FUND", "IN_COMUM_EJA_MEDIO", "IN_COMUM_EJA_PROF", "IN_ESP_EXCLUSIVA_EJA_FUND",
+                   "IN_ESP_EXCLUSIVA_EJA_MEDIO", "IN_ESP_EXCLUSIVA_EJA_PROF"],
+        "in_prof": ["IN_PROFISSIONALIZANTE", "IN_COMUM_PROF", "IN_ESP_EXCLUSIVA_PROF"],
+    }
+    groups["in_bas"] = (groups["in_inf"] + groups["in_fund"] + groups["in_med"] + groups["in_eja"]
+                        + ["IN_COMUM_PROF", "IN_ESP_EXCLUSIVA_PROF"])
+    groups["in_med_padronizado"] = groups["in_med"]
+    cols = []
+    for c in SCHOOL_2025_COLUMNS:
+        if c == "ano":
+            cols.append(f"{_int('NU_ANO_CENSO')} AS ano")
+        elif c in text:
+            cols.append(f"{text[c]} AS {c}")
+        elif c in groups:
+            any_ = " OR ".join(f"{_int(f)} = 1" for f in groups[c])
+            cols.append(f"CASE WHEN {any_} THEN 1 ELSE 0 END AS {c}")
+        else:
+            cols.append(f"{_int(c.upper())} AS {c}")
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM escola_2025"
+
+
+LAND_SCHOOL_CENSUS_2025_SQL = _land_school_2025_sql()
+
+
+def _land_enrolments_sql() -> str:
+    from quadro.plans.specs import ENROLMENT_2025_COUNTS
+
+    counts = ",\n       ".join(f"{_int('m.' + c.upper())} AS {c}" for c in ENROLMENT_2025_COUNTS)
+    return f"""
+SELECT {_int('m.NU_ANO_CENSO')} AS ano, s.CO_UF AS co_uf, s.SG_UF AS sg_uf, s.CO_MUNICIPIO AS id_municipio,
+       s.CO_ENTIDADE AS id_escola, {_int('s.TP_DEPENDENCIA')} AS tp_dependencia,
+       {_int('s.TP_LOCALIZACAO')} AS tp_localizacao,
+       {counts}
+FROM matricula_2025 m
+LEFT JOIN escola_2025 s ON {_int('s.NU_ANO_CENSO')} = {_int('m.NU_ANO_CENSO')} AND s.CO_ENTIDADE = m.CO_ENTIDADE
+"""
+
+
+LAND_ENROLMENTS_2025_SQL = _land_enrolments_sql()
+
+BUILD_MUNICIPAL_CONTEXT_SQL = f"""
+WITH years AS (SELECT range::INTEGER AS ano FROM range(2019, 2026)),
+gdp AS (
+    SELECT id_municipio, y AS ano, CASE y WHEN 2019 THEN pib_2019 WHEN 2020 THEN pib_2020 WHEN 2021 THEN pib_2021
+                                          WHEN 2022 THEN pib_2022 ELSE pib_2023 END AS pib
+    FROM pib_municipio, (SELECT range AS y FROM range(2019, 2024)) yy
+    WHERE regexp_full_match(id_municipio, '[0-9]{{7}}')
+),
+lit AS (
+    SELECT id_municipio,
+           sum(CASE WHEN alfabetizacao = 'Alfabetizadas' THEN coalesce({_int('populacao')}, 0) ELSE 0 END)::BIGINT AS a,
+           sum(CASE WHEN alfabetizacao = 'Não alfabetizadas' THEN coalesce({_int('populacao')}, 0) ELSE 0 END)::BIGINT AS na,
+           sum(coalesce({_int('populacao')}, 0))::BIGINT AS t
+    FROM alfabetizacao_detalhada GROUP BY id_municipio
+)
+SELECT y.ano, d.id_municipio, d.nome AS nome_municipio, d.id_uf, d.sigla_uf, d.nome_uf, d.nome_regiao,
+       {_int('d.capital_uf')} AS capital_uf, {_int('d.amazonia_legal')} AS amazonia_legal, d.centroide,
+       2022 AS ano_base_ibge_contexto, g.pib, CASE WHEN g.pib IS NOT NULL THEN 1 ELSE 0 END AS tem_pib_no_ano,
+       {_int('c.domicilios')} AS domicilios, {_int('c.populacao')} AS populacao,
+       TRY_CAST(TRIM(c.area) AS DOUBLE) AS area, TRY_CAST(TRIM(c.taxa_alfabetizacao) AS DOUBLE) AS taxa_alfabetizacao,
+       TRY_CAST(TRIM(c.idade_mediana) AS DOUBLE) AS idade_mediana, TRY_CAST(TRIM(c.razao_sexo) AS DOUBLE) AS razao_sexo,
+       TRY_CAST(TRIM(c.indice_envelhecimento) AS DOUBLE) AS indice_envelhecimento,
+       {_int('c.populacao_indigena')} AS populacao_indigena,
+       {_int('c.populacao_indigena_terra_indigena')} AS populacao_indigena_terra_indigena,
+       {_int('c.populacao_quilombola')} AS populacao_quilombola,
+       {_int('c.populacao_quilombola_territorio_quilombola')} AS populacao_quilombola_territorio_quilombola,
+       l.a AS populacao_alfabetizada_ibge, l.na AS populacao_nao_alfabetizada_ibge,
+       l.t AS populacao_total_alfabetizacao_ibge, CASE WHEN l.t > 0 THEN l.a::DOUBLE / l.t END AS taxa_alfabetizacao_detalhada_calculada,
+       CASE WHEN y.ano BETWEEN 2019 AND 2021 THEN 'pre_nem' WHEN y.ano BETWEEN 2022 AND 2023 THEN 'implementacao_nem'
+            WHEN y.ano BETWEEN 2024 AND 2025 THEN 'pos_nem' END AS periodo_nem
+FROM municipio_diretorio d CROSS JOIN years y
+LEFT JOIN gdp g ON g.id_municipio = d.id_municipio AND g.ano = y.ano
+LEFT JOIN censo_municipio c ON c.id_municipio = d.id_municipio
+LEFT JOIN lit l ON l.id_municipio = d.id_municipio
+"""
+
+CHECK_ROW_COUNTS_SQL = """
+WITH gdp AS (SELECT id_municipio FROM pib_municipio WHERE regexp_full_match(id_municipio, '[0-9]{7}')),
+ctx AS (
+    SELECT count(*) AS n FROM municipio_diretorio d, (SELECT range AS y FROM range(2019, 2026)) yy
+    LEFT JOIN (
+        SELECT id_municipio, y2 FROM pib_municipio, (SELECT range AS y2 FROM range(2019, 2024)) z
+        WHERE regexp_full_match(id_municipio, '[0-9]{7}')
+    ) g ON g.id_municipio = d.id_municipio AND g.y2 = yy.y
+    LEFT JOIN censo_municipio c ON c.id_municipio = d.id_municipio
+),
+r AS (
+    SELECT 'land_literacy' AS tabela, count(*)::BIGINT AS linhas, (count(DISTINCT id_municipio) * 140)::BIGINT AS esperado
+    FROM alfabetizacao_detalhada
+    UNION ALL SELECT 'land_gdp', (count(*) * 5)::BIGINT, (count(DISTINCT id_municipio) * 5)::BIGINT FROM gdp
+    UNION ALL SELECT 'land_directory', count(*)::BIGINT, count(DISTINCT id_municipio)::BIGINT FROM municipio_diretorio
+    UNION ALL SELECT 'build_municipal_context', (SELECT n FROM ctx)::BIGINT, (count(*) * 7)::BIGINT FROM municipio_diretorio
+)
+SELECT * FROM r WHERE linhas <> esperado
+"""
+
+CHECK_COVERAGE_SQL = f"""
+WITH found AS (
+    SELECT ano, count(DISTINCT id_municipio) AS n FROM (
+        SELECT {_int('NU_ANO_CENSO')} AS ano, CO_MUNICIPIO AS id_municipio FROM escola_censo
+        WHERE {_int('NU_ANO_CENSO')} BETWEEN 2019 AND 2024
+        UNION ALL SELECT {_int('NU_ANO_CENSO')}, CO_MUNICIPIO FROM escola_2025 WHERE {_int('NU_ANO_CENSO')} = 2025
+    ) x GROUP BY ano
+), exp AS (
+    SELECT y.range::INTEGER AS ano,
+           CASE WHEN y.range = 2025 THEN (SELECT count(*) FROM municipio_diretorio)
+                ELSE (SELECT count(*) FROM municipio_diretorio d
+                      WHERE d.id_municipio IN (SELECT id_municipio FROM censo_municipio)) END AS e
+    FROM range(2019, 2026) y
+)
+SELECT exp.ano, coalesce(found.n, 0)::BIGINT AS encontrados, exp.e::BIGINT AS esperados
+FROM exp LEFT JOIN found ON found.ano = exp.ano
+WHERE coalesce(found.n, 0) <> exp.e
+"""

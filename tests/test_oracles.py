@@ -30,10 +30,20 @@ CASES = {
     "correlation_table": (studies.correlation_table, oracles.CORRELATION_TABLE_SQL),
     "group_comparison": (studies.group_comparison, oracles.GROUP_COMPARISON_SQL),
     "study_summary": (studies.study_summary, oracles.STUDY_SUMMARY_SQL),
+    "land_school_census": (staging.land_school_census, oracles.LAND_SCHOOL_CENSUS_SQL),
+    "land_school_census_2025": (staging.land_school_census_2025, oracles.LAND_SCHOOL_CENSUS_2025_SQL),
+    "land_enrolments_2025": (staging.land_enrolments_2025, oracles.LAND_ENROLMENTS_2025_SQL),
+    "build_municipal_context": (None, oracles.BUILD_MUNICIPAL_CONTEXT_SQL),
+    "check_row_counts": (None, oracles.CHECK_ROW_COUNTS_SQL),
+    "check_coverage": (None, oracles.CHECK_COVERAGE_SQL),
 }
 
 
 def _query(name):
+    if name == "build_municipal_context":
+        from quadro.plans import models
+
+        return models.build_municipal_context
     if name.startswith("check_"):
         from quadro.plans import checks
 
