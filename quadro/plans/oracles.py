@@ -685,3 +685,88 @@ SELECT exp.ano, coalesce(found.n, 0)::BIGINT AS encontrados, exp.e::BIGINT AS es
 FROM exp LEFT JOIN found ON found.ano = exp.ano
 WHERE coalesce(found.n, 0) <> exp.e
 """
+
+LAND_DEMOGRAPHICS_SQL = f"""
+SELECT id_municipio, sigla_uf, {_int('domicilios')} AS domicilios, {_int('populacao')} AS populacao,
+       TRY_CAST(TRIM(area) AS DOUBLE) AS area, TRY_CAST(TRIM(taxa_alfabetizacao) AS DOUBLE) AS taxa_alfabetizacao,
+       TRY_CAST(TRIM(idade_mediana) AS DOUBLE) AS idade_mediana, TRY_CAST(TRIM(razao_sexo) AS DOUBLE) AS razao_sexo,
+       TRY_CAST(TRIM(indice_envelhecimento) AS DOUBLE) AS indice_envelhecimento,
+       {_int('populacao_indigena')} AS populacao_indigena,
+       {_int('populacao_indigena_terra_indigena')} AS populacao_indigena_terra_indigena,
+       {_int('populacao_quilombola')} AS populacao_quilombola,
+       {_int('populacao_quilombola_territorio_quilombola')} AS populacao_quilombola_territorio_quilombola
+FROM censo_municipio
+"""
+
+
+def _courses_staged_sql() -> str:
+    counts = ["qt_curso_tec", "qt_mat_curso_tec", "qt_curso_tec_ct", "qt_mat_curso_tec_ct", "qt_curso_tec_nm",
+              "qt_mat_curso_tec_nm", "qt_curso_tec_conc", "qt_mat_curso_tec_conc", "qt_curso_tec_subs",
+              "qt_mat_curso_tec_subs", "qt_curso_tec_eja", "qt_mat_curso_tec_eja", "qt_curso_tec_iftp",
+              "qt_mat_curso_tec_iftp", "qt_curso_tec_iftp_ct", "qt_mat_curso_tec_iftp_ct"]
+    old_source = {"qt_mat_curso_tec_subs": "QT_MAT_TEC_SUBS", "qt_mat_curso_tec_eja": "QT_MAT_TEC_EJA"}
+    cols = []
+    for c in counts:
+        old = "NULL" if "iftp" in c else _int("c." + old_source.get(c, c.upper()))
+        new = "NULL" if c in ("qt_curso_tec_ct", "qt_mat_curso_tec_ct") else _int("c." + c.upper())
+        cols.append(f"CASE WHEN n THEN {new} ELSE {old} END::INTEGER AS {c}")
+    school = {"co_uf": "CO_UF", "sg_uf": "SG_UF", "id_municipio": "CO_MUNICIPIO", "no_municipio": "NO_MUNICIPIO",
+              "no_entidade": "NO_ENTIDADE", "id_escola": "CO_ENTIDADE"}
+    take = {k: f"CASE WHEN n THEN s.{v} ELSE c.{v} END AS {k}" for k, v in school.items()}
+    return f"""
+SELECT ano, {take['co_uf']}, {take['sg_uf']}, CASE WHEN n THEN NULL ELSE c.NO_UF END AS no_uf,
+       {take['id_municipio']}, {take['no_municipio']},
+       CASE WHEN n THEN {_int('s.TP_DEPENDENCIA')} ELSE {_int('c.TP_DEPENDENCIA')} END AS tp_dependencia,
+       CASE WHEN n THEN {_int('s.TP_LOCALIZACAO')} ELSE {_int('c.TP_LOCALIZACAO')} END AS tp_localizacao,
+       {take['id_escola']}, {take['no_entidade']},
+       c.ID_AREA_CURSO_PROFISSIONAL AS id_area_curso_profissional, c.NO_AREA_CURSO_PROFISSIONAL AS no_area_curso_profissional,
+       c.CO_CURSO_EDUC_PROFISSIONAL AS co_curso_educ_profissional, c.NO_CURSO_EDUC_PROFISSIONAL AS no_curso_educ_profissional,
+       {", ".join(cols)}
+FROM (SELECT *, {_int('NU_ANO_CENSO')} AS ano, {_int('NU_ANO_CENSO')} = 2025 AS n FROM curso_tecnico) c
+LEFT JOIN escola_2025 s ON c.n AND {_int('s.NU_ANO_CENSO')} = c.ano AND s.CO_ENTIDADE = c.CO_ENTIDADE
+"""
+
+
+LAND_TECHNICAL_COURSES_SQL = _courses_staged_sql()
+
+BUILD_SCHOOL_YEAR_COURSES_SQL = f"""
+WITH c AS ({LAND_TECHNICAL_COURSES_SQL})
+SELECT ano, co_uf, sg_uf, no_uf, id_municipio, no_municipio, tp_dependencia, tp_localizacao, id_escola, no_entidade,
+       CASE WHEN ano BETWEEN 2019 AND 2021 THEN 'pre_nem' WHEN ano BETWEEN 2022 AND 2023 THEN 'implementacao_nem'
+            WHEN ano BETWEEN 2024 AND 2025 THEN 'pos_nem' END AS periodo_nem,
+       count(DISTINCT co_curso_educ_profissional)::BIGINT AS qt_cursos_tecnicos_distintos,
+       count(DISTINCT id_area_curso_profissional)::BIGINT AS qt_areas_tecnicas_distintas,
+       sum(coalesce(qt_curso_tec, 0))::BIGINT AS qt_curso_tec, sum(coalesce(qt_mat_curso_tec, 0))::BIGINT AS qt_mat_curso_tec,
+       sum(coalesce(qt_curso_tec_ct, 0))::BIGINT AS qt_curso_tec_ct, sum(coalesce(qt_mat_curso_tec_ct, 0))::BIGINT AS qt_mat_curso_tec_ct,
+       sum(coalesce(qt_curso_tec_nm, 0))::BIGINT AS qt_curso_tec_nm, sum(coalesce(qt_mat_curso_tec_nm, 0))::BIGINT AS qt_mat_curso_tec_nm,
+       sum(coalesce(qt_curso_tec_conc, 0))::BIGINT AS qt_curso_tec_conc, sum(coalesce(qt_mat_curso_tec_conc, 0))::BIGINT AS qt_mat_curso_tec_conc,
+       sum(coalesce(qt_curso_tec_subs, 0))::BIGINT AS qt_curso_tec_subs, sum(coalesce(qt_mat_curso_tec_subs, 0))::BIGINT AS qt_mat_curso_tec_subs,
+       sum(coalesce(qt_curso_tec_eja, 0))::BIGINT AS qt_curso_tec_eja, sum(coalesce(qt_mat_curso_tec_eja, 0))::BIGINT AS qt_mat_curso_tec_eja,
+       sum(coalesce(qt_curso_tec_iftp, 0))::BIGINT AS qt_curso_tec_iftp, sum(coalesce(qt_mat_curso_tec_iftp, 0))::BIGINT AS qt_mat_curso_tec_iftp,
+       sum(coalesce(qt_curso_tec_iftp_ct, 0))::BIGINT AS qt_curso_tec_iftp_ct,
+       sum(coalesce(qt_mat_curso_tec_iftp_ct, 0))::BIGINT AS qt_mat_curso_tec_iftp_ct,
+       CASE WHEN sum(coalesce(qt_curso_tec, 0)) > 0 OR sum(coalesce(qt_mat_curso_tec, 0)) > 0 THEN 1 ELSE 0 END
+           AS in_oferta_curso_tecnico,
+       CASE WHEN sum(coalesce(qt_curso_tec_nm, 0)) > 0 OR sum(coalesce(qt_curso_tec_iftp, 0)) > 0
+                 OR sum(coalesce(qt_curso_tec_iftp_ct, 0)) > 0 THEN 1 ELSE 0 END AS in_oferta_curso_tecnico_nem
+FROM c WHERE id_municipio IS NOT NULL AND id_escola IS NOT NULL
+GROUP BY ano, co_uf, sg_uf, no_uf, id_municipio, no_municipio, tp_dependencia, tp_localizacao, id_escola, no_entidade
+"""
+
+EXAM_BANDS_LONG_SQL = f"""
+WITH staged AS (
+    SELECT CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS ano_saeb, *
+    FROM ({_EXAM_ROWS}) r WHERE _edicao = 2019 OR ANO_SAEB = _edicao
+), long AS (
+    UNPIVOT (SELECT ano_saeb, CO_MUNICIPIO AS id_municipio, DEPENDENCIA_ADM AS dependencia_adm,
+                    LOCALIZACAO AS localizacao, COLUMNS('^nivel_'), _edicao FROM staged)
+    ON COLUMNS('^nivel_') INTO NAME coluna VALUE percentual
+)
+SELECT ano_saeb, id_municipio, dependencia_adm, localizacao,
+       lower(regexp_extract(coluna, '^nivel_([0-9]+)_([A-Za-z]+)([0-9]+)$', 2)) AS disciplina,
+       CAST(regexp_extract(coluna, '^nivel_([0-9]+)_([A-Za-z]+)([0-9]+)$', 3) AS INTEGER) AS serie,
+       CAST(regexp_extract(coluna, '^nivel_([0-9]+)_([A-Za-z]+)([0-9]+)$', 1) AS INTEGER) AS nivel,
+       percentual
+FROM long
+WHERE NOT (_edicao = 2019 AND regexp_matches(lower(coluna), '(lp|mt)1[34]$'))
+"""

@@ -3,7 +3,7 @@ notebook routines to Spark jobs over whole tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.functions import clean_code, parse_decimal_comma
@@ -107,8 +107,8 @@ def validate_codes(spark: SparkSession, root: str) -> DataFrame:
                 F.col("v").isNotNull()).distinct()
             ref = directory.select(clean_code(F.col(ref_col), None).alias("v")).where(F.col("v").isNotNull()).distinct()
             flagged = observed.join(ref.withColumn("_ok", F.lit(True)), "v", "left")
-            w = Window.orderBy("v")
-            missing = flagged.where(F.col("_ok").isNull()).withColumn("_rk", F.row_number().over(w)).where("_rk <= 10")
+            # a bounded top-k (per-task heaps), never a global window
+            missing = flagged.where(F.col("_ok").isNull()).select("v").orderBy("v").limit(10)
             first_missing = missing.agg(F.array_sort(F.collect_list("v")).alias("primeiros_ausentes"))
             stats = flagged.agg(
                 F.count(F.lit(1)).alias("n_valores_observados"), F.count("_ok").alias("n_valores_validos"))

@@ -36,14 +36,18 @@ CASES = {
     "build_municipal_context": (None, oracles.BUILD_MUNICIPAL_CONTEXT_SQL),
     "check_row_counts": (None, oracles.CHECK_ROW_COUNTS_SQL),
     "check_coverage": (None, oracles.CHECK_COVERAGE_SQL),
+    "land_demographics": (staging.land_demographics, oracles.LAND_DEMOGRAPHICS_SQL),
+    "land_technical_courses": (staging.land_technical_courses, oracles.LAND_TECHNICAL_COURSES_SQL),
+    "build_school_year_courses": (None, oracles.BUILD_SCHOOL_YEAR_COURSES_SQL),
+    "exam_bands_long": (catalog.exam_bands_long, oracles.EXAM_BANDS_LONG_SQL),
 }
 
 
 def _query(name):
-    if name == "build_municipal_context":
+    if name.startswith("build_"):
         from quadro.plans import models
 
-        return models.build_municipal_context
+        return getattr(models, name)
     if name.startswith("check_"):
         from quadro.plans import checks
 
