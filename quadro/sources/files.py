@@ -14,7 +14,7 @@ MANIFEST_NAME = "SHA256SUMS"
 _CHUNK = 8 * 1024 * 1024
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     if "://" in root:
         return pafs.FileSystem.from_uri(root)
     if root.startswith("file:"):
@@ -25,7 +25,7 @@ def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every regular file below ``root`` (recursively, hidden and empty files
     included): caminho relative to the root with '/' separators, bytes."""
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     base = base.rstrip("/")
     infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
     rows = [(i.path[len(base) + 1:].replace("\\", "/"), int(i.size)) for i in infos if i.type == pafs.FileType.File]
@@ -78,7 +78,7 @@ def write_manifest(spark: SparkSession, root: str, manifest: DataFrame) -> str:
     never replaced."""
     lines = [f"{r['sha256']}  {r['caminho']}" for r in manifest.select("sha256", "caminho").toLocalIterator()]
     text = ("\n".join(lines) + "\n").encode("utf-8")
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     path = f"{base.rstrip('/')}/{MANIFEST_NAME}"
     if fs.get_file_info(path).type == pafs.FileType.File:
         with fs.open_input_stream(path, compression=None) as s:

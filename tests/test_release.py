@@ -63,3 +63,16 @@ def test_upsert_documents_job_is_idempotent(spark, sf0001):
     again = upsert_replace(out, batch, ["id_municipio", "ano"])
     assert out.exceptAll(again).count() == 0 and again.exceptAll(out).count() == 0
     assert out.where("ano = 2023").count() == gdp.where("ano = 2023").count()
+
+
+def test_publish_rerun_changes_nothing(spark, sf0001):
+    from quadro.plans.models import Models
+
+    m = Models(spark, sf0001, materialize=True)
+    store = tempfile.mkdtemp(prefix="run-pub-")
+    first = {(r.destino, r.colecao): r.linhas for r in publish.publish(m, store, "run-0001").collect()}
+    second = {(r.destino, r.colecao): r.linhas for r in publish.publish(m, store, "run-0002").collect()}
+    assert first == second
+    a = spark.read.parquet(f"{store}/documents/srv_municipio_ano_nem/run-0001")
+    b = spark.read.parquet(f"{store}/documents/srv_municipio_ano_nem/run-0002")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
