@@ -122,20 +122,21 @@ def dictionary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_release(spark: SparkSession, root: str, target: str | None = None, version: str | None = None,
-                  codec: str = "zstd") -> DataFrame:
+                  codec: str = "zstd", overwrite: bool = False) -> DataFrame:
     """Write the six serving tables as release ``v<version>`` under
     ``target`` (a fresh run folder when not given), with its dictionary,
     quality and cardinality reports and a SHA-256 manifest.
 
-    An existing version is refused; nothing is overwritten. Returns the
-    quality report of the written release.
+    An existing version is refused unless ``overwrite`` is set, which writes
+    a new revision beside it (nothing is deleted). Returns the quality report
+    of the written release.
     """
     m = Models(spark, root, materialize=True)
     target = target or new_run_dir(spark, "release")
     version = version or quadro.__version__
     source = m.serving_tables()
     base = write_parquet_release(source, target, version, codec,
-                                 {t: ["ano"] for t in SCHOOL})
+                                 {t: ["ano"] for t in SCHOOL}, overwrite=overwrite)
     released = {t: spark.read.parquet(f"{base}/data/{t}").select(*source[t].columns) for t in source}
     report = quality_report(source, released)
     write_csv(report.coalesce(1), f"{base}/reports/quality", sep=",", compression=None)

@@ -22,12 +22,21 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.csv.parser.columnPruning.enabled": "false",
     "spark.sql.legacy.javaCharsets": "true",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 128 << 20) -> int:
+    """A shuffle-partition count for an input of ``input_bytes``: enough
+    partitions of about ``target_bytes`` to fit executor memory, and at least
+    three per core. Adaptive execution coalesces the small ones at run time,
+    so erring high is cheap (100 TB gives about 800,000)."""
+    return max(3 * cores, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "quadro", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the package defaults applied."""
     builder = SparkSession.builder.appName(app_name)

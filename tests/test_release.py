@@ -17,8 +17,10 @@ def test_release_refuses_existing_version_and_brotli(spark):
     root = tempfile.mkdtemp(prefix="run-rel-")
     base = write_parquet_release({"t": df}, root, "1.0.0")
     assert spark.read.parquet(f"{base}/data/t").count() == 1
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         write_parquet_release({"t": df}, root, "1.0.0")
+    again = write_parquet_release({"t": df}, root, "1.0.0", overwrite=True)
+    assert again.endswith("v1.0.0-r1") and spark.read.parquet(f"{base}/data/t").count() == 1
     with pytest.raises(ValueError):
         write_parquet_release({"t": df}, root, "1.0.1", codec="brotli")
 
