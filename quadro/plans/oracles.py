@@ -770,3 +770,124 @@ SELECT ano_saeb, id_municipio, dependencia_adm, localizacao,
 FROM long
 WHERE NOT (_edicao = 2019 AND regexp_matches(lower(coluna), '(lp|mt)1[34]$'))
 """
+
+
+def _satellite_keys(table: str) -> str:
+    return f"""
+    SELECT {_int('m.NU_ANO_CENSO')} AS ano, s.CO_ENTIDADE AS id_escola, s.CO_MUNICIPIO AS id_municipio
+    FROM {table} m
+    LEFT JOIN escola_2025 s ON {_int('s.NU_ANO_CENSO')} = {_int('m.NU_ANO_CENSO')} AND s.CO_ENTIDADE = m.CO_ENTIDADE
+"""
+
+
+def _check_not_null_sql() -> str:
+    school = """
+    SELECT {y} AS ano, CO_UF AS co_uf, SG_UF AS sg_uf, CO_MUNICIPIO AS id_municipio, CO_ENTIDADE AS id_escola FROM {t}
+"""
+    sources = {
+        "land_school_census": (school.format(y=_int("NU_ANO_CENSO"), t="escola_censo"),
+                               ["ano", "co_uf", "sg_uf", "id_municipio", "id_escola"]),
+        "land_school_census_2025": (school.format(y=_int("NU_ANO_CENSO"), t="escola_2025"),
+                                    ["ano", "co_uf", "sg_uf", "id_municipio", "id_escola"]),
+        "land_enrolments_2025": (_satellite_keys("matricula_2025"), ["ano", "id_escola"]),
+        "land_classes_2025": (_satellite_keys("turma_2025"), ["ano", "id_escola"]),
+        "land_teachers_2025": (_satellite_keys("docente_2025"), ["ano", "id_escola"]),
+        "land_managers_2025": (_satellite_keys("gestor_2025"), ["ano", "id_escola"]),
+        "land_technical_courses": (f"SELECT ano, id_escola, id_municipio FROM ({LAND_TECHNICAL_COURSES_SQL}) c",
+                                   ["ano", "id_escola"]),
+    }
+    parts = []
+    for table, (sql, cols) in sources.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS tabela, '{c}' AS coluna, ano, id_escola, id_municipio "
+                         f"FROM ({sql}) x WHERE {c} IS NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _check_not_null_sql()
+
+
+def _outside(table: str, column: str, source: str, accepted: str) -> str:
+    return (f"SELECT '{table}' AS tabela, '{column}' AS coluna, CAST(v AS VARCHAR) AS valor, count(*)::BIGINT AS n "
+            f"FROM (SELECT {column} AS v FROM ({source}) s) x WHERE v IS NOT NULL AND v NOT IN ({accepted}) GROUP BY v")
+
+
+def _check_accepted_values_sql() -> str:
+    exam = f"SELECT dependencia_adm, localizacao FROM ({_EXAM_STAGED}) e"
+    hist = f"SELECT {_int('TP_DEPENDENCIA')} AS tp_dependencia, {_int('TP_LOCALIZACAO')} AS tp_localizacao, SG_UF AS sg_uf FROM escola_censo"
+    s25 = f"SELECT {_int('TP_DEPENDENCIA')} AS tp_dependencia, {_int('TP_LOCALIZACAO')} AS tp_localizacao, SG_UF AS sg_uf FROM escola_2025"
+    ufs = "SELECT sigla_uf FROM municipio_diretorio WHERE sigla_uf IS NOT NULL"
+    parts = [
+        _outside("land_exam_results", "dependencia_adm", exam,
+                 "'Estadual', 'Federal', 'Municipal', 'Total - Estadual e Municipal', "
+                 "'Total - Federal, Estadual e Municipal', 'Total - Federal, Estadual, Municipal e Privada'"),
+        _outside("land_exam_results", "localizacao", exam, "'Total', 'Urbana', 'Rural'"),
+    ]
+    for t, src in (("land_school_census", hist), ("land_school_census_2025", s25)):
+        parts += [_outside(t, "tp_dependencia", src, "1, 2, 3, 4"), _outside(t, "tp_localizacao", src, "1, 2"),
+                  _outside(t, "sg_uf", src, ufs)]
+    parts += [
+        _outside("land_directory", "nome_regiao", "SELECT nome_regiao FROM municipio_diretorio",
+                 "'Norte', 'Nordeste', 'Sudeste', 'Sul', 'Centro-Oeste'"),
+        _outside("land_literacy", "sexo", "SELECT sexo FROM alfabetizacao_detalhada", "'Homens', 'Mulheres'"),
+        _outside("land_literacy", "cor_raca", "SELECT cor_raca FROM alfabetizacao_detalhada",
+                 "'Amarela', 'Branca', 'Indígena', 'Parda', 'Preta'"),
+        _outside("land_literacy", "alfabetizacao", "SELECT alfabetizacao FROM alfabetizacao_detalhada",
+                 "'Alfabetizadas', 'Não alfabetizadas'"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_ACCEPTED_VALUES_SQL = _check_accepted_values_sql()
+
+
+def _check_relationships_sql() -> str:
+    directory = "SELECT id_municipio FROM municipio_diretorio WHERE id_municipio IS NOT NULL"
+    children = {
+        "land_school_census": "SELECT CO_MUNICIPIO AS id_municipio FROM escola_censo",
+        "land_school_census_2025": "SELECT CO_MUNICIPIO AS id_municipio FROM escola_2025",
+        "land_exam_results": f"SELECT id_municipio FROM ({_EXAM_STAGED}) e",
+        "land_gdp": "SELECT id_municipio FROM pib_municipio, range(5) WHERE regexp_full_match(id_municipio, '[0-9]{7}')",
+        "land_demographics": "SELECT id_municipio FROM censo_municipio",
+        "land_literacy": "SELECT id_municipio FROM alfabetizacao_detalhada",
+    }
+    parts = [_outside(t, "id_municipio", src, directory) for t, src in children.items()]
+    parts.append(f"""
+SELECT 'land_technical_courses' AS tabela, 'id_escola' AS coluna, c.id_escola AS valor, count(*)::BIGINT AS n
+FROM ({LAND_TECHNICAL_COURSES_SQL}) c
+WHERE c.ano IN (2023, 2024) AND c.id_escola IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM escola_censo s WHERE {_int('s.NU_ANO_CENSO')} = c.ano AND s.CO_ENTIDADE = c.id_escola)
+GROUP BY c.id_escola""")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_RELATIONSHIPS_SQL = _check_relationships_sql()
+
+
+def _check_ranges_sql() -> str:
+    from quadro.plans.specs import SCHOOL_HISTORY_COLUMNS
+
+    counts = [c for c in SCHOOL_HISTORY_COLUMNS if c.startswith("qt_")]
+    late = {"qt_mat_med_prop", "qt_mat_med_ct", "qt_mat_med_nm", "qt_tur_med_int"}
+    parts = []
+    for c in counts:
+        v = _int(c.upper())
+        if c in late:
+            v = f"CASE WHEN {_int('NU_ANO_CENSO')} >= 2023 THEN {v} END"
+        parts.append(f"SELECT 'land_school_census' AS tabela, '{c}' AS coluna, "
+                     f"coalesce(CAST({_int('NU_ANO_CENSO')} AS VARCHAR), '\\\\N') || '|' || coalesce(CO_ENTIDADE, '\\\\N') AS chave, "
+                     f"CAST({v} AS DOUBLE) AS valor FROM escola_censo WHERE {v} < 0")
+    for c, cond in (("area", "x <= 0"), ("taxa_alfabetizacao", "x < 0 OR x > 1")):
+        parts.append(f"SELECT 'land_demographics', '{c}', coalesce(id_municipio, '\\\\N'), x FROM "
+                     f"(SELECT id_municipio, TRY_CAST(TRIM({c}) AS DOUBLE) AS x FROM censo_municipio) d WHERE {cond}")
+    for m in ("media_5_lp", "media_5_mt", "media_9_lp", "media_9_mt", "media_12_lp", "media_12_mt"):
+        parts.append(
+            f"SELECT 'land_exam_results', '{m}', concat_ws('|', coalesce(CAST(ano_saeb AS VARCHAR), '\\\\N'), "
+            f"coalesce(id_municipio, '\\\\N'), coalesce(dependencia_adm, '\\\\N'), coalesce(localizacao, '\\\\N')), x "
+            f"FROM (SELECT CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS ano_saeb, CO_MUNICIPIO AS id_municipio, "
+            f"DEPENDENCIA_ADM AS dependencia_adm, LOCALIZACAO AS localizacao, {m.upper()} AS x "
+            f"FROM ({_EXAM_ROWS}) r WHERE _edicao = 2019 OR ANO_SAEB = _edicao) e WHERE x < 0 OR x > 1000")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_RANGES_SQL = _check_ranges_sql()

@@ -8,10 +8,10 @@ staged table into a fresh run folder and return it read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.functions import any_flag, parse_double, parse_int
+from quadro.functions import any_flag, parse_int
 from quadro.functions.parsing import parse_double_sql, parse_int_sql
 from quadro.operators.reshape import column_or_null, unpivot_long
 from quadro.plans import specs

@@ -2,7 +2,6 @@
 for the test): layouts, repeats, orphans, footers, missing editions, moves."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from quadro.plans import graph, specs
 from quadro.plans.models import Models

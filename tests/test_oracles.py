@@ -40,6 +40,10 @@ CASES = {
     "land_technical_courses": (staging.land_technical_courses, oracles.LAND_TECHNICAL_COURSES_SQL),
     "build_school_year_courses": (None, oracles.BUILD_SCHOOL_YEAR_COURSES_SQL),
     "exam_bands_long": (catalog.exam_bands_long, oracles.EXAM_BANDS_LONG_SQL),
+    "check_not_null": (None, oracles.CHECK_NOT_NULL_SQL),
+    "check_accepted_values": (None, oracles.CHECK_ACCEPTED_VALUES_SQL),
+    "check_relationships": (None, oracles.CHECK_RELATIONSHIPS_SQL),
+    "check_ranges": (None, oracles.CHECK_RANGES_SQL),
 }
 
 
@@ -73,3 +77,11 @@ def test_exam_bands_long_counts_match_non_null_cells(spark, sf001):
 
     cells = staged.select(sum((F.col(b).isNotNull().cast("int") for b in specs.BAND_COLUMNS), F.lit(0)).alias("n"))
     assert long.count() == cells.agg(F.sum("n")).first()[0]
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if n.startswith("check_")))
+def test_checks_match_reference_sql_where_violations_exist(spark, data_dir, name):
+    root = f"{data_dir}/sf0.1"
+    got = _query(name)(spark, root).collect()
+    want = duck(root).execute(CASES[name][1]).fetchall()
+    assert_same_rows(got, want)
