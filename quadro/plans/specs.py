@@ -1,6 +1,6 @@
 """Column specifications of the staged, intermediate and serving tables.
 
-Output column names and their order are the data contract of each table, so
+Output column names and their order are the published interface of each table, so
 they are stated here once, as plain lists, and every job projects through them.
 Names stay in Portuguese because downstream users know the tables by them.
 """

@@ -60,10 +60,12 @@ def mini(spark):
         if name == "matricula_2025":
             rows.append({"NU_ANO_CENSO": "2025", "CO_ENTIDADE": "S9", **{c: "3" for c in cols}})
         sats[name] = _text_table(spark, ["NU_ANO_CENSO", "CO_ENTIDADE", *cols], rows)
-    course = lambda year, school, muni, code, **c: {
-        **(school_row(year, muni, school) if year < 2025 else {"NU_ANO_CENSO": str(year), "CO_ENTIDADE": school}),
-        "ID_AREA_CURSO_PROFISSIONAL": "A1", "NO_AREA_CURSO_PROFISSIONAL": "Area", "CO_CURSO_EDUC_PROFISSIONAL": code,
-        "NO_CURSO_EDUC_PROFISSIONAL": "Curso", **{k: str(v) for k, v in c.items()}}
+    def course(year, school, muni, code, **c):
+        ident = school_row(year, muni, school) if year < 2025 else {"NU_ANO_CENSO": str(year), "CO_ENTIDADE": school}
+        return {**ident, "ID_AREA_CURSO_PROFISSIONAL": "A1", "NO_AREA_CURSO_PROFISSIONAL": "Area",
+                "CO_CURSO_EDUC_PROFISSIONAL": code, "NO_CURSO_EDUC_PROFISSIONAL": "Curso",
+                **{k: str(v) for k, v in c.items()}}
+
     courses = _text_table(spark, COURSE_COLUMNS, [
         course(2023, "S1", M1, "00001", QT_CURSO_TEC=1, QT_MAT_CURSO_TEC=10, QT_MAT_TEC_SUBS=4),
         course(2023, "S6", M1, "00001", QT_CURSO_TEC=1, QT_MAT_CURSO_TEC=5),
