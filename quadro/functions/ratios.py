@@ -28,3 +28,11 @@ def composite_score(*columns: str | Column) -> Column:
     for c in cols[1:]:
         total = total + c
     return total / F.lit(float(len(cols)))
+
+
+def coalesce_fallback(*columns: str | Column, default: object = None) -> Column:
+    """First non-NULL of ``columns``, else ``default`` (NULL when not given)."""
+    cols = [_col(c) for c in columns]
+    if default is not None:
+        cols.append(F.lit(default))
+    return F.coalesce(*cols)

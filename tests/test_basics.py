@@ -75,3 +75,18 @@ def test_lenient_scan_rejects_short_and_long_rows_and_keeps_accents(spark):
 
     with pytest.raises(Exception):
         scan_csv_strict(spark, path, ";", "ISO-8859-1").collect()
+
+
+def test_sum_measures_before_after_and_fallback(spark):
+    from quadro.functions import coalesce_fallback
+    from quadro.operators.aggregates import before_after, sum_measures
+
+    df = spark.createDataFrame([("m", 2019, 10, "B"), ("m", 2023, None, "A"), ("m", 2023, 5, "A"), ("n", 2019, 1, None)],
+                               "id string, ano int, v int, nome string")
+    sums = {r.id: (r.v, r.nome) for r in sum_measures(df, ["id"], ["v"], ["nome"]).collect()}
+    assert sums == {"m": (15, "A"), "n": (1, None)}
+    per_year = df.groupBy("id", "ano").agg(F.sum("v").alias("v"))
+    ba = {r.id: (r.v_2019, r.v_2023) for r in before_after(per_year, ["id"], "ano", 2019, 2023, {"v": "v"}).collect()}
+    assert ba == {"m": (10, 5), "n": (1, None)}
+    got = [r.x for r in df.select(coalesce_fallback("nome", default="?").alias("x")).collect()]
+    assert got == ["B", "A", "A", "?"]
