@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quadro.operators import quality as q
 from quadro.operators.reshape import union_vintages
 from quadro.plans import specs
-from quadro.plans.models import Models
+from quadro.plans.models import Models, models_for
 
 SCHOOL_ID_CHECKED = ["ano", "co_uf", "sg_uf", "id_municipio", "id_escola"]
 
@@ -196,54 +196,54 @@ def quality_suite(m: Models) -> DataFrame:
 # ------------------------------------------------------------ query entry points
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows missing a required identifier."""
-    return not_null_violations(Models(spark, root))
+    return not_null_violations(models_for(spark, root))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys held by more than one staged row."""
-    return unique_key_violations(Models(spark, root))
+    return unique_key_violations(models_for(spark, root))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Values outside each column's accepted domain."""
-    return accepted_value_violations(Models(spark, root))
+    return accepted_value_violations(models_for(spark, root))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Foreign keys without a parent."""
-    return relationship_violations(Models(spark, root))
+    return relationship_violations(models_for(spark, root))
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Staged cells breaking numeric bounds."""
-    return range_violations(Models(spark, root))
+    return range_violations(models_for(spark, root))
 
 
 def check_band_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Exam band percentages outside 0-100."""
-    return band_range_violations(Models(spark, root))
+    return band_range_violations(models_for(spark, root))
 
 
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Staged row counts that differ from the count their grain implies."""
-    return row_count_violations(Models(spark, root))
+    return row_count_violations(models_for(spark, root))
 
 
 def check_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Census years whose municipality coverage differs from the expected one."""
-    return coverage_violations(Models(spark, root))
+    return coverage_violations(models_for(spark, root))
 
 
 def check_structural_nulls(spark: SparkSession, root: str) -> DataFrame:
     """Staged values their year's layout cannot carry."""
-    return structural_null_violations(Models(spark, root))
+    return structural_null_violations(models_for(spark, root))
 
 
 def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Course roll-up groups that do not re-sum to their detail."""
-    return reconciliation_violations(Models(spark, root))
+    return reconciliation_violations(models_for(spark, root))
 
 
 def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run every data test over all models; one verdict per check."""
-    return quality_suite(Models(spark, root))
+    return quality_suite(models_for(spark, root))

@@ -18,11 +18,15 @@ lineage of the long serving plans is cut.
 
 from __future__ import annotations
 
+import threading
+
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from quadro.plans import municipal, school, serving
 from quadro.plans.staging import Staged
 from quadro.session import persist_run_table
+from quadro.sources.files import filesystem
 
 
 class Models:
@@ -129,6 +133,36 @@ class Models:
         }
 
 
+_CACHE: dict[tuple, "Models"] = {}
+_CACHE_LOCK = threading.Lock()
+
+
+def folder_signature(root: str) -> tuple:
+    """Names, sizes and modification times of the folder's entries (driver
+    metadata, one entry per table)."""
+    fs, base = filesystem(root)
+    infos = fs.get_file_info(pafs.FileSelector(base.rstrip("/"), recursive=False))
+    return tuple(sorted((i.base_name, i.size, i.mtime_ns) for i in infos))
+
+
+def models_for(spark: SparkSession, root: str, materialize: bool = False) -> "Models":
+    """The model graph of a data-set folder, built once per session.
+
+    Jobs of one session share the analysed plans (and, with ``materialize``,
+    the stored school-year and municipal panels) instead of rebuilding them.
+    A folder whose listing changed gets a fresh graph.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), root, materialize, folder_signature(root))
+    with _CACHE_LOCK:
+        m = _CACHE.get(key)
+        if m is None:
+            stale = [k for k in _CACHE if k[:4] == key[:4]]
+            for k in stale:
+                del _CACHE[k]
+            m = _CACHE[key] = Models(spark, root, materialize)
+        return m
+
+
 # Natural keys of the six published tables.
 SERVING_KEYS = {
     "srv_municipio_ano_painel_educacional": ["ano", "id_municipio"],
@@ -143,74 +177,74 @@ SERVING_KEYS = {
 # ------------------------------------------------------------ query entry points
 def build_school_year(spark: SparkSession, root: str) -> DataFrame:
     """Harmonised 2019-2025 school-year panel; written partitioned by year."""
-    return persist_run_table(Models(spark, root).school_year, "build_school_year", ["ano"])
+    return persist_run_table(models_for(spark, root).school_year, "build_school_year", ["ano"])
 
 
 def build_school_year_courses(spark: SparkSession, root: str) -> DataFrame:
     """Technical courses rolled up per school-year; written partitioned by year."""
-    return persist_run_table(Models(spark, root).school_courses, "build_school_year_courses", ["ano"])
+    return persist_run_table(models_for(spark, root).school_courses, "build_school_year_courses", ["ano"])
 
 
 def build_municipal_context(spark: SparkSession, root: str) -> DataFrame:
     """Dense municipality x year context panel; written partitioned by year."""
-    return persist_run_table(Models(spark, root).context, "build_municipal_context", ["ano"])
+    return persist_run_table(models_for(spark, root).context, "build_municipal_context", ["ano"])
 
 
 def build_municipal_exam(spark: SparkSession, root: str) -> DataFrame:
     """Municipal exam slice per edition with composite score and deltas."""
-    return persist_run_table(Models(spark, root).exam, "build_municipal_exam")
+    return persist_run_table(models_for(spark, root).exam, "build_municipal_exam")
 
 
 def build_municipal_exam_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Exam editions stretched over their two-year cycle."""
-    return persist_run_table(Models(spark, root).exam_cycle, "build_municipal_exam_cycle")
+    return persist_run_table(models_for(spark, root).exam_cycle, "build_municipal_exam_cycle")
 
 
 def build_municipal_supply(spark: SparkSession, root: str) -> DataFrame:
     """Municipality-year educational supply."""
-    return persist_run_table(Models(spark, root).supply, "build_municipal_supply")
+    return persist_run_table(models_for(spark, root).supply, "build_municipal_supply")
 
 
 def build_municipal_reform(spark: SparkSession, root: str) -> DataFrame:
     """Municipality-year reform indicators."""
-    return persist_run_table(Models(spark, root).reform, "build_municipal_reform")
+    return persist_run_table(models_for(spark, root).reform, "build_municipal_reform")
 
 
 def build_municipal_technical(spark: SparkSession, root: str) -> DataFrame:
     """Municipality-year technical-education panel."""
-    return persist_run_table(Models(spark, root).technical, "build_municipal_technical")
+    return persist_run_table(models_for(spark, root).technical, "build_municipal_technical")
 
 
 def build_municipal_panel(spark: SparkSession, root: str) -> DataFrame:
     """The dense municipal panel with availability flags."""
-    return persist_run_table(Models(spark, root).panel, "build_municipal_panel")
+    return persist_run_table(models_for(spark, root).panel, "build_municipal_panel")
 
 
 def serve_municipal_panel(spark: SparkSession, root: str) -> DataFrame:
     """Published municipal panel (174 columns)."""
-    return Models(spark, root, materialize=True).serving_panel
+    return models_for(spark, root, materialize=True).serving_panel
 
 
 def serve_municipal_reform(spark: SparkSession, root: str) -> DataFrame:
     """Published reform view of the municipal panel (96 columns)."""
-    return Models(spark, root, materialize=True).serving_reform
+    return models_for(spark, root, materialize=True).serving_reform
 
 
 def serve_municipal_technical(spark: SparkSession, root: str) -> DataFrame:
     """Published municipal technical panel (35 columns)."""
-    return Models(spark, root).serving_technical
+    return models_for(spark, root).serving_technical
 
 
 def serve_school_secondary(spark: SparkSession, root: str) -> DataFrame:
     """Published school-year table with municipal context (93 columns)."""
-    return Models(spark, root, materialize=True).serving_school_secondary
+    return models_for(spark, root, materialize=True).serving_school_secondary
 
 
 def serve_school_technical(spark: SparkSession, root: str) -> DataFrame:
     """Published school-year technical table (44 columns)."""
-    return Models(spark, root, materialize=True).serving_school_technical
+    return models_for(spark, root, materialize=True).serving_school_technical
 
 
 def serve_school_combined(spark: SparkSession, root: str) -> DataFrame:
     """Published school-year table with secondary and technical offer (79 columns)."""
-    return Models(spark, root, materialize=True).serving_school_combined
+    return models_for(spark, root, materialize=True).serving_school_combined

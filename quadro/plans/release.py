@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import quadro
 from quadro.operators.reshape import union_vintages
-from quadro.plans.models import SERVING_KEYS, Models
+from quadro.plans.models import SERVING_KEYS, Models, models_for
 from quadro.session import new_run_dir
 from quadro.sources import files
 from quadro.sources.sinks import write_csv, write_parquet_release
@@ -131,7 +131,7 @@ def write_release(spark: SparkSession, root: str, target: str | None = None, ver
     a new revision beside it (nothing is deleted). Returns the quality report
     of the written release.
     """
-    m = Models(spark, root, materialize=True)
+    m = models_for(spark, root, materialize=True)
     target = target or new_run_dir(spark, "release")
     version = version or quadro.__version__
     source = m.serving_tables()
@@ -147,7 +147,7 @@ def write_release(spark: SparkSession, root: str, target: str | None = None, ver
 
 
 def _released(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    m = Models(spark, root, materialize=True)
+    m = models_for(spark, root, materialize=True)
     source = m.serving_tables()
     base = write_parquet_release(source, new_run_dir(spark, "release"), quadro.__version__, "zstd",
                                  {t: ["ano"] for t in SCHOOL})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quadro.functions import safe_ratio, strength_label
 from quadro.operators.aggregates import count_when, zsum
 from quadro.operators.stats import exact_percentiles, pearson, spearman_by_group
-from quadro.plans.models import Models
+from quadro.plans.models import Models, models_for
 from quadro.session import persist_run_table
 
 BEFORE, AFTER, CONTEXT_YEAR, PRIOR_EDITION = 2019, 2023, 2023, 2021
@@ -80,7 +80,7 @@ def fulltime_change_frame(m: Models) -> DataFrame:
 def fulltime_change(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality: score and full-time secondary enrolment share in 2019
     and 2023, their changes, and 2023 GDP per capita and literacy."""
-    return fulltime_change_frame(Models(spark, root))
+    return fulltime_change_frame(models_for(spark, root))
 
 
 # ----------------------------------------------------------- structure_change
@@ -136,7 +136,7 @@ def structure_change_frame(m: Models) -> DataFrame:
 def structure_change(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality: change 2019-2023 of five secondary-school feature
     shares and of the score."""
-    return structure_change_frame(Models(spark, root))
+    return structure_change_frame(models_for(spark, root))
 
 
 # ---------------------------------------------------------------- coexistence
@@ -184,7 +184,7 @@ def coexistence_frame(m: Models) -> DataFrame:
 def coexistence(spark: SparkSession, root: str) -> DataFrame:
     """2023 cross-section: secondary schools per municipality, how many also
     offer technical or reform-technical courses, shares, score, GDP, literacy."""
-    return coexistence_frame(Models(spark, root))
+    return coexistence_frame(models_for(spark, root))
 
 
 # ----------------------------------------------------------- context_snapshot
@@ -220,7 +220,7 @@ def context_snapshot_frame(m: Models) -> DataFrame:
 def context_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """2023 municipal snapshot with score, its change since 2021, GDP per
     capita, literacy and secondary supply, where all are known."""
-    return context_snapshot_frame(Models(spark, root))
+    return context_snapshot_frame(models_for(spark, root))
 
 
 # --------------------------------------------------------------- panel studies
@@ -230,7 +230,7 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     Supply, reform and technical rows are unique per municipality-year, so the
     panel's rows are those of context x exam cycle; only those are joined.
     """
-    m = Models(spark, root)
+    m = models_for(spark, root)
     cycle = m.exam_cycle.groupBy("ano", "id_municipio").agg(F.count(F.lit(1)).alias("_k"))
     rows = m.context.select("ano", "id_municipio").join(cycle, ["ano", "id_municipio"], "left")
     weight = F.greatest(F.coalesce("_k", F.lit(0)), F.lit(1))
@@ -245,7 +245,7 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
 def period_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mean score and three mean technical-offer shares of the published
     municipal panel by year and reform period."""
-    panel = Models(spark, root).serving_panel
+    panel = models_for(spark, root).serving_panel
     return panel.groupBy("ano", "periodo_nem").agg(
         F.avg("media_12_lp_mt").alias("media_saeb_em"),
         F.avg("prop_escolas_em_com_curso_tecnico").alias("prop_escolas_em_com_tecnico"),
@@ -257,7 +257,7 @@ def period_trend(spark: SparkSession, root: str) -> DataFrame:
 def panel_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson of the panel's composite score with the technical enrolment
     share, literacy and GDP per capita, carried years included."""
-    m = Models(spark, root)
+    m = models_for(spark, root)
     cycle = m.exam_cycle.where(F.col("media_12_lp_mt").isNotNull()).select("ano", "id_municipio", "media_12_lp_mt")
     spine = m.context.select("ano", "id_municipio", "pib", "populacao", "taxa_alfabetizacao")
     tracks = m.reform.select(
@@ -276,7 +276,7 @@ def panel_correlations(spark: SparkSession, root: str) -> DataFrame:
 def coexistence_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per year: school-year rows of the combined school table and the mean of
     both secondary-plus-technical coexistence flags."""
-    combined = Models(spark, root).serving_school_combined
+    combined = models_for(spark, root).serving_school_combined
     return combined.groupBy("ano").agg(
         F.count(F.lit(1)).alias("escolas_em_tecnico"),
         F.avg("tem_em_e_tecnico_no_mesmo_ano").alias("share_em_e_tecnico_no_mesmo_ano"),
@@ -328,7 +328,7 @@ def correlation_table_frame(m: Models, ft: DataFrame | None = None, sc: DataFram
 def correlation_table(spark: SparkSession, root: str) -> DataFrame:
     """Per study and indicator: pairs used, Pearson and Spearman with the
     study's outcome."""
-    return correlation_table_frame(Models(spark, root))
+    return correlation_table_frame(models_for(spark, root))
 
 
 # ------------------------------------------------------------ group comparison
@@ -355,7 +355,7 @@ def group_comparison_frame(m: Models, cx: DataFrame | None = None) -> DataFrame:
 def group_comparison(spark: SparkSession, root: str) -> DataFrame:
     """2023 scores of municipalities with and without a school offering both
     secondary and technical education."""
-    return group_comparison_frame(Models(spark, root))
+    return group_comparison_frame(models_for(spark, root))
 
 
 # ----------------------------------------------------------------- summary
@@ -365,7 +365,7 @@ STRUCTURE_ORDER = list(STRUCTURE_OUTPUT.values())
 
 def study_summary(spark: SparkSession, root: str) -> DataFrame:
     """One headline row of the study."""
-    m = Models(spark, root)
+    m = models_for(spark, root)
     # each study is computed once and stored; the summary reads them several times
     ft_rows = persist_run_table(fulltime_change_frame(m), "fulltime_change")
     sc_rows = persist_run_table(structure_change_frame(m), "structure_change")
