@@ -24,7 +24,7 @@ def _expected(text):
         d = Decimal(t)
     except InvalidOperation:
         return None
-    if not d.is_finite():
+    if not d.is_finite() or abs(d) > 2**32:
         return None
     v = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
     return v if -2**31 <= v < 2**31 else None
