@@ -84,13 +84,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quadro/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+# Codec of run-folder tables: transient intermediates favour fast encoding;
+# releases choose their own (zstd by default).
+RUN_TABLE_CODEC = "snappy"
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                codec: str = RUN_TABLE_CODEC) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     Re-reading the written files cuts the lineage: later stages start from
     the stored table instead of recomputing the plan.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", codec)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
