@@ -891,3 +891,127 @@ def _check_ranges_sql() -> str:
 
 
 CHECK_RANGES_SQL = _check_ranges_sql()
+
+
+def _land_satellite_sql(table: str, counts: list[str]) -> str:
+    cols = ",\n       ".join(f"{_int('m.' + c.upper())} AS {c}" for c in counts)
+    return f"""
+SELECT {_int('m.NU_ANO_CENSO')} AS ano, s.CO_UF AS co_uf, s.SG_UF AS sg_uf, s.CO_MUNICIPIO AS id_municipio,
+       s.CO_ENTIDADE AS id_escola, {_int('s.TP_DEPENDENCIA')} AS tp_dependencia,
+       {_int('s.TP_LOCALIZACAO')} AS tp_localizacao,
+       {cols}
+FROM {table} m
+LEFT JOIN escola_2025 s ON {_int('s.NU_ANO_CENSO')} = {_int('m.NU_ANO_CENSO')} AND s.CO_ENTIDADE = m.CO_ENTIDADE
+"""
+
+
+def _satellite_counts(name: str) -> list[str]:
+    from quadro.plans import specs
+
+    return getattr(specs, name)
+
+
+LAND_CLASSES_2025_SQL = _land_satellite_sql("turma_2025", _satellite_counts("CLASS_2025_COUNTS"))
+LAND_TEACHERS_2025_SQL = _land_satellite_sql("docente_2025", _satellite_counts("TEACHER_2025_COUNTS"))
+LAND_MANAGERS_2025_SQL = _land_satellite_sql("gestor_2025", _satellite_counts("MANAGER_2025_COUNTS"))
+
+
+def _exam_cycle_sql() -> str:
+    bands12 = [f"nivel_{n}_lp12" for n in range(9)] + [f"nivel_{n}_mt12" for n in range(11)]
+    bands = bands12 + ["nivel_0_lp13", "nivel_0_mt13", "nivel_0_lp14", "nivel_0_mt14"]
+    band_sel = ", ".join(f"CASE WHEN _edicao = 2019 AND regexp_matches('{b}', '1[34]$') THEN NULL ELSE {b.upper().replace('NIVEL', 'nivel')} END AS {b}"
+                         for b in bands)
+    return f"""
+WITH staged AS (
+    SELECT CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS ano, CO_MUNICIPIO AS id_municipio, CO_UF AS co_uf,
+           NO_UF AS no_uf, NO_MUNICIPIO AS no_municipio, DEPENDENCIA_ADM AS dependencia_adm, LOCALIZACAO AS localizacao,
+           MEDIA_5_LP AS media_5_lp, MEDIA_5_MT AS media_5_mt, MEDIA_9_LP AS media_9_lp, MEDIA_9_MT AS media_9_mt,
+           MEDIA_12_LP AS media_12_lp, MEDIA_12_MT AS media_12_mt, {band_sel}
+    FROM ({_EXAM_ROWS}) r
+    WHERE (_edicao = 2019 OR ANO_SAEB = _edicao)
+      AND DEPENDENCIA_ADM = 'Total - Federal, Estadual e Municipal' AND LOCALIZACAO = 'Total'
+), exam AS (
+    SELECT *, (media_12_lp + media_12_mt) / 2.0 AS media_12_lp_mt,
+           media_12_lp - lag(media_12_lp) OVER w AS delta_media_12_lp,
+           media_12_mt - lag(media_12_mt) OVER w AS delta_media_12_mt,
+           (media_12_lp + media_12_mt) / 2.0 - lag((media_12_lp + media_12_mt) / 2.0) OVER w AS delta_media_12_lp_mt
+    FROM staged WINDOW w AS (PARTITION BY id_municipio ORDER BY ano)
+), cyc AS (
+    SELECT ano AS ano_out, 1 AS ano_edicao_saeb, * FROM exam
+    UNION ALL SELECT ano + 1, 0, * FROM exam WHERE ano + 1 <= 2024
+)
+SELECT ano_out AS ano, ano AS ano_saeb, id_municipio, co_uf, no_uf, no_municipio, dependencia_adm, localizacao,
+       media_5_lp, media_5_mt, media_9_lp, media_9_mt, media_12_lp, media_12_mt, media_12_lp_mt,
+       delta_media_12_lp, delta_media_12_mt, delta_media_12_lp_mt, {", ".join(bands)},
+       ano_edicao_saeb, 1 AS ano_vigencia_ciclo, 1 AS tem_saeb_no_ciclo,
+       CASE WHEN ano_out BETWEEN 2019 AND 2021 THEN 'pre_nem' WHEN ano_out BETWEEN 2022 AND 2023 THEN 'implementacao_nem'
+            WHEN ano_out BETWEEN 2024 AND 2025 THEN 'pos_nem' END AS periodo_nem
+FROM cyc
+"""
+
+
+BUILD_MUNICIPAL_EXAM_CYCLE_SQL = _exam_cycle_sql()
+
+_NORMALISED = ("lower(trim(regexp_replace(strip_accents(trim(replace(column_name, chr(65279), ''))), "
+               "'[^0-9A-Za-z]+', '_', 'g'), '_'))")
+
+COLUMN_CATALOG_SQL = f"""
+SELECT table_name AS arquivo, ordinal_position::INTEGER AS posicao, column_name AS coluna,
+       {_NORMALISED} AS coluna_normalizada
+FROM information_schema.columns
+WHERE table_name IN ('municipio_diretorio', 'pib_municipio', 'censo_municipio', 'alfabetizacao_detalhada',
+                     'escola_censo', 'escola_2025', 'matricula_2025', 'turma_2025', 'docente_2025', 'gestor_2025',
+                     'curso_tecnico', 'saeb_municipio')
+"""
+
+POSITION_DRIFT_SQL = f"""
+WITH c AS ({COLUMN_CATALOG_SQL}),
+f AS (
+    SELECT *, CASE WHEN arquivo IN ('escola_censo', 'escola_2025', 'matricula_2025', 'turma_2025', 'docente_2025',
+                                    'gestor_2025', 'curso_tecnico') THEN 'censo_escolar'
+                   WHEN arquivo = 'saeb_municipio' THEN 'saeb'
+                   WHEN arquivo IN ('pib_municipio', 'censo_municipio', 'alfabetizacao_detalhada') THEN 'ibge'
+                   ELSE 'outros' END AS familia
+    FROM c
+)
+SELECT familia, posicao, count(DISTINCT coluna_normalizada)::INTEGER AS nomes_distintos,
+       count(DISTINCT arquivo)::INTEGER AS n_arquivos
+FROM f GROUP BY familia, posicao
+"""
+
+VALIDATE_CODES_SQL = """
+WITH obs AS (
+    SELECT 'escola_censo' AS tabela, 'CO_MUNICIPIO' AS coluna, trim(CO_MUNICIPIO) AS v FROM escola_censo
+    UNION ALL SELECT 'escola_censo', 'CO_UF', trim(CO_UF) FROM escola_censo
+    UNION ALL SELECT 'escola_censo', 'SG_UF', trim(SG_UF) FROM escola_censo
+    UNION ALL SELECT 'saeb_municipio', 'CO_MUNICIPIO', trim(CAST(CO_MUNICIPIO AS VARCHAR)) FROM saeb_municipio
+    UNION ALL SELECT 'saeb_municipio', 'CO_UF', trim(CAST(CO_UF AS VARCHAR)) FROM saeb_municipio
+), padded AS (
+    SELECT tabela, coluna, CASE WHEN coluna = 'CO_UF' AND length(v) < 2 AND v <> '' THEN lpad(v, 2, '0') ELSE v END AS v
+    FROM obs
+), distinct_obs AS (SELECT DISTINCT tabela, coluna, v FROM padded WHERE v IS NOT NULL AND v <> ''),
+ref AS (
+    SELECT 'CO_MUNICIPIO' AS coluna, trim(id_municipio) AS v FROM municipio_diretorio
+    UNION SELECT 'CO_UF', trim(id_uf) FROM municipio_diretorio
+    UNION SELECT 'SG_UF', trim(sigla_uf) FROM municipio_diretorio
+), flagged AS (
+    SELECT o.tabela, o.coluna, o.v, r.v IS NOT NULL AS ok
+    FROM distinct_obs o LEFT JOIN ref r ON r.coluna = o.coluna AND r.v = o.v
+), rows_ AS (
+    SELECT 'escola_censo' AS tabela, count(*) AS n FROM escola_censo
+    UNION ALL SELECT 'saeb_municipio', count(*) FROM saeb_municipio
+), cols AS (
+    SELECT * FROM (VALUES ('escola_censo', 'CO_MUNICIPIO'), ('escola_censo', 'CO_UF'), ('escola_censo', 'SG_UF'),
+                          ('saeb_municipio', 'CO_MUNICIPIO'), ('saeb_municipio', 'CO_UF')) t(tabela, coluna)
+), stats AS (
+    SELECT tabela, coluna, count(*) AS obs, count(*) FILTER (WHERE ok) AS val,
+           list_sort(list(v) FILTER (WHERE NOT ok))[1:10] AS miss
+    FROM flagged GROUP BY tabela, coluna
+)
+SELECT c.tabela, c.coluna, r.n::BIGINT AS n_linhas_lidas, coalesce(s.obs, 0)::BIGINT AS n_valores_observados,
+       coalesce(s.val, 0)::BIGINT AS n_valores_validos,
+       CASE WHEN coalesce(s.obs, 0) > 0 THEN s.val::DOUBLE / s.obs END AS compatibilidade,
+       CASE WHEN s.obs > 0 AND s.val = s.obs THEN 'codigo_real_validado' ELSE 'codigo_parcialmente_compativel' END AS status,
+       coalesce(s.miss, []) AS primeiros_ausentes
+FROM cols c JOIN rows_ r ON r.tabela = c.tabela LEFT JOIN stats s ON s.tabela = c.tabela AND s.coluna = c.coluna
+"""

@@ -44,6 +44,13 @@ CASES = {
     "check_accepted_values": (None, oracles.CHECK_ACCEPTED_VALUES_SQL),
     "check_relationships": (None, oracles.CHECK_RELATIONSHIPS_SQL),
     "check_ranges": (None, oracles.CHECK_RANGES_SQL),
+    "land_classes_2025": (staging.land_classes_2025, oracles.LAND_CLASSES_2025_SQL),
+    "land_teachers_2025": (staging.land_teachers_2025, oracles.LAND_TEACHERS_2025_SQL),
+    "land_managers_2025": (staging.land_managers_2025, oracles.LAND_MANAGERS_2025_SQL),
+    "build_municipal_exam_cycle": (None, oracles.BUILD_MUNICIPAL_EXAM_CYCLE_SQL),
+    "column_catalog": (catalog.column_catalog, oracles.COLUMN_CATALOG_SQL),
+    "position_drift": (catalog.position_drift, oracles.POSITION_DRIFT_SQL),
+    "validate_codes": (profiles.validate_codes, oracles.VALIDATE_CODES_SQL),
 }
 
 
