@@ -1015,3 +1015,35 @@ SELECT c.tabela, c.coluna, r.n::BIGINT AS n_linhas_lidas, coalesce(s.obs, 0)::BI
        coalesce(s.miss, []) AS primeiros_ausentes
 FROM cols c JOIN rows_ r ON r.tabela = c.tabela LEFT JOIN stats s ON s.tabela = c.tabela AND s.coluna = c.coluna
 """
+
+_RAW = ["municipio_diretorio", "pib_municipio", "censo_municipio", "alfabetizacao_detalhada", "escola_censo",
+        "escola_2025", "matricula_2025", "turma_2025", "docente_2025", "gestor_2025", "curso_tecnico",
+        "saeb_municipio"]
+
+SCHEMA_PRESENCE_SQL = f"""
+WITH c AS ({COLUMN_CATALOG_SQL})
+SELECT coluna_normalizada,
+       {", ".join(f"max(CASE WHEN arquivo = '{t}' THEN 1 ELSE 0 END)::INTEGER AS {t}" for t in _RAW)},
+       count(DISTINCT arquivo)::INTEGER AS n_arquivos
+FROM c GROUP BY coluna_normalizada
+"""
+
+
+def _table_inventory_sql() -> str:
+    from quadro.plans.catalog import RAW_NATURAL_KEYS
+
+    parts = []
+    for t, keys in RAW_NATURAL_KEYS.items():
+        key = ", ".join(keys)
+        parts.append(f"""
+SELECT '{t}' AS tabela, true AS presente, (SELECT count(*) FROM {t})::BIGINT AS linhas,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}')::INTEGER AS colunas,
+       (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {t}))::BIGINT AS chaves_distintas,
+       ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {t})))::BIGINT AS chaves_repetidas,
+       ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS linhas_duplicadas,
+       (SELECT sum(x) FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME c VALUE x))::BIGINT
+           AS celulas_nulas""")
+    return "\nUNION ALL".join(parts)
+
+
+TABLE_INVENTORY_SQL = _table_inventory_sql()

@@ -51,6 +51,8 @@ CASES = {
     "column_catalog": (catalog.column_catalog, oracles.COLUMN_CATALOG_SQL),
     "position_drift": (catalog.position_drift, oracles.POSITION_DRIFT_SQL),
     "validate_codes": (profiles.validate_codes, oracles.VALIDATE_CODES_SQL),
+    "schema_presence": (catalog.schema_presence, oracles.SCHEMA_PRESENCE_SQL),
+    "table_inventory": (catalog.table_inventory, oracles.TABLE_INVENTORY_SQL),
 }
 
 
