@@ -1047,3 +1047,35 @@ SELECT '{t}' AS tabela, true AS presente, (SELECT count(*) FROM {t})::BIGINT AS
 
 
 TABLE_INVENTORY_SQL = _table_inventory_sql()
+
+# The streamed landing holds exactly the rows of the batch landing.
+INCREMENTAL_CENSUS_LANDING_SQL = LAND_SCHOOL_CENSUS_SQL
+
+UPSERT_DOCUMENTS_SQL = """
+WITH gdp AS (
+    SELECT id_municipio, nome_municipio, y::INTEGER AS ano,
+           CASE y WHEN 2019 THEN pib_2019 WHEN 2020 THEN pib_2020 WHEN 2021 THEN pib_2021
+                  WHEN 2022 THEN pib_2022 ELSE pib_2023 END AS pib
+    FROM pib_municipio, (SELECT range AS y FROM range(2019, 2024)) yy
+    WHERE regexp_full_match(id_municipio, '[0-9]{7}')
+), target AS (SELECT * FROM gdp WHERE ano <= 2022),
+batch AS (SELECT id_municipio, nome_municipio, ano, pib * 1.01 AS pib FROM gdp WHERE ano >= 2022)
+SELECT t.* FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.id_municipio = t.id_municipio AND b.ano = t.ano)
+UNION ALL SELECT * FROM batch
+"""
+
+UPSERT_GRAPH_PROPERTIES_SQL = f"""
+WITH t AS (
+    SELECT id_municipio, nome AS nome_municipio, sigla_uf, nome_regiao, {_int('capital_uf')} AS capital_uf
+    FROM municipio_diretorio
+), b AS (
+    SELECT id_municipio, CASE WHEN {_int('populacao')} < 5000 THEN NULL ELSE sigla_uf END AS sigla_uf,
+           {_int('populacao')} AS populacao
+    FROM censo_municipio
+)
+SELECT coalesce(t.id_municipio, b.id_municipio) AS id_municipio, t.nome_municipio,
+       CASE WHEN b.id_municipio IS NOT NULL THEN b.sigla_uf ELSE t.sigla_uf END AS sigla_uf,
+       t.nome_regiao, t.capital_uf, b.populacao
+FROM t FULL OUTER JOIN b ON t.id_municipio = b.id_municipio
+"""

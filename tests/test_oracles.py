@@ -53,10 +53,21 @@ CASES = {
     "validate_codes": (profiles.validate_codes, oracles.VALIDATE_CODES_SQL),
     "schema_presence": (catalog.schema_presence, oracles.SCHEMA_PRESENCE_SQL),
     "table_inventory": (catalog.table_inventory, oracles.TABLE_INVENTORY_SQL),
+    "incremental_census_landing": (None, oracles.INCREMENTAL_CENSUS_LANDING_SQL),
+    "upsert_documents": (None, oracles.UPSERT_DOCUMENTS_SQL),
+    "upsert_graph_properties": (None, oracles.UPSERT_GRAPH_PROPERTIES_SQL),
 }
 
 
 def _query(name):
+    if name == "incremental_census_landing":
+        from quadro.streaming.census_landing import incremental_census_landing
+
+        return incremental_census_landing
+    if name.startswith("upsert_"):
+        from quadro.plans import publish
+
+        return getattr(publish, name)
     if name.startswith("build_"):
         from quadro.plans import models
 
@@ -68,10 +79,20 @@ def _query(name):
     return CASES[name][0]
 
 
+# A revision batch that repeats a key must be rejected; the odd tables have one.
+REJECTS_ODD = {"upsert_documents"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_query_matches_reference_sql(spark, request, name, folder):
     root = request.getfixturevalue(folder)
+    if folder == "odd" and name in REJECTS_ODD:
+        from quadro.sources.upserts import RepeatedKeyError
+
+        with pytest.raises(RepeatedKeyError):
+            _query(name)(spark, root)
+        return
     got = _query(name)(spark, root).collect()
     want = duck(root).execute(CASES[name][1]).fetchall()
     assert_same_rows(got, want)
