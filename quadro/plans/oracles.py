@@ -1079,3 +1079,28 @@ SELECT coalesce(t.id_municipio, b.id_municipio) AS id_municipio, t.nome_municipi
        t.nome_regiao, t.capital_uf, b.populacao
 FROM t FULL OUTER JOIN b ON t.id_municipio = b.id_municipio
 """
+
+GRAPH_VERTICES_SQL = f"""
+WITH schools AS (
+    SELECT {_int('NU_ANO_CENSO')} AS ano, CO_ENTIDADE AS id_escola, NO_ENTIDADE AS no_entidade,
+           CO_MUNICIPIO AS id_municipio, SG_UF AS sg_uf FROM escola_censo
+    UNION ALL
+    SELECT {_int('NU_ANO_CENSO')}, CO_ENTIDADE, NO_ENTIDADE, CO_MUNICIPIO, SG_UF FROM escola_2025
+), latest AS (
+    SELECT id_escola, max(ano) AS ano FROM schools WHERE id_escola IS NOT NULL GROUP BY id_escola
+), pick AS (
+    SELECT s.id_escola, max(s.no_entidade) AS no_entidade, max(s.id_municipio) AS id_municipio, max(s.sg_uf) AS sg_uf
+    FROM schools s JOIN latest l ON l.id_escola = s.id_escola AND l.ano IS NOT DISTINCT FROM s.ano
+    GROUP BY s.id_escola
+)
+SELECT 'Municipio' AS label, id_municipio AS vertex_id, NULL::INTEGER AS ano, NULL::VARCHAR AS id_municipio,
+       nome AS nome_municipio, id_uf, sigla_uf, nome_uf, nome_regiao, {_int('capital_uf')} AS capital_uf,
+       {_int('amazonia_legal')} AS amazonia_legal, NULL::VARCHAR AS no_entidade
+FROM municipio_diretorio
+UNION ALL
+SELECT 'Ano', CAST(y AS VARCHAR), y::INTEGER, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM (SELECT range AS y FROM range(2019, 2026)) yy
+UNION ALL
+SELECT 'Escola', p.id_escola, NULL, p.id_municipio, d.nome, NULL, p.sg_uf, NULL, NULL, NULL, NULL, p.no_entidade
+FROM pick p LEFT JOIN municipio_diretorio d ON d.id_municipio = p.id_municipio
+"""

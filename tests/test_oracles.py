@@ -56,6 +56,7 @@ CASES = {
     "incremental_census_landing": (None, oracles.INCREMENTAL_CENSUS_LANDING_SQL),
     "upsert_documents": (None, oracles.UPSERT_DOCUMENTS_SQL),
     "upsert_graph_properties": (None, oracles.UPSERT_GRAPH_PROPERTIES_SQL),
+    "graph_vertices": (graph.graph_vertices, oracles.GRAPH_VERTICES_SQL),
 }
 
 
