@@ -1104,3 +1104,45 @@ UNION ALL
 SELECT 'Escola', p.id_escola, NULL, p.id_municipio, d.nome, NULL, p.sg_uf, NULL, NULL, NULL, NULL, p.no_entidade
 FROM pick p LEFT JOIN municipio_diretorio d ON d.id_municipio = p.id_municipio
 """
+
+CHECK_STRUCTURAL_NULLS_SQL = f"""
+WITH exam AS (
+    SELECT CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS ano_saeb, CO_MUNICIPIO AS id_municipio,
+           DEPENDENCIA_ADM AS dependencia_adm, LOCALIZACAO AS localizacao, _edicao, COLUMNS('(?i)^nivel_.*(13|14)$')
+    FROM ({_EXAM_ROWS}) r WHERE _edicao = 2019 OR ANO_SAEB = _edicao
+), exam_long AS (
+    UNPIVOT exam ON COLUMNS('(?i)^nivel_') INTO NAME coluna VALUE valor
+), hist AS (
+    SELECT {_int('NU_ANO_CENSO')} AS ano, CO_ENTIDADE AS id_escola,
+           CASE WHEN {_int('NU_ANO_CENSO')} >= 2023 THEN {_int('QT_MAT_MED_PROP')} END AS qt_mat_med_prop,
+           CASE WHEN {_int('NU_ANO_CENSO')} >= 2023 THEN {_int('QT_MAT_MED_CT')} END AS qt_mat_med_ct,
+           CASE WHEN {_int('NU_ANO_CENSO')} >= 2023 THEN {_int('QT_MAT_MED_NM')} END AS qt_mat_med_nm,
+           CASE WHEN {_int('NU_ANO_CENSO')} >= 2023 THEN {_int('QT_TUR_MED_INT')} END AS qt_tur_med_int
+    FROM escola_censo
+), hist_long AS (
+    UNPIVOT hist ON qt_mat_med_prop, qt_mat_med_ct, qt_mat_med_nm, qt_tur_med_int INTO NAME coluna VALUE valor
+)
+SELECT 'land_exam_results' AS tabela, lower(coluna) AS coluna,
+       concat_ws('|', coalesce(CAST(ano_saeb AS VARCHAR), '\\\\N'), coalesce(id_municipio, '\\\\N'),
+                 coalesce(dependencia_adm, '\\\\N'), coalesce(localizacao, '\\\\N')) AS chave
+FROM exam_long WHERE ano_saeb = 2019 AND _edicao <> 2019
+UNION ALL
+SELECT 'land_school_census', coluna, coalesce(CAST(ano AS VARCHAR), '\\\\N') || '|' || coalesce(id_escola, '\\\\N')
+FROM hist_long WHERE ano < 2023
+"""
+
+CHECK_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT * FROM ({LAND_TECHNICAL_COURSES_SQL}) x WHERE id_municipio IS NOT NULL AND id_escola IS NOT NULL),
+detail AS (
+    SELECT ano, id_escola, id_municipio, sum(coalesce(qt_curso_tec, 0))::BIGINT AS dc,
+           sum(coalesce(qt_mat_curso_tec, 0))::BIGINT AS dm
+    FROM c GROUP BY ano, id_escola, id_municipio
+), summary AS (
+    SELECT ano, id_escola, id_municipio, sum(qt_curso_tec)::BIGINT AS sc, sum(qt_mat_curso_tec)::BIGINT AS sm
+    FROM ({BUILD_SCHOOL_YEAR_COURSES_SQL}) r GROUP BY ano, id_escola, id_municipio
+)
+SELECT d.ano, d.id_escola, d.id_municipio, d.dc AS detalhe_qt_curso_tec, s.sc AS resumo_qt_curso_tec,
+       d.dm AS detalhe_qt_mat_curso_tec, s.sm AS resumo_qt_mat_curso_tec
+FROM detail d JOIN summary s ON s.ano = d.ano AND s.id_escola = d.id_escola AND s.id_municipio = d.id_municipio
+WHERE d.dc <> s.sc OR d.dm <> s.sm
+"""

@@ -57,6 +57,8 @@ CASES = {
     "upsert_documents": (None, oracles.UPSERT_DOCUMENTS_SQL),
     "upsert_graph_properties": (None, oracles.UPSERT_GRAPH_PROPERTIES_SQL),
     "graph_vertices": (graph.graph_vertices, oracles.GRAPH_VERTICES_SQL),
+    "check_structural_nulls": (None, oracles.CHECK_STRUCTURAL_NULLS_SQL),
+    "check_reconciliation": (None, oracles.CHECK_RECONCILIATION_SQL),
 }
 
 
