@@ -1146,3 +1146,11 @@ SELECT d.ano, d.id_escola, d.id_municipio, d.dc AS detalhe_qt_curso_tec, s.sc AS
 FROM detail d JOIN summary s ON s.ano = d.ano AND s.id_escola = d.id_escola AND s.id_municipio = d.id_municipio
 WHERE d.dc <> s.sc OR d.dm <> s.sm
 """
+
+# One row per municipality of the 2023 snapshot; where a 2023 exam row is
+# repeated any one copy is right, so this holds exactly when there is none.
+GRAPH_CONTEXT_SQL = f"""
+SELECT DISTINCT ON (id_municipio) *
+FROM ({CONTEXT_SNAPSHOT_SQL}) c
+ORDER BY id_municipio
+"""

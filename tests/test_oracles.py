@@ -3,7 +3,7 @@
 import pytest
 
 from quadro.plans import catalog, graph, oracles, profiles, staging, studies
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import as_bag, assert_same_rows, duck
 
 CASES = {
     "fulltime_change": (studies.fulltime_change, oracles.FULLTIME_CHANGE_SQL),
@@ -118,3 +118,16 @@ def test_checks_match_reference_sql_where_violations_exist(spark, data_dir, name
     got = _query(name)(spark, root).collect()
     want = duck(root).execute(CASES[name][1]).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_graph_context_is_one_snapshot_row_per_municipality(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = graph.graph_context(spark, root).collect()
+    snapshot = duck(root).execute(oracles.CONTEXT_SNAPSHOT_SQL).fetchall()
+    by_muni = {}
+    for row in snapshot:
+        by_muni.setdefault(row[0], []).append(as_bag([row]))
+    assert len(got) == len(by_muni) == len({r.id_municipio for r in got})
+    for r in got:
+        assert as_bag([r]) in by_muni[r.id_municipio]
