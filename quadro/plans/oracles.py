@@ -1154,3 +1154,35 @@ SELECT DISTINCT ON (id_municipio) *
 FROM ({CONTEXT_SNAPSHOT_SQL}) c
 ORDER BY id_municipio
 """
+
+
+def _municipal_exam_sql() -> str:
+    from quadro.plans.specs import BAND_COLUMNS
+
+    bands = [b for b in BAND_COLUMNS if b.endswith(("12", "13", "14"))]
+    band_sel = ", ".join(
+        f"CASE WHEN _edicao = 2019 AND regexp_matches('{b}', '1[34]$') THEN NULL "
+        f"ELSE {b.replace('lp', 'LP').replace('mt', 'MT')} END AS {b}" for b in bands)
+    return f"""
+WITH s AS (
+    SELECT CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS ano, CO_MUNICIPIO AS id_municipio, CO_UF AS co_uf,
+           NO_UF AS no_uf, NO_MUNICIPIO AS no_municipio, DEPENDENCIA_ADM AS dependencia_adm, LOCALIZACAO AS localizacao,
+           MEDIA_5_LP AS media_5_lp, MEDIA_5_MT AS media_5_mt, MEDIA_9_LP AS media_9_lp, MEDIA_9_MT AS media_9_mt,
+           MEDIA_12_LP AS media_12_lp, MEDIA_12_MT AS media_12_mt, {band_sel}
+    FROM ({_EXAM_ROWS}) r
+    WHERE (_edicao = 2019 OR ANO_SAEB = _edicao)
+      AND DEPENDENCIA_ADM = 'Total - Federal, Estadual e Municipal' AND LOCALIZACAO = 'Total'
+)
+SELECT *,
+       CASE WHEN ano BETWEEN 2019 AND 2021 THEN 'pre_nem' WHEN ano BETWEEN 2022 AND 2023 THEN 'implementacao_nem'
+            WHEN ano BETWEEN 2024 AND 2025 THEN 'pos_nem' END AS periodo_nem,
+       (media_12_lp + media_12_mt) / 2.0 AS media_12_lp_mt,
+       media_12_lp - lag(media_12_lp) OVER w AS delta_media_12_lp,
+       media_12_mt - lag(media_12_mt) OVER w AS delta_media_12_mt,
+       (media_12_lp + media_12_mt) / 2.0 - lag((media_12_lp + media_12_mt) / 2.0) OVER w AS delta_media_12_lp_mt,
+       1 AS tem_saeb_no_ano
+FROM s WINDOW w AS (PARTITION BY id_municipio ORDER BY ano)
+"""
+
+
+BUILD_MUNICIPAL_EXAM_SQL = _municipal_exam_sql()

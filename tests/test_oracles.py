@@ -59,6 +59,7 @@ CASES = {
     "graph_vertices": (graph.graph_vertices, oracles.GRAPH_VERTICES_SQL),
     "check_structural_nulls": (None, oracles.CHECK_STRUCTURAL_NULLS_SQL),
     "check_reconciliation": (None, oracles.CHECK_RECONCILIATION_SQL),
+    "build_municipal_exam": (None, oracles.BUILD_MUNICIPAL_EXAM_SQL),
 }
 
 
