@@ -1186,3 +1186,24 @@ FROM s WINDOW w AS (PARTITION BY id_municipio ORDER BY ano)
 
 
 BUILD_MUNICIPAL_EXAM_SQL = _municipal_exam_sql()
+
+
+def _land_exam_results_sql() -> str:
+    from quadro.plans.specs import BAND_COLUMNS
+
+    band_sel = ", ".join(
+        f"CASE WHEN _edicao = 2019 AND regexp_matches('{b}', '1[34]$') THEN NULL "
+        f"ELSE {b.replace('lp', 'LP').replace('mt', 'MT')} END AS {b}" for b in BAND_COLUMNS)
+    return f"""
+SELECT CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS ano_saeb,
+       CAST(CASE WHEN _edicao = 2019 THEN 2019 ELSE ANO_SAEB END AS VARCHAR) AS ano_fonte,
+       CO_UF AS co_uf, NO_UF AS no_uf, CO_MUNICIPIO AS id_municipio, NO_MUNICIPIO AS no_municipio,
+       DEPENDENCIA_ADM AS dependencia_adm, LOCALIZACAO AS localizacao,
+       MEDIA_5_LP AS media_5_lp, MEDIA_5_MT AS media_5_mt, MEDIA_9_LP AS media_9_lp, MEDIA_9_MT AS media_9_mt,
+       MEDIA_12_LP AS media_12_lp, MEDIA_12_MT AS media_12_mt, {band_sel}
+FROM ({_EXAM_ROWS}) r
+WHERE _edicao = 2019 OR ANO_SAEB = _edicao
+"""
+
+
+LAND_EXAM_RESULTS_SQL = _land_exam_results_sql()

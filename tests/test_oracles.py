@@ -60,6 +60,7 @@ CASES = {
     "check_structural_nulls": (None, oracles.CHECK_STRUCTURAL_NULLS_SQL),
     "check_reconciliation": (None, oracles.CHECK_RECONCILIATION_SQL),
     "build_municipal_exam": (None, oracles.BUILD_MUNICIPAL_EXAM_SQL),
+    "land_exam_results": (staging.land_exam_results, oracles.LAND_EXAM_RESULTS_SQL),
 }
 
 
