@@ -1207,3 +1207,74 @@ WHERE _edicao = 2019 OR ANO_SAEB = _edicao
 
 
 LAND_EXAM_RESULTS_SQL = _land_exam_results_sql()
+
+
+def _build_school_year_sql() -> str:
+    from quadro.plans import specs
+
+    text = {"co_uf", "sg_uf", "no_uf", "id_municipio", "no_municipio", "id_escola", "no_entidade", "fonte_censo",
+            "periodo_nem"}
+    base = [c for c in specs.SCHOOL_YEAR_COLUMNS if not c.endswith("_compat")]
+    hist_have = set(specs.SCHOOL_HISTORY_COLUMNS)
+    sats = {
+        "m": ("matricula_2025", specs.ENROLMENT_2025_COUNTS), "t": ("turma_2025", specs.CLASS_2025_COUNTS),
+        "d": ("docente_2025", specs.TEACHER_2025_COUNTS), "g": ("gestor_2025", specs.MANAGER_2025_COUNTS),
+    }
+    recent_have = set(specs.SCHOOL_2025_COLUMNS) | {c for _, cs in sats.values() for c in cs}
+    period = ("CASE WHEN ano BETWEEN 2019 AND 2021 THEN '{a}' WHEN ano BETWEEN 2022 AND 2023 THEN '{b}' "
+              "WHEN ano BETWEEN 2024 AND 2025 THEN '{c}' END")
+
+    def typed(c):
+        return "VARCHAR" if c in text else "INTEGER"
+
+    def hist_expr(c):
+        if c == "fonte_censo":
+            return "'microdados_ed_basica_2019_2024'"
+        if c == "periodo_nem":
+            return period.format(a="pre_nem", b="implementacao_nem", c="pos_nem")
+        if c == "ordem_periodo_nem":
+            return period.format(a=1, b=2, c=3).replace("'", "")
+        if c == "in_med_padronizado":
+            return "in_med"
+        return c if c in hist_have else f"NULL::{typed(c)}"
+
+    def recent_expr(c):
+        if c == "fonte_censo":
+            return "'tabelas_tematicas_2025'"
+        if c == "periodo_nem":
+            return period.format(a="pre_nem", b="implementacao_nem", c="pos_nem")
+        if c == "ordem_periodo_nem":
+            return period.format(a=1, b=2, c=3).replace("'", "")
+        if c == "in_prof_tec":
+            return ("CASE WHEN coalesce(qt_mat_prof_tec, 0) > 0 OR coalesce(qt_tur_prof_tec, 0) > 0 "
+                    "OR coalesce(qt_doc_prof_tec, 0) > 0 OR in_prof = 1 THEN 1 ELSE 0 END")
+        if c in ("qt_mat_bas", "qt_mat_inf", "qt_mat_fund", "qt_mat_med_ct"):
+            return "NULL::INTEGER"
+        return c if c in recent_have else f"NULL::{typed(c)}"
+
+    sat_ctes = ",\n".join(
+        f"{k} AS (SELECT DISTINCT ON (ano, id_escola) ano, id_escola, {', '.join(cs)} "
+        f"FROM ({_land_satellite_sql(t, cs)}) x WHERE id_escola IS NOT NULL)"
+        for k, (t, cs) in sats.items())
+    sat_cols = ", ".join(f"{k}.{c}" for k, (_, cs) in sats.items() for c in cs)
+    joins = " ".join(f"LEFT JOIN {k} ON {k}.ano = s.ano AND {k}.id_escola = s.id_escola" for k in sats)
+    hist_sel = ", ".join(f"CAST({hist_expr(c)} AS {typed(c)}) AS {c}" for c in base)
+    recent_sel = ", ".join(f"CAST({recent_expr(c)} AS {typed(c)}) AS {c}" for c in base)
+    compat = ", ".join(f"{src} AS {alias}" for alias, src in specs.SCHOOL_YEAR_COMPAT_ALIASES.items())
+    return f"""
+WITH h AS ({LAND_SCHOOL_CENSUS_SQL}),
+s AS ({LAND_SCHOOL_CENSUS_2025_SQL}),
+{sat_ctes},
+r AS (SELECT s.*, {sat_cols} FROM s {joins}),
+u AS (SELECT {hist_sel} FROM h UNION ALL SELECT {recent_sel} FROM r)
+SELECT *, coalesce(in_med_padronizado, in_med, 0) AS in_med_compat,
+       CASE WHEN coalesce(in_prof_tec, 0) = 1 OR coalesce(qt_mat_prof_tec, 0) > 0 OR coalesce(qt_tur_prof_tec, 0) > 0
+                 OR coalesce(qt_doc_prof_tec, 0) > 0 THEN 1 ELSE 0 END AS in_prof_tec_compat,
+       CASE WHEN coalesce(qt_mat_med_int, 0) > 0 OR coalesce(qt_tur_med_int, 0) > 0 THEN 1 ELSE 0 END
+           AS in_em_tempo_integral_compat,
+       {compat}
+FROM u
+"""
+
+
+BUILD_SCHOOL_YEAR_SQL = _build_school_year_sql()

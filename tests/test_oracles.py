@@ -61,6 +61,7 @@ CASES = {
     "check_reconciliation": (None, oracles.CHECK_RECONCILIATION_SQL),
     "build_municipal_exam": (None, oracles.BUILD_MUNICIPAL_EXAM_SQL),
     "land_exam_results": (staging.land_exam_results, oracles.LAND_EXAM_RESULTS_SQL),
+    "build_school_year": (None, oracles.BUILD_SCHOOL_YEAR_SQL),
 }
 
 
