@@ -1278,3 +1278,92 @@ FROM u
 
 
 BUILD_SCHOOL_YEAR_SQL = _build_school_year_sql()
+
+# Municipal supply: school counts by condition (rows, NULL as no), sums and ratios.
+_SUPPLY_CONDITIONS = {
+    "qt_escolas_urbanas": "tp_localizacao = 1", "qt_escolas_rurais": "tp_localizacao = 2",
+    "qt_escolas_federais": "tp_dependencia = 1", "qt_escolas_estaduais": "tp_dependencia = 2",
+    "qt_escolas_municipais": "tp_dependencia = 3", "qt_escolas_privadas": "tp_dependencia = 4",
+    "qt_escolas_eb": "in_bas = 1", "qt_escolas_em": "in_med_compat = 1",
+    "qt_escolas_prof_tec": "in_prof_tec_compat = 1", "qt_escolas_eja": "in_eja = 1",
+    "qt_escolas_em_tempo_integral": "in_em_tempo_integral_compat = 1", "qt_escolas_biblioteca": "in_biblioteca = 1",
+    "qt_escolas_internet": "in_internet = 1", "qt_escolas_internet_aprendizagem": "in_internet_aprendizagem = 1",
+    "qt_escolas_lab_ciencias": "in_laboratorio_ciencias = 1", "qt_escolas_lab_info": "in_laboratorio_informatica = 1",
+    "qt_escolas_lab_educ_prof": "in_laboratorio_educ_prof = 1", "qt_escolas_quadra": "in_quadra_esportes = 1",
+}
+_SUPPLY_SUMS = [
+    ("qt_salas_utilizadas", "qt_salas_utilizadas"), ("qt_mat_bas", "qt_mat_bas"), ("qt_mat_inf", "qt_mat_inf"),
+    ("qt_mat_fund", "qt_mat_fund"), ("qt_mat_med", "qt_mat_med_compat"), ("qt_mat_med_int", "qt_mat_med_int_compat"),
+    ("qt_mat_prof", "qt_mat_prof"), ("qt_mat_prof_tec", "qt_mat_prof_tec_compat"), ("qt_doc_bas", "qt_doc_bas"),
+    ("qt_doc_fund", "qt_doc_fund"), ("qt_doc_med", "qt_doc_med_compat"), ("qt_doc_prof_tec", "qt_doc_prof_tec_compat"),
+    ("qt_tur_bas", "qt_tur_bas"), ("qt_tur_fund", "qt_tur_fund"), ("qt_tur_med", "qt_tur_med_compat"),
+    ("qt_tur_med_int", "qt_tur_med_int_compat"), ("qt_tur_prof_tec", "qt_tur_prof_tec_compat"), ("qt_gest_bas", "qt_gest_bas"),
+]
+_SUPPLY_SHARES = [
+    ("prop_escolas_em", "qt_escolas_em"), ("prop_escolas_prof_tec", "qt_escolas_prof_tec"),
+    ("prop_escolas_internet", "qt_escolas_internet"),
+    ("prop_escolas_internet_aprendizagem", "qt_escolas_internet_aprendizagem"),
+    ("prop_escolas_biblioteca", "qt_escolas_biblioteca"), ("prop_escolas_lab_info", "qt_escolas_lab_info"),
+    ("prop_escolas_lab_ciencias", "qt_escolas_lab_ciencias"), ("prop_escolas_quadra", "qt_escolas_quadra"),
+]
+
+BUILD_MUNICIPAL_SUPPLY_SQL = f"""
+WITH sy AS ({BUILD_SCHOOL_YEAR_SQL}),
+g AS (
+    SELECT ano, id_municipio, min(sg_uf) AS sg_uf, min(no_uf) AS no_uf, min(no_municipio) AS no_municipio,
+           min(periodo_nem) AS periodo_nem, count(DISTINCT id_escola)::BIGINT AS qt_escolas,
+           {", ".join(f"sum(CASE WHEN {c} THEN 1 ELSE 0 END)::BIGINT AS {n}" for n, c in _SUPPLY_CONDITIONS.items())},
+           {", ".join(f"sum(coalesce({src}, 0))::BIGINT AS {n}" for n, src in _SUPPLY_SUMS)}
+    FROM sy GROUP BY ano, id_municipio
+)
+SELECT *,
+       {", ".join(f"CASE WHEN qt_escolas > 0 THEN {num}::DOUBLE / qt_escolas END AS {n}" for n, num in _SUPPLY_SHARES)},
+       CASE WHEN qt_tur_med > 0 THEN qt_mat_med::DOUBLE / qt_tur_med END AS media_matriculas_por_turma_em,
+       CASE WHEN qt_doc_med > 0 THEN qt_mat_med::DOUBLE / qt_doc_med END AS media_matriculas_por_docente_em,
+       CASE WHEN qt_tur_prof_tec > 0 THEN qt_mat_prof_tec::DOUBLE / qt_tur_prof_tec END AS media_matriculas_por_turma_prof_tec
+FROM g
+"""
+
+# Municipal reform: distinct schools meeting each condition, NULL-as-0 sums, shares.
+_REFORM_DISTINCT = {
+    "qt_escolas_em": "coalesce(in_med_compat, 0) = 1",
+    "qt_escolas_em_tempo_integral": "coalesce(in_em_tempo_integral_compat, 0) = 1",
+    "qt_escolas_itinerario_aprofundamento": "coalesce(in_itinerario_aprofundamento, 0) = 1",
+    "qt_escolas_itinerario_tecn_prof": "coalesce(in_itinerario_tecn_prof, 0) = 1",
+}
+_REFORM_SUMS = [
+    ("qt_mat_med", "qt_mat_med_compat"), ("qt_mat_med_prop", "qt_mat_med_prop"), ("qt_mat_med_nm", "qt_mat_med_nm"),
+    ("qt_mat_med_int", "qt_mat_med_int_compat"), ("qt_mat_med_ifa", "qt_mat_med_ifa"),
+    ("qt_mat_med_ifa_ling", "qt_mat_med_ifa_ling"), ("qt_mat_med_ifa_mate", "qt_mat_med_ifa_mate"),
+    ("qt_mat_med_ifa_cienc", "qt_mat_med_ifa_cienc"), ("qt_mat_med_ifa_huma", "qt_mat_med_ifa_huma"),
+    ("qt_mat_med_iftp_ct", "qt_mat_med_iftp_ct"), ("qt_mat_med_iftp_qp", "qt_mat_med_iftp_qp"),
+    ("qt_mat_med_arti_iftp_ct", "qt_mat_med_arti_iftp_ct"), ("qt_mat_med_arti_iftp_qp", "qt_mat_med_arti_iftp_qp"),
+    ("qt_tur_med", "qt_tur_med_compat"), ("qt_tur_med_prop", "qt_tur_med_prop"), ("qt_tur_med_nm", "qt_tur_med_nm"),
+    ("qt_tur_med_int", "qt_tur_med_int_compat"), ("qt_tur_med_ead", "qt_tur_med_ead"), ("qt_tur_med_ifa", "qt_tur_med_ifa"),
+    ("qt_tur_med_iftp_ct", "qt_tur_med_iftp_ct"), ("qt_tur_med_iftp_qp", "qt_tur_med_iftp_qp"),
+    ("qt_doc_med", "qt_doc_med_compat"), ("qt_doc_med_prop", "qt_doc_med_prop"), ("qt_doc_med_nm", "qt_doc_med_nm"),
+    ("qt_doc_med_iftp_ct", "qt_doc_med_iftp_ct"), ("qt_doc_med_iftp_qp", "qt_doc_med_iftp_qp"),
+    ("qt_doc_projeto_vida", "qt_doc_bas_disc_projeto_de_vida"),
+    ("qt_doc_componente_profissionalizante", "qt_doc_bas_disc_profissiona"),
+    ("qt_doc_info_computacao", "qt_doc_bas_disc_info_computacao"),
+    ("qt_gest_espec_ens_medio", "qt_gest_bas_espec_ens_medio"),
+]
+
+BUILD_MUNICIPAL_REFORM_SQL = f"""
+WITH sy AS ({BUILD_SCHOOL_YEAR_SQL}),
+g AS (
+    SELECT ano, id_municipio, min(sg_uf) AS sg_uf, min(no_uf) AS no_uf, min(no_municipio) AS no_municipio,
+           min(periodo_nem) AS periodo_nem,
+           {", ".join(f"count(DISTINCT CASE WHEN {c} THEN id_escola END)::BIGINT AS {n}" for n, c in _REFORM_DISTINCT.items())},
+           {", ".join(f"sum(coalesce({src}, 0))::BIGINT AS {n}" for n, src in _REFORM_SUMS)}
+    FROM sy GROUP BY ano, id_municipio
+)
+SELECT *,
+       CASE WHEN qt_mat_med > 0 THEN qt_mat_med_int::DOUBLE / qt_mat_med END AS prop_mat_em_integral,
+       CASE WHEN qt_mat_med > 0 THEN (qt_mat_med_iftp_ct + qt_mat_med_iftp_qp + qt_mat_med_arti_iftp_ct
+                                     + qt_mat_med_arti_iftp_qp)::DOUBLE / qt_mat_med END AS prop_mat_em_tecnico_profissional,
+       CASE WHEN qt_escolas_em > 0 THEN qt_escolas_em_tempo_integral::DOUBLE / qt_escolas_em END AS prop_escolas_em_integral,
+       CASE WHEN qt_escolas_em > 0 THEN qt_escolas_itinerario_tecn_prof::DOUBLE / qt_escolas_em END
+           AS prop_escolas_itinerario_tecn_prof
+FROM g
+"""

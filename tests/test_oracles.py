@@ -62,6 +62,8 @@ CASES = {
     "build_municipal_exam": (None, oracles.BUILD_MUNICIPAL_EXAM_SQL),
     "land_exam_results": (staging.land_exam_results, oracles.LAND_EXAM_RESULTS_SQL),
     "build_school_year": (None, oracles.BUILD_SCHOOL_YEAR_SQL),
+    "build_municipal_supply": (None, oracles.BUILD_MUNICIPAL_SUPPLY_SQL),
+    "build_municipal_reform": (None, oracles.BUILD_MUNICIPAL_REFORM_SQL),
 }
 
 
