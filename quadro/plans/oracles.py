@@ -1367,3 +1367,60 @@ SELECT *,
            AS prop_escolas_itinerario_tecn_prof
 FROM g
 """
+
+_COURSE_SUMS = ["qt_curso_tec", "qt_mat_curso_tec", "qt_curso_tec_ct", "qt_mat_curso_tec_ct", "qt_curso_tec_nm",
+                "qt_mat_curso_tec_nm", "qt_curso_tec_conc", "qt_mat_curso_tec_conc", "qt_curso_tec_subs",
+                "qt_mat_curso_tec_subs", "qt_curso_tec_eja", "qt_mat_curso_tec_eja", "qt_curso_tec_iftp",
+                "qt_mat_curso_tec_iftp", "qt_curso_tec_iftp_ct", "qt_mat_curso_tec_iftp_ct"]
+
+BUILD_MUNICIPAL_TECHNICAL_SQL = f"""
+WITH base AS (
+    SELECT ano, id_municipio, sg_uf, no_uf, no_municipio, periodo_nem, qt_escolas, qt_escolas_em
+    FROM ({BUILD_MUNICIPAL_SUPPLY_SQL}) s
+), tec AS (
+    SELECT ano, id_municipio, min(sg_uf) AS sg_uf, min(no_uf) AS no_uf, min(no_municipio) AS no_municipio,
+           count(DISTINCT id_escola)::BIGINT AS qt_escolas_com_curso_tecnico,
+           sum(qt_cursos_tecnicos_distintos)::BIGINT AS qt_cursos_tecnicos_distintos,
+           sum(qt_areas_tecnicas_distintas)::BIGINT AS qt_areas_tecnicas_distintas,
+           {", ".join(f"sum(coalesce({c}, 0))::BIGINT AS {c}" for c in _COURSE_SUMS)}
+    FROM ({BUILD_SCHOOL_YEAR_COURSES_SQL}) c GROUP BY ano, id_municipio
+)
+SELECT b.ano, b.id_municipio, coalesce(t.sg_uf, b.sg_uf) AS sg_uf, coalesce(t.no_uf, b.no_uf) AS no_uf,
+       coalesce(t.no_municipio, b.no_municipio) AS no_municipio, b.periodo_nem, b.qt_escolas, b.qt_escolas_em,
+       CASE WHEN b.ano >= 2023 THEN 1 ELSE 0 END AS tem_historico_tecnico_no_ano,
+       coalesce(t.qt_escolas_com_curso_tecnico, 0)::BIGINT AS qt_escolas_com_curso_tecnico,
+       coalesce(t.qt_cursos_tecnicos_distintos, 0)::BIGINT AS qt_cursos_tecnicos_distintos,
+       coalesce(t.qt_areas_tecnicas_distintas, 0)::BIGINT AS qt_areas_tecnicas_distintas,
+       {", ".join(f"coalesce(t.{c}, 0)::BIGINT AS {c}" for c in _COURSE_SUMS)},
+       CASE WHEN b.qt_escolas > 0 THEN coalesce(t.qt_escolas_com_curso_tecnico, 0)::DOUBLE / b.qt_escolas END
+           AS prop_escolas_com_curso_tecnico,
+       CASE WHEN b.qt_escolas_em > 0 THEN coalesce(t.qt_escolas_com_curso_tecnico, 0)::DOUBLE / b.qt_escolas_em END
+           AS prop_escolas_em_com_curso_tecnico
+FROM base b LEFT JOIN tec t ON t.ano = b.ano AND t.id_municipio = b.id_municipio
+"""
+
+
+def _municipal_panel_sql() -> str:
+    from quadro.plans import municipal, specs
+
+    exam_map = {"ano_saeb_referencia": "ano_saeb", "in_ano_edicao_saeb": "ano_edicao_saeb",
+                "in_ano_vigencia_ciclo": "ano_vigencia_ciclo", "saeb_dependencia_adm_canonica": "dependencia_adm",
+                "saeb_localizacao_canonica": "localizacao", "tem_saeb_no_ano": "tem_saeb_no_ciclo"}
+    cols = [f"cx.{c}" for c in municipal.PANEL_CONTEXT]
+    cols += [f"sp.{c}" for c in municipal.PANEL_SUPPLY]
+    cols += [f"rf.{c}" for c in municipal.PANEL_REFORM]
+    cols += [f"tc.{c}" for c in municipal.PANEL_TECHNICAL]
+    cols += [f"cy.{exam_map.get(c, c)} AS {c}" for c in specs.PANEL_EXAM_COLUMNS]
+    cols.append("CASE WHEN cy.tem_saeb_no_ciclo IS NOT NULL THEN 1 ELSE 0 END AS tem_saeb_no_ano_flag")
+    key = "ON {a}.ano = cx.ano AND {a}.id_municipio = cx.id_municipio"
+    return f"""
+SELECT {", ".join(cols)}
+FROM ({BUILD_MUNICIPAL_CONTEXT_SQL}) cx
+LEFT JOIN ({BUILD_MUNICIPAL_SUPPLY_SQL}) sp {key.format(a='sp')}
+LEFT JOIN ({BUILD_MUNICIPAL_REFORM_SQL}) rf {key.format(a='rf')}
+LEFT JOIN ({BUILD_MUNICIPAL_TECHNICAL_SQL}) tc {key.format(a='tc')}
+LEFT JOIN ({BUILD_MUNICIPAL_EXAM_CYCLE_SQL}) cy {key.format(a='cy')}
+"""
+
+
+BUILD_MUNICIPAL_PANEL_SQL = _municipal_panel_sql()

@@ -64,6 +64,8 @@ CASES = {
     "build_school_year": (None, oracles.BUILD_SCHOOL_YEAR_SQL),
     "build_municipal_supply": (None, oracles.BUILD_MUNICIPAL_SUPPLY_SQL),
     "build_municipal_reform": (None, oracles.BUILD_MUNICIPAL_REFORM_SQL),
+    "build_municipal_technical": (None, oracles.BUILD_MUNICIPAL_TECHNICAL_SQL),
+    "build_municipal_panel": (None, oracles.BUILD_MUNICIPAL_PANEL_SQL),
 }
 
 
