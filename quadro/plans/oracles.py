@@ -1424,3 +1424,40 @@ LEFT JOIN ({BUILD_MUNICIPAL_EXAM_CYCLE_SQL}) cy {key.format(a='cy')}
 
 
 BUILD_MUNICIPAL_PANEL_SQL = _municipal_panel_sql()
+
+SERVE_MUNICIPAL_TECHNICAL_SQL = f"""
+SELECT *,
+       CASE WHEN coalesce(qt_escolas, 0) > 0 THEN qt_escolas_com_curso_tecnico::DOUBLE / qt_escolas END
+           AS escolas_com_tecnico_por_total_escolas,
+       CASE WHEN coalesce(qt_escolas_em, 0) > 0 THEN qt_escolas_com_curso_tecnico::DOUBLE / qt_escolas_em END
+           AS escolas_com_tecnico_por_escolas_em,
+       CASE WHEN coalesce(qt_escolas_com_curso_tecnico, 0) > 0 THEN qt_mat_curso_tec::DOUBLE / qt_escolas_com_curso_tecnico END
+           AS matriculas_tecnicas_por_escola_com_tecnico,
+       CASE WHEN coalesce(qt_escolas, 0) > 0 THEN qt_mat_curso_tec::DOUBLE / qt_escolas END
+           AS matriculas_tecnicas_por_escola_total,
+       CASE WHEN coalesce(qt_escolas_com_curso_tecnico, 0) > 0
+            THEN qt_cursos_tecnicos_distintos::DOUBLE / qt_escolas_com_curso_tecnico END
+           AS cursos_tecnicos_distintos_por_escola_com_tecnico
+FROM ({BUILD_MUNICIPAL_TECHNICAL_SQL}) t
+"""
+
+
+def _serve_municipal_reform_sql() -> str:
+    from quadro.plans.serving import REFORM_VIEW
+
+    computed = {
+        "pib_per_capita": "CASE WHEN coalesce(populacao, 0) > 0 AND pib IS NOT NULL THEN pib / populacao END",
+        "qt_mat_med_por_mil_hab": "CASE WHEN coalesce(populacao, 0) > 0 THEN qt_mat_med * 1000.0 / populacao END",
+        "qt_mat_med_nm_por_mil_hab": "CASE WHEN coalesce(populacao, 0) > 0 THEN qt_mat_med_nm * 1000.0 / populacao END",
+        "qt_mat_med_iftp_ct_por_mil_hab":
+            "CASE WHEN coalesce(populacao, 0) > 0 THEN qt_mat_med_iftp_ct * 1000.0 / populacao END",
+        "qt_mat_med_iftp_qp_por_mil_hab":
+            "CASE WHEN coalesce(populacao, 0) > 0 THEN qt_mat_med_iftp_qp * 1000.0 / populacao END",
+        "tem_saeb_no_ano_flag": "CASE WHEN tem_saeb_no_ano_flag = 1 THEN 1 ELSE 0 END",
+    }
+    cols = [f"CAST({computed[c]} AS DOUBLE) AS {c}" if c in computed and c != "tem_saeb_no_ano_flag"
+            else (f"{computed[c]} AS {c}" if c in computed else c) for c in REFORM_VIEW]
+    return f"SELECT {', '.join(cols)} FROM ({BUILD_MUNICIPAL_PANEL_SQL}) p"
+
+
+SERVE_MUNICIPAL_REFORM_SQL = _serve_municipal_reform_sql()

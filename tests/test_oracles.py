@@ -66,6 +66,8 @@ CASES = {
     "build_municipal_reform": (None, oracles.BUILD_MUNICIPAL_REFORM_SQL),
     "build_municipal_technical": (None, oracles.BUILD_MUNICIPAL_TECHNICAL_SQL),
     "build_municipal_panel": (None, oracles.BUILD_MUNICIPAL_PANEL_SQL),
+    "serve_municipal_technical": (None, oracles.SERVE_MUNICIPAL_TECHNICAL_SQL),
+    "serve_municipal_reform": (None, oracles.SERVE_MUNICIPAL_REFORM_SQL),
 }
 
 
@@ -78,7 +80,7 @@ def _query(name):
         from quadro.plans import publish
 
         return getattr(publish, name)
-    if name.startswith("build_"):
+    if name.startswith(("build_", "serve_")):
         from quadro.plans import models
 
         return getattr(models, name)
