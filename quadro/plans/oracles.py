@@ -1461,3 +1461,28 @@ def _serve_municipal_reform_sql() -> str:
 
 
 SERVE_MUNICIPAL_REFORM_SQL = _serve_municipal_reform_sql()
+
+
+def _serve_school_secondary_sql() -> str:
+    from quadro.plans.serving import SCHOOL_CONTEXT, SECONDARY_SCHOOL_COLUMNS
+
+    ratios = [
+        ("prop_mat_em_integral_escola", "qt_mat_med_int_compat", "qt_mat_med_compat"),
+        ("prop_mat_em_tecnico_profissional_escola", "qt_mat_prof_tec_compat", "qt_mat_med_compat"),
+        ("prop_tur_em_integral_escola", "qt_tur_med_int_compat", "qt_tur_med_compat"),
+        ("prop_doc_em_prof_tec_escola", "qt_doc_prof_tec", "qt_doc_med_compat"),
+    ]
+    tail = ["ano_saeb_referencia", "tem_saeb_no_ano_flag", "pib", "tem_pib_no_ano", "populacao", "taxa_alfabetizacao",
+            "taxa_alfabetizacao_detalhada_calculada", "media_12_lp", "media_12_mt", "media_12_lp_mt",
+            "delta_media_12_lp", "delta_media_12_mt", "delta_media_12_lp_mt"]
+    cols = (["e.ano", "e.id_municipio"] + [f"m.{c}" for c in SCHOOL_CONTEXT] + [f"e.{c}" for c in SECONDARY_SCHOOL_COLUMNS]
+            + [f"CASE WHEN coalesce(e.{d}, 0) > 0 THEN e.{n}::DOUBLE / e.{d} END AS {o}" for o, n, d in ratios]
+            + [f"m.{c}" for c in tail])
+    return f"""
+SELECT {", ".join(cols)}
+FROM ({BUILD_SCHOOL_YEAR_SQL}) e
+LEFT JOIN ({BUILD_MUNICIPAL_PANEL_SQL}) m ON m.ano = e.ano AND m.id_municipio = e.id_municipio
+"""
+
+
+SERVE_SCHOOL_SECONDARY_SQL = _serve_school_secondary_sql()

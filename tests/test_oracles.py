@@ -68,6 +68,7 @@ CASES = {
     "build_municipal_panel": (None, oracles.BUILD_MUNICIPAL_PANEL_SQL),
     "serve_municipal_technical": (None, oracles.SERVE_MUNICIPAL_TECHNICAL_SQL),
     "serve_municipal_reform": (None, oracles.SERVE_MUNICIPAL_REFORM_SQL),
+    "serve_school_secondary": (None, oracles.SERVE_SCHOOL_SECONDARY_SQL),
 }
 
 
