@@ -1486,3 +1486,41 @@ LEFT JOIN ({BUILD_MUNICIPAL_PANEL_SQL}) m ON m.ano = e.ano AND m.id_municipio =
 
 
 SERVE_SCHOOL_SECONDARY_SQL = _serve_school_secondary_sql()
+
+
+def _serve_school_technical_sql() -> str:
+    from quadro.plans.serving import SCHOOL_CONTEXT, SCHOOL_MUNICIPAL_TAIL
+
+    cols = (["c.ano", "c.id_municipio"] + [f"m.{x}" for x in SCHOOL_CONTEXT]
+            + ["c.tp_dependencia", "c.tp_localizacao", "c.no_entidade", "c.id_escola", "c.periodo_nem",
+               "c.qt_cursos_tecnicos_distintos", "c.qt_areas_tecnicas_distintas"]
+            + [f"c.{x}" for x in _COURSE_SUMS] + ["c.in_oferta_curso_tecnico", "c.in_oferta_curso_tecnico_nem"]
+            + [f"m.{x}" for x in SCHOOL_MUNICIPAL_TAIL])
+    return f"""
+SELECT {", ".join(cols)}
+FROM ({BUILD_SCHOOL_YEAR_COURSES_SQL}) c
+LEFT JOIN ({BUILD_MUNICIPAL_PANEL_SQL}) m ON m.ano = c.ano AND m.id_municipio = c.id_municipio
+"""
+
+
+SERVE_SCHOOL_TECHNICAL_SQL = _serve_school_technical_sql()
+
+
+def _serve_school_combined_sql() -> str:
+    from quadro.plans.serving import COMBINED_SCHOOL, COMBINED_TECHNICAL, SCHOOL_CONTEXT, SCHOOL_MUNICIPAL_TAIL
+
+    cols = (["e.ano", "e.id_municipio"] + [f"e.{x}" for x in SCHOOL_CONTEXT] + [f"e.{x}" for x in COMBINED_SCHOOL]
+            + [f"t.{x}" for x in COMBINED_TECHNICAL] + [f"e.{x}" for x in SCHOOL_MUNICIPAL_TAIL]
+            + ["CASE WHEN coalesce(e.in_med_padronizado, 0) = 1 AND coalesce(t.in_oferta_curso_tecnico, 0) = 1 "
+               "THEN 1 ELSE 0 END AS tem_em_e_tecnico_no_mesmo_ano",
+               "CASE WHEN coalesce(e.in_med_padronizado, 0) = 1 AND coalesce(t.in_oferta_curso_tecnico_nem, 0) = 1 "
+               "THEN 1 ELSE 0 END AS tem_em_e_tecnico_no_nem"])
+    return f"""
+SELECT {", ".join(cols)}
+FROM ({SERVE_SCHOOL_SECONDARY_SQL}) e
+LEFT JOIN ({SERVE_SCHOOL_TECHNICAL_SQL}) t
+       ON t.ano = e.ano AND t.id_escola = e.id_escola AND t.id_municipio = e.id_municipio
+"""
+
+
+SERVE_SCHOOL_COMBINED_SQL = _serve_school_combined_sql()

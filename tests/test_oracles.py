@@ -69,6 +69,8 @@ CASES = {
     "serve_municipal_technical": (None, oracles.SERVE_MUNICIPAL_TECHNICAL_SQL),
     "serve_municipal_reform": (None, oracles.SERVE_MUNICIPAL_REFORM_SQL),
     "serve_school_secondary": (None, oracles.SERVE_SCHOOL_SECONDARY_SQL),
+    "serve_school_technical": (None, oracles.SERVE_SCHOOL_TECHNICAL_SQL),
+    "serve_school_combined": (None, oracles.SERVE_SCHOOL_COMBINED_SQL),
 }
 
 
