@@ -1524,3 +1524,30 @@ LEFT JOIN ({SERVE_SCHOOL_TECHNICAL_SQL}) t
 
 
 SERVE_SCHOOL_COMBINED_SQL = _serve_school_combined_sql()
+
+
+def _serve_municipal_panel_sql() -> str:
+    from quadro.plans import municipal, specs
+
+    ctx = municipal.PANEL_CONTEXT
+    cut = ctx.index("pib") + 1
+    supply = municipal.PANEL_SUPPLY
+    scut = supply.index("qt_mat_prof_tec") + 1
+    tech = [c for c in municipal.PANEL_TECHNICAL if not c.startswith("prop_")]
+    per = "CASE WHEN coalesce(populacao, 0) > 0 THEN {c} * 1000.0 / populacao END"
+    cols = (ctx[:cut]
+            + ["CASE WHEN coalesce(populacao, 0) > 0 AND pib IS NOT NULL THEN pib / populacao END AS pib_per_capita"]
+            + ctx[cut:] + supply[:scut]
+            + [f"CAST({per.format(c='qt_mat_med')} AS DOUBLE) AS qt_mat_med_por_mil_hab",
+               f"CAST({per.format(c='qt_mat_prof_tec')} AS DOUBLE) AS qt_mat_prof_tec_por_mil_hab"]
+            + supply[scut:] + municipal.PANEL_REFORM + tech
+            + ["CASE WHEN coalesce(qt_escolas, 0) > 0 THEN qt_escolas_com_curso_tecnico::DOUBLE / qt_escolas END"
+               " AS prop_escolas_com_curso_tecnico",
+               "CASE WHEN coalesce(qt_escolas_em, 0) > 0 THEN qt_escolas_com_curso_tecnico::DOUBLE / qt_escolas_em END"
+               " AS prop_escolas_em_com_curso_tecnico"]
+            + specs.PANEL_EXAM_COLUMNS
+            + ["CASE WHEN tem_saeb_no_ano_flag = 1 THEN 1 ELSE 0 END AS tem_saeb_no_ano_flag"])
+    return f"SELECT {', '.join(cols)} FROM ({BUILD_MUNICIPAL_PANEL_SQL}) p"
+
+
+SERVE_MUNICIPAL_PANEL_SQL = _serve_municipal_panel_sql()

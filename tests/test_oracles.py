@@ -71,6 +71,7 @@ CASES = {
     "serve_school_secondary": (None, oracles.SERVE_SCHOOL_SECONDARY_SQL),
     "serve_school_technical": (None, oracles.SERVE_SCHOOL_TECHNICAL_SQL),
     "serve_school_combined": (None, oracles.SERVE_SCHOOL_COMBINED_SQL),
+    "serve_municipal_panel": (None, oracles.SERVE_MUNICIPAL_PANEL_SQL),
 }
 
 
