@@ -1551,3 +1551,17 @@ def _serve_municipal_panel_sql() -> str:
 
 
 SERVE_MUNICIPAL_PANEL_SQL = _serve_municipal_panel_sql()
+
+PERIOD_TREND_SQL = f"""
+SELECT ano, periodo_nem, avg(media_12_lp_mt) AS media_saeb_em,
+       avg(prop_escolas_em_com_curso_tecnico) AS prop_escolas_em_com_tecnico,
+       avg(prop_escolas_com_curso_tecnico) AS prop_escolas_com_tecnico,
+       avg(prop_mat_em_tecnico_profissional) AS prop_mat_em_tecnico_profissional
+FROM ({SERVE_MUNICIPAL_PANEL_SQL}) p GROUP BY ano, periodo_nem
+"""
+
+COEXISTENCE_TREND_SQL = f"""
+SELECT ano, count(*)::BIGINT AS escolas_em_tecnico, avg(tem_em_e_tecnico_no_mesmo_ano) AS share_em_e_tecnico_no_mesmo_ano,
+       avg(tem_em_e_tecnico_no_nem) AS share_em_e_tecnico_no_nem
+FROM ({SERVE_SCHOOL_COMBINED_SQL}) c GROUP BY ano
+"""

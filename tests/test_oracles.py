@@ -72,6 +72,8 @@ CASES = {
     "serve_school_technical": (None, oracles.SERVE_SCHOOL_TECHNICAL_SQL),
     "serve_school_combined": (None, oracles.SERVE_SCHOOL_COMBINED_SQL),
     "serve_municipal_panel": (None, oracles.SERVE_MUNICIPAL_PANEL_SQL),
+    "period_trend": (studies.period_trend, oracles.PERIOD_TREND_SQL),
+    "coexistence_trend": (studies.coexistence_trend, oracles.COEXISTENCE_TREND_SQL),
 }
 
 
