@@ -1565,3 +1565,14 @@ SELECT ano, count(*)::BIGINT AS escolas_em_tecnico, avg(tem_em_e_tecnico_no_mesm
        avg(tem_em_e_tecnico_no_nem) AS share_em_e_tecnico_no_nem
 FROM ({SERVE_SCHOOL_COMBINED_SQL}) c GROUP BY ano
 """
+
+RUN_QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS verificacao, count(*)::BIGINT AS linhas_violadas, count(*) = 0 AS aprovado FROM ({sql}) x"
+    for name, sql in (
+        ("check_not_null", CHECK_NOT_NULL_SQL), ("check_unique_keys", CHECK_UNIQUE_KEYS_SQL),
+        ("check_accepted_values", CHECK_ACCEPTED_VALUES_SQL), ("check_relationships", CHECK_RELATIONSHIPS_SQL),
+        ("check_ranges", CHECK_RANGES_SQL), ("check_band_ranges", CHECK_BAND_RANGES_SQL),
+        ("check_row_counts", CHECK_ROW_COUNTS_SQL), ("check_coverage", CHECK_COVERAGE_SQL),
+        ("check_structural_nulls", CHECK_STRUCTURAL_NULLS_SQL), ("check_reconciliation", CHECK_RECONCILIATION_SQL),
+    )
+)

@@ -74,6 +74,7 @@ CASES = {
     "serve_municipal_panel": (None, oracles.SERVE_MUNICIPAL_PANEL_SQL),
     "period_trend": (studies.period_trend, oracles.PERIOD_TREND_SQL),
     "coexistence_trend": (studies.coexistence_trend, oracles.COEXISTENCE_TREND_SQL),
+    "run_quality_suite": (None, oracles.RUN_QUALITY_SUITE_SQL),
 }
 
 
@@ -90,7 +91,7 @@ def _query(name):
         from quadro.plans import models
 
         return getattr(models, name)
-    if name.startswith("check_"):
+    if name.startswith("check_") or name == "run_quality_suite":
         from quadro.plans import checks
 
         return getattr(checks, name)
