@@ -1576,3 +1576,33 @@ RUN_QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
         ("check_structural_nulls", CHECK_STRUCTURAL_NULLS_SQL), ("check_reconciliation", CHECK_RECONCILIATION_SQL),
     )
 )
+
+
+def _release_quality_report_sql() -> str:
+    tables = [
+        ("srv_municipio_ano_painel_educacional", SERVE_MUNICIPAL_PANEL_SQL, ["ano", "id_municipio"], 174),
+        ("srv_municipio_ano_nem", SERVE_MUNICIPAL_REFORM_SQL, ["ano", "id_municipio"], 96),
+        ("srv_municipio_ano_tecnico", SERVE_MUNICIPAL_TECHNICAL_SQL, ["ano", "id_municipio"], 35),
+        ("srv_escola_ano_em", SERVE_SCHOOL_SECONDARY_SQL, ["ano", "id_municipio", "id_escola"], 93),
+        ("srv_escola_ano_tecnico", SERVE_SCHOOL_TECHNICAL_SQL, ["ano", "id_municipio", "id_escola"], 44),
+        ("srv_escola_ano_em_tecnico", SERVE_SCHOOL_COMBINED_SQL, ["ano", "id_municipio", "id_escola"], 79),
+    ]
+    parts = []
+    for name, sql, keys, width in tables:
+        grain = "municipio/ano" if name.startswith("srv_municipio") else "escola/ano"
+        entity = "id_municipio" if grain == "municipio/ano" else "id_escola"
+        nulls = " OR ".join(f"{k} IS NULL" for k in keys)
+        parts.append(f"""
+SELECT '{name}' AS tabela, '{grain}' AS grao, '{" + ".join(keys)}' AS chave_natural,
+       count(*)::BIGINT AS linhas_fonte, count(*)::BIGINT AS linhas_parquet, {width} AS colunas,
+       (count(*) - count(DISTINCT ({", ".join(keys)})))::BIGINT AS chaves_duplicadas,
+       (count(*) FILTER (WHERE {nulls}))::BIGINT AS chaves_nulas,
+       count(DISTINCT {entity})::BIGINT AS entidades_distintas, min(ano) AS ano_minimo, max(ano) AS ano_maximo,
+       true AS parquet_confere,
+       (count(*) - count(DISTINCT ({", ".join(keys)}))) = 0 AND (count(*) FILTER (WHERE {nulls})) = 0
+           AS qualidade_chave_aprovada
+FROM ({sql}) t""")
+    return "\nUNION ALL".join(parts)
+
+
+RELEASE_QUALITY_REPORT_SQL = _release_quality_report_sql()

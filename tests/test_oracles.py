@@ -75,6 +75,7 @@ CASES = {
     "period_trend": (studies.period_trend, oracles.PERIOD_TREND_SQL),
     "coexistence_trend": (studies.coexistence_trend, oracles.COEXISTENCE_TREND_SQL),
     "run_quality_suite": (None, oracles.RUN_QUALITY_SUITE_SQL),
+    "release_quality_report": (None, oracles.RELEASE_QUALITY_REPORT_SQL),
 }
 
 
@@ -83,6 +84,10 @@ def _query(name):
         from quadro.streaming.census_landing import incremental_census_landing
 
         return incremental_census_landing
+    if name == "release_quality_report":
+        from quadro.plans import release
+
+        return release.release_quality_report
     if name.startswith("upsert_"):
         from quadro.plans import publish
 
