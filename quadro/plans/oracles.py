@@ -1606,3 +1606,45 @@ FROM ({sql}) t""")
 
 
 RELEASE_QUALITY_REPORT_SQL = _release_quality_report_sql()
+
+
+def _join_cardinality_report_sql() -> str:
+    tables = {
+        "srv_municipio_ano_painel_educacional": SERVE_MUNICIPAL_PANEL_SQL,
+        "srv_municipio_ano_nem": SERVE_MUNICIPAL_REFORM_SQL,
+        "srv_municipio_ano_tecnico": SERVE_MUNICIPAL_TECHNICAL_SQL,
+        "srv_escola_ano_em": SERVE_SCHOOL_SECONDARY_SQL,
+        "srv_escola_ano_tecnico": SERVE_SCHOOL_TECHNICAL_SQL,
+        "srv_escola_ano_em_tecnico": SERVE_SCHOOL_COMBINED_SQL,
+    }
+    municipal = [t for t in tables if t.startswith("srv_municipio")]
+    school = [t for t in tables if t.startswith("srv_escola")]
+    pairs = []
+    for group, keys in ((municipal, ["ano", "id_municipio"]), (school, ["ano", "id_municipio", "id_escola"])):
+        for i, a in enumerate(group):
+            for b in group[i + 1:]:
+                pairs.append((a, b, "1:0..1", keys))
+    pairs += [(a, b, "N:0..1", ["ano", "id_municipio"]) for a in school for b in municipal]
+    alias = {t: f"t{i}" for i, t in enumerate(tables)}
+    ctes = ",\n".join(f"{alias[t]} AS MATERIALIZED ({sql})" for t, sql in tables.items())
+    parts = []
+    for a, b, expected, keys in pairs:
+        k = ", ".join(keys)
+        on = " AND ".join(f"x.{c} IS NOT DISTINCT FROM y.{c}" for c in keys)
+        holds = "my <= 1" + (" AND mx <= 1" if expected.startswith("1") else "")
+        parts.append(f"""
+SELECT '{a}' AS tabela_origem, '{b}' AS tabela_destino, '{expected}' AS cardinalidade_esperada,
+       '{" + ".join(keys)}' AS colunas, mx::BIGINT AS max_linhas_por_chave_origem,
+       my::BIGINT AS max_linhas_por_chave_destino, n::BIGINT AS chaves_origem, np::BIGINT AS chaves_origem_com_par,
+       (CASE WHEN mx <= 1 THEN '1' ELSE 'N' END) || ':' || (CASE WHEN my <= 1 THEN '0..1' ELSE 'N' END)
+           AS cardinalidade_observada,
+       {holds} AS confere
+FROM (
+    SELECT max(x.c) AS mx, coalesce(max(y.c), 0) AS my, count(*) AS n, count(y.c) AS np
+    FROM (SELECT {k}, count(*) AS c FROM {alias[a]} GROUP BY {k}) x
+    LEFT JOIN (SELECT {k}, count(*) AS c FROM {alias[b]} GROUP BY {k}) y ON {on}
+) z""")
+    return f"WITH {ctes}\n" + "\nUNION ALL".join(parts)
+
+
+JOIN_CARDINALITY_REPORT_SQL = _join_cardinality_report_sql()

@@ -76,6 +76,7 @@ CASES = {
     "coexistence_trend": (studies.coexistence_trend, oracles.COEXISTENCE_TREND_SQL),
     "run_quality_suite": (None, oracles.RUN_QUALITY_SUITE_SQL),
     "release_quality_report": (None, oracles.RELEASE_QUALITY_REPORT_SQL),
+    "join_cardinality_report": (None, oracles.JOIN_CARDINALITY_REPORT_SQL),
 }
 
 
@@ -84,10 +85,10 @@ def _query(name):
         from quadro.streaming.census_landing import incremental_census_landing
 
         return incremental_census_landing
-    if name == "release_quality_report":
+    if name in ("release_quality_report", "join_cardinality_report"):
         from quadro.plans import release
 
-        return release.release_quality_report
+        return getattr(release, name)
     if name.startswith("upsert_"):
         from quadro.plans import publish
 
