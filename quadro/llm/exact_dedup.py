@@ -3,7 +3,7 @@
 Texts are equal when they are identical after all white space is deleted. They
 are grouped by the first 128 bits of their SHA-256, and the texts inside groups
 are then compared byte for byte: should two different texts ever share a hash,
-the group is divided by text.
+the group is divided by the full digest.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def exact_groups(docs: DataFrame, hashed: Callable[[Column], Column] = content_h
     doc_id (null last); of fully repeated rows exactly one is kept. A null text
     counts as empty; empty texts equal each other. Other columns are ignored.
 
-    Two shuffles carry only ids and hashes; texts travel only for the comparison.
+    Texts are shuffled once, for the comparison; all else moves ids and hashes.
     A group of any size is reduced to one row per task before it is shuffled.
     """
     bare = F.regexp_replace("text", SPACE, "")
@@ -40,26 +40,16 @@ def exact_groups(docs: DataFrame, hashed: Callable[[Column], Column] = content_h
         texts.select("doc_id", F.length("text").alias("chars"), bare.alias("bare")).select(
             "doc_id", "chars", hashed(F.col("bare")).alias("hash"), F.sha2("bare", 256).alias("text_sha256"),
             F.monotonically_increasing_id().alias("row")), "exact-rows")
-    repeated = rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select(F.col("hash").alias("repeated"))
-    suspects = persist_run_table(
-        rows.join(repeated, F.col("hash") == F.col("repeated")).select(F.col("doc_id").alias("id"), "hash").distinct(),
-        "exact-suspects")
-    compared = (
-        texts.join(suspects, texts["doc_id"].eqNullSafe(suspects["id"])).select("doc_id", "hash", bare.alias("bare"))
-        .where(F.col("hash") == hashed(F.col("bare"))))
-    # Equal bytes throughout a group mean that its smallest and largest text are one.
+    # Each text travels once per task that holds it, however many copies there are.
+    distinct = texts.select(bare.alias("bare")).select(hashed(F.col("bare")).alias("hash"), "bare").distinct()
     mixed = persist_run_table(
-        compared.groupBy("hash").agg(F.min("bare").alias("low"), F.max("bare").alias("high"))
-        .where("low <> high").select(F.col("hash").alias("mixed")), "exact-collisions")
-    if mixed.isEmpty():
-        rows = rows.withColumn("part", F.lit(""))
-    else:
-        divided = (compared.join(mixed, F.col("hash") == F.col("mixed"), "left_semi")
-                   .select(F.col("doc_id").alias("id"), F.col("hash").alias("h"), F.sha2("bare", 256).alias("sha"),
-                           F.col("bare").alias("part")).distinct())
-        rows = rows.join(divided, rows["doc_id"].eqNullSafe(divided["id"]) & (F.col("hash") == F.col("h"))
-                         & (F.col("text_sha256") == F.col("sha")), "left").select(
-            *rows.columns, F.coalesce("part", F.lit("")).alias("part"))
+        distinct.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select(F.col("hash").alias("mixed")), "exact-collisions")
+    part = F.lit("")
+    if not mixed.isEmpty():
+        # The 256-bit digest tells the texts of a mixed group apart.
+        rows = rows.join(mixed, F.col("hash") == F.col("mixed"), "left")
+        part = F.when(F.col("mixed").isNotNull(), F.col("text_sha256")).otherwise("")
+    rows = rows.withColumn("part", part)
     best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best")
     groups = rows.groupBy("hash", "part").agg(F.count("*").alias("group_size"), best).select(
         F.col("hash").alias("h"), F.col("part").alias("p"), "group_size", "best")
