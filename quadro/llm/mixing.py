@@ -103,12 +103,14 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate
         "whole", F.floor(F.col("rate") + 1e-9)).withColumn("part", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole")))
     # A further copy goes to the rows with the least draw per chance until the
     # words that the fractions promise are reached.
-    draw = F.when(F.col("part") > 0, F.least(uniform("doc_id", F.lit("mix")) / F.col("part"), F.lit(2.0))).otherwise(2.0)
+    # Draws from 2 on do not count: they are far above the one where this happens.
+    ratio = uniform("doc_id", F.lit("mix")) / F.col("part")
+    draw = F.when((F.col("part") > 0) & (ratio < 2), ratio).otherwise(2 + uniform("row"))
     drawn = persist_run_table(rated.withColumn("draw", draw).withColumn(
         "bucket", F.floor(F.col("draw") * buckets)).drop("base", "multiplier", "origin", "rate"), "mixing-draws")
     promised = drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("part")).alias("promised")).withColumnRenamed("source", "origin")
     placed = with_running_totals(drawn, ["source"], "bucket", [F.col("draw"), F.col("doc_id"), F.col("row")], {"before": F.col("size")})
-    further = (F.col("part") > 0) & (F.col("before") + F.col("size") / 2 < F.col("promised"))
+    further = (F.col("draw") < 2) & (F.col("before") + F.col("size") / 2 < F.col("promised"))
     chosen = persist_run_table(placed.join(promised, placed["source"].eqNullSafe(promised["origin"])).withColumn(
         "further", further).drop("origin", "bucket", "draw", "before"), "mixing-choice")
     return chosen.join(corrections(chosen), F.col("row") == F.col("corrected"), "left").withColumn(
