@@ -73,7 +73,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(F.col("part").alias("file"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start"))
-    return files.join(starts, F.col("part") == F.col("file")).select(
+    return files.join(F.broadcast(starts), F.col("part") == F.col("file")).select(
         "doc_id", (F.col("file_start") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
