@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.llm.common import whole_text, with_running_totals
-from quadro.llm.tokens import encoder
+from quadro.llm.tokens import encoder, sliced
 from quadro.session import persist_run_table
 from quadro.sources.tables import read_raw
 
@@ -39,7 +39,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, spaced: bool, end_id: int)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, end = encoder(tokenizer, spaced).encode, end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [np.frombuffer(encode_text(text.as_py()) + end, "<u4") for text in batch.column("text")]
             stored = [x.astype("<u2") if x.max() < 1 << 16 else x for x in ids]
             yield pa.RecordBatch.from_arrays(

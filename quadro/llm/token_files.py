@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from quadro.llm.common import whole_text
-from quadro.llm.tokens import encoder
+from quadro.llm.tokens import encoder, sliced
 from quadro.session import new_run_dir
 from quadro.sources.tables import read_raw
 
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, spaced: bool =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, end = encoder(tokenizer, spaced).encode, end_id.to_bytes(4, "little")
         part, done = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [encode_text(text.as_py()) + end for text in batch.column("text")]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.concatenate([[0], np.cumsum(counts)])

@@ -11,14 +11,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 
+import pyarrow as pa
+
 # Known pieces of a task; beyond that it starts afresh, which bounds memory.
 MOST_PIECES = 1_000_000
 # A space begins a piece unless such a character follows: white space would join it.
 JOINED_SPACE = re.compile(" (?![!-~¡-ᙿ])")
-# A Latin word, perhaps with one punctuation mark: the vocabulary's model takes it as it is.
-PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]?)")
+# A Latin word with the marks after it, perhaps before a line break and another such
+# word: the vocabulary's model takes each part as it is.
+PART = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)"
+PLAIN_WORDS = re.compile(rf"{PART}(?:(\n){PART})?")
+# Documents encoded at a time; bounds the ids in memory.
+SLICE = 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -46,18 +53,23 @@ class PieceEncoder(dict):
         self.model = self.tokenizer.model
         self.before = " " if spaced else ""
         self.letters = byte_letters()
+        self.space = self.letters[ord(" ")]
 
     def _plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _model_ids(self, word: str) -> bytes:
-        spelt = (word if self.before else word.lower()).encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+    def _model_ids(self, part: str) -> bytes:
+        if not part.isascii() or part == "\n":
+            space = self.space if part[0] == self.space else ""
+            part = space + part.removeprefix(self.space).encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if plain := PLAIN_WORD.fullmatch(piece):
-            mark = plain[1]
-            ids = self._model_ids(self.before + piece.removesuffix(mark)) + (self._model_ids(mark) if mark else b"")
+        if plain := PLAIN_WORDS.fullmatch(piece):
+            word, *others = filter(None, plain.groups())
+            ids = self._model_ids(self.space + word if self.before else word.lower())
+            if others:
+                ids += b"".join(map(self._model_ids, others))
         else:
             ids = self._plain(self.before + piece)
         self[piece] = ids
@@ -67,12 +79,21 @@ class PieceEncoder(dict):
         """The ids of ``text`` as unsigned 32-bit integers."""
         if self.before and JOINED_SPACE.search(text):
             return self._plain(text)
+        if not self.before:
+            text = text.replace("\n", " ")
         if len(self) > MOST_PIECES:
             self.clear()
         first, *pieces = text.split(" ")
         return self._plain(first) + b"".join(map(self.__getitem__, pieces))
 
 
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of few documents."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 @cache
 def encoder(path: str, spaced: bool) -> PieceEncoder:
     """The encoder of a worker process, kept between its tasks."""
