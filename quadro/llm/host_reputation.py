@@ -73,8 +73,13 @@ def strength(groups: DataFrame, bad: str, pages: str, mean: str) -> float:
     return min(STRENGTHS[1], max(STRENGTHS[0], (1 - likeness) / likeness)) if likeness > 0 else STRENGTHS[1]
 
 
-def shrunk(bad: str, pages: str, mean: str, weight: float) -> Column:
-    return (F.col(bad) + F.col(mean) * weight) / (F.col(pages) + weight)
+def shrunk(bad: Column, pages: Column, mean: Column, weight: float) -> Column:
+    return (bad + mean * weight) / (pages + weight)
+
+
+def others(upper: str, lower: str, mean: str, weight: float) -> Column:
+    """The shrunk share of bad pages in the upper level without those of the lower."""
+    return shrunk(F.col(f"{upper}_bad") - F.col(f"{lower}_bad"), F.col(f"{upper}_pages") - F.col(f"{lower}_pages"), F.col(mean), weight)
 
 
 def host_reputations(pages: DataFrame) -> DataFrame:
@@ -93,12 +98,13 @@ def host_reputations(pages: DataFrame) -> DataFrame:
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_pages").alias("suffix_pages"), F.sum("domain_bad").alias("suffix_bad"))
     bad, labelled = hosts.agg(F.coalesce(F.sum("host_bad"), F.lit(0)), F.coalesce(F.sum("host_pages"), F.lit(0))).first()
     suffixes = suffixes.withColumn("mean", F.lit((bad + 1) / (labelled + 2)))
-    suffixes = suffixes.select("suffix", shrunk("suffix_bad", "suffix_pages", "mean", strength(suffixes, "suffix_bad", "suffix_pages", "mean")).alias("suffix_mean"))
-    domains = domains.join(suffixes, "suffix")
-    domains = domains.select("suffix", "domain", shrunk("domain_bad", "domain_pages", "suffix_mean", strength(domains, "domain_bad", "domain_pages", "suffix_mean")).alias("domain_mean"))
-    hosts = hosts.join(domains, ["suffix", "domain"])
+    suffix_weight = strength(suffixes, "suffix_bad", "suffix_pages", "mean")
+    # A level's prior leaves out its own pages, or they would count twice.
+    domains = domains.join(suffixes, "suffix").withColumn("suffix_mean", others("suffix", "domain", "mean", suffix_weight))
+    domain_weight = strength(domains, "domain_bad", "domain_pages", "suffix_mean")
+    hosts = hosts.join(domains, ["suffix", "domain"]).withColumn("domain_mean", others("domain", "host", "suffix_mean", domain_weight))
     weight = strength(hosts, "host_bad", "host_pages", "domain_mean")
-    mean = shrunk("host_bad", "host_pages", "domain_mean", weight)
+    mean = shrunk(F.col("host_bad"), F.col("host_pages"), F.col("domain_mean"), weight)
     return hosts.select("host", mean.alias("bad_share"),
                         (mean - BOUND * F.sqrt(mean * (1 - mean) / (F.col("host_pages") + weight + 1))).alias("bad_share_bound"))
 
