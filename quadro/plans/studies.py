@@ -286,6 +286,13 @@ def coexistence_trend(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ correlation table
 CONTEXT_INDICATORS = ["pib_per_capita", "taxa_alfabetizacao", "prop_mat_em_integral", "qt_mat_prof_tec"]
+# Study and outcome -> the indicators correlated with it.
+CORRELATED = {
+    ("fulltime_change", "delta_saeb_2019_2023"): ["delta_prop_mat_em_integral_2019_2023"],
+    ("structure_change", "delta_saeb_2019_2023"): list(STRUCTURE_OUTPUT.values()),
+    ("context_level", "media_saeb_2023"): CONTEXT_INDICATORS,
+    ("context_delta", "delta_saeb_2021_2023"): CONTEXT_INDICATORS,
+}
 
 
 def correlation_table_frame(m: Models, ft: DataFrame | None = None, sc: DataFrame | None = None,
@@ -300,26 +307,23 @@ def correlation_table_frame(m: Models, ft: DataFrame | None = None, sc: DataFram
     sc = sc if sc is not None else structure_change_frame(m)
     cs = cs if cs is not None else context_snapshot_frame(m)
 
-    def long(df: DataFrame, analysis: str, outcome: str, indicators: list[str]) -> DataFrame:
-        return df.select(
-            F.lit(analysis).alias("analise"), F.lit(outcome).alias("desfecho"),
-            F.explode(F.array(*[
-                F.struct(F.lit(i).alias("indicador"), F.col(i).cast("double").alias("x")) for i in indicators
-            ])).alias("_p"),
-            F.col(outcome).cast("double").alias("y"),
-        ).select("analise", "desfecho", "_p.indicador", "_p.x", "y")
+    def long(df: DataFrame, analysis: str, outcome: str) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(i).alias("indicador"), F.col(i).cast("double").alias("x"))
+                          for i in CORRELATED[analysis, outcome]))
+        return df.select(F.lit(analysis).alias("analise"), F.lit(outcome).alias("desfecho"), F.inline(pairs),
+                         F.col(outcome).cast("double").alias("y"))
 
     stacked = (
-        long(ft, "fulltime_change", "delta_saeb_2019_2023", ["delta_prop_mat_em_integral_2019_2023"])
-        .unionByName(long(sc, "structure_change", "delta_saeb_2019_2023", list(STRUCTURE_OUTPUT.values())))
-        .unionByName(long(cs, "context_level", "media_saeb_2023", CONTEXT_INDICATORS))
-        .unionByName(long(cs.where(F.col("delta_saeb_2021_2023").isNotNull()), "context_delta",
-                          "delta_saeb_2021_2023", CONTEXT_INDICATORS))
+        long(ft, "fulltime_change", "delta_saeb_2019_2023")
+        .unionByName(long(sc, "structure_change", "delta_saeb_2019_2023"))
+        .unionByName(long(cs, "context_level", "media_saeb_2023"))
+        .unionByName(long(cs.where(F.col("delta_saeb_2021_2023").isNotNull()), "context_delta", "delta_saeb_2021_2023"))
     )
     stacked = persist_run_table(stacked, "correlation_pairs")
     stats = spearman_by_group(stacked, "x", "y", ["analise", "desfecho", "indicador"])
     # every analysis and indicator gets a row, even with no complete pair
-    frame = stacked.select("analise", "desfecho", "indicador").distinct()
+    frame = m.spark.createDataFrame([(*study, i) for study, indicators in CORRELATED.items() for i in indicators],
+                                    "analise string, desfecho string, indicador string")
     return frame.join(stats, ["analise", "desfecho", "indicador"], "left").select(
         "analise", "desfecho", "indicador", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "pearson", "spearman",
     ).orderBy("analise", "indicador")

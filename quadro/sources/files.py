@@ -75,29 +75,10 @@ def checksum_manifest(spark: SparkSession, root: str) -> DataFrame:
 def write_manifest(spark: SparkSession, root: str, manifest: DataFrame) -> str:
     """Write ``<sha256>  <caminho>`` lines in row order to SHA256SUMS at the
     root, streamed a partition at a time (driver memory stays bounded). An
-    existing manifest is kept when identical and otherwise refused, never
-    replaced."""
-    import hashlib
-
-    rows = manifest.select("sha256", "caminho")
-
-    def lines():
-        for r in rows.toLocalIterator():
-            yield f"{r['sha256']}  {r['caminho']}\n".encode("utf-8")
-
+    earlier manifest is replaced: it describes files as they were."""
     fs, base = filesystem(root)
     path = f"{base.rstrip('/')}/{MANIFEST_NAME}"
-    if fs.get_file_info(path).type == pafs.FileType.File:
-        new, old = hashlib.sha256(), hashlib.sha256()
-        for line in lines():
-            new.update(line)
-        with fs.open_input_stream(path, compression=None) as s:
-            while chunk := s.read(_CHUNK):
-                old.update(chunk)
-        if new.digest() == old.digest():
-            return path
-        raise FileExistsError(f"{path} exists with different content; not replaced")
     with fs.open_output_stream(path, compression=None) as out:
-        for line in lines():
-            out.write(line)
+        for r in manifest.select("sha256", "caminho").toLocalIterator():
+            out.write(f"{r['sha256']}  {r['caminho']}\n".encode())
     return path

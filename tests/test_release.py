@@ -41,7 +41,10 @@ def test_checksum_manifest_matches_hashlib_and_includes_hidden_and_empty(spark):
         assert r.sha256 == hashlib.sha256(payloads[r.caminho]).hexdigest() and r.bytes == len(payloads[r.caminho])
     lines = open(f"{root}/SHA256SUMS").read().splitlines()
     assert lines[0] == f"{first[0].sha256}  {first[0].caminho}"
-    files.write_manifest(spark, root, files.checksum_manifest(spark, root))  # identical: kept
+    with open(f"{root}/z.txt", "wb") as fh:
+        fh.write(b"changed")
+    files.write_manifest(spark, root, files.checksum_manifest(spark, root))  # a stale manifest is replaced
+    assert f"{hashlib.sha256(b'changed').hexdigest()}  z.txt" in open(f"{root}/SHA256SUMS").read().splitlines()
 
 
 def test_documents_round_trip_keeps_nulls_and_accents(spark):
@@ -67,14 +70,32 @@ def test_upsert_documents_job_is_idempotent(spark, sf0001):
     assert out.where("ano = 2023").count() == gdp.where("ano = 2023").count()
 
 
-def test_publish_rerun_changes_nothing(spark, sf0001):
-    from quadro.plans.models import Models
+def test_publication_restarts_and_keeps_earlier_documents(spark):
+    """A store with made-up tables: run-10 builds on run-9, an interrupted
+    attempt is not read, and the same run can be started again."""
+    from types import SimpleNamespace
+
+    def tables(year: int) -> dict:
+        row = spark.createDataFrame([(year, "1", year * 2)], "ano int, id_municipio string, v int")
+        return {"srv_municipio_ano_nem": row}
 
-    m = Models(spark, sf0001, materialize=True)
     store = tempfile.mkdtemp(prefix="run-pub-")
-    first = {(r.destino, r.colecao): r.linhas for r in publish.publish(m, store, "run-0001").collect()}
-    second = {(r.destino, r.colecao): r.linhas for r in publish.publish(m, store, "run-0002").collect()}
-    assert first == second
-    a = spark.read.parquet(f"{store}/documents/srv_municipio_ano_nem/run-0001")
-    b = spark.read.parquet(f"{store}/documents/srv_municipio_ano_nem/run-0002")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    none = spark.createDataFrame([], "tipo string, origem_id string, destino_id string, v int")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(publish.graph, "vertices", lambda m: {})
+        patch.setattr(publish.graph, "edges", lambda m: {"PERTENCE_A": none})
+
+        def run(name: str, year: int) -> int:
+            model = SimpleNamespace(spark=spark, serving_tables=lambda: tables(year))
+            return {r.colecao: r.linhas for r in publish.publish(model, store, name).collect()}["srv_municipio_ano_nem"]
+
+        assert [run("run-9", 2023), run("run-10", 2024)] == [1, 2]
+        patch.setattr(publish.graph, "edges", lambda m: {"PERTENCE_A": none.withColumn("v", F.raise_error(F.lit("lost")).cast("int")).union(
+            spark.createDataFrame([("a", "b", "c", 1)], none.schema).withColumn("v", F.raise_error(F.lit("lost")).cast("int")))})
+        with pytest.raises(Exception, match="lost"):
+            run("run-11", 2025)
+        patch.setattr(publish.graph, "edges", lambda m: {"PERTENCE_A": none})
+        assert [run("run-11", 2026), run("run-11", 2026)] == [3, 3]
+        with pytest.raises(KeyError):
+            publish.publish(SimpleNamespace(spark=spark, serving_tables=lambda: {}["missing"]), store, "run-12")
+    assert [number for number, _ in publish.committed_runs(store)] == [9, 10, 11, 11]
