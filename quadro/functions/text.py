@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -10,16 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# Family of a raw file, decided by the first keyword rule its lower-cased path
-# matches: (family, keywords found anywhere in the path, file-name prefixes).
-FAMILY_RULES = (
-    ("saeb", ("saeb",), ()),
-    ("censo_escolar", ("censo_escolar",), ("tabela_",)),
-    ("pib", ("pib",), ()),
-    ("ibge", ("ibge", "alfabetizacao"), ()),
-)
-OTHER_FAMILY = "outros"
-
 # Correlation strength: (upper bound of |r|, label); at or above the last bound
 # the label is STRONG_LABEL.
 STRENGTH_BOUNDS = ((0.10, "muito fraca"), (0.30, "fraca"), (0.50, "moderada"))
@@ -84,21 +75,11 @@ def tag_path_year(path: str | Column) -> Column:
     return F.when(found != "", found.cast("int"))
 
 
-def tag_path_family(path: str | Column, name: str | Column | None = None) -> Column:
-    """Source family of a file by the ordered keyword rules of FAMILY_RULES."""
-    text = F.lower(_col(path))
-    fname = F.lower(_col(name)) if name is not None else F.regexp_extract(text, r"([^/]*)$", 1)
-    expr = None
-    for family, keywords, prefixes in FAMILY_RULES:
-        cond = None
-        for kw in keywords:
-            hit = text.contains(kw)
-            cond = hit if cond is None else cond | hit
-        for prefix in prefixes:
-            hit = fname.startswith(prefix)
-            cond = hit if cond is None else cond | hit
-        expr = (F.when if expr is None else expr.when)(cond, F.lit(family))
-    return expr.otherwise(F.lit(OTHER_FAMILY))
+def tag_path_family(path: str | Column, families: Mapping[str, str]) -> Column:
+    """The family of the first pattern of ``families`` (pattern -> family)
+    found in the path, whatever its case; NULL when there is none."""
+    return F.coalesce(F.lit(None).cast("string"), *(
+        F.when(_col(path).rlike(f"(?i){pattern}"), F.lit(family)) for pattern, family in families.items()))
 
 
 def strength_label(r: str | Column) -> Column:

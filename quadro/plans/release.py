@@ -3,6 +3,8 @@ quality and join-cardinality reports, and its checksum manifest."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +15,19 @@ from quadro.session import new_run_dir
 from quadro.sources import files
 from quadro.sources.sinks import write_csv, write_parquet_release
 
-MUNICIPAL = [t for t in SERVING_KEYS if t.startswith("srv_municipio")]
-SCHOOL = [t for t in SERVING_KEYS if t.startswith("srv_escola")]
-GRAIN = {t: ("municipio/ano" if t in MUNICIPAL else "escola/ano") for t in SERVING_KEYS}
+SCHOOL = [t for t, keys in SERVING_KEYS.items() if "id_escola" in keys]
+GRAIN = {t: ("escola/ano" if t in SCHOOL else "municipio/ano") for t in SERVING_KEYS}
 
 
 def relationships() -> list[tuple[str, str, str, list[str]]]:
-    """The declared joins between published tables: (source, target,
-    expected cardinality, keys). Same-grain pairs are 1:0..1; a school table
-    to a municipal table is N:0..1 on (ano, id_municipio)."""
-    pairs = []
-    for group, keys in ((MUNICIPAL, ["ano", "id_municipio"]), (SCHOOL, ["ano", "id_municipio", "id_escola"])):
-        for i, a in enumerate(group):
-            for b in group[i + 1:]:
-                pairs.append((a, b, "1:0..1", keys))
-    for a in SCHOOL:
-        for b in MUNICIPAL:
-            pairs.append((a, b, "N:0..1", ["ano", "id_municipio"]))
-    return pairs
+    """The joins that the published tables' keys allow: (source, target,
+    expected cardinality, keys). The finer table is the source; it has many rows
+    per row of a coarser one and at most one per row of an equally fine one."""
+    finest_first = sorted(SERVING_KEYS, key=lambda t: -len(SERVING_KEYS[t]))
+    return [
+        (source, target, "1:0..1" if len(SERVING_KEYS[source]) == len(SERVING_KEYS[target]) else "N:0..1", list(SERVING_KEYS[target]))
+        for source, target in combinations(finest_first, 2)
+    ]
 
 
 def quality_report(source: dict[str, DataFrame], released: dict[str, DataFrame]) -> DataFrame:

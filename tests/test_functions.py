@@ -72,7 +72,8 @@ def test_clean_code_pads_short_and_keeps_blank_missing(spark):
 def test_tag_path_year_and_family(spark):
     paths = ["saeb_2021/saeb_resultados.csv", "censo_escolar_2025/Tabela_Escola.csv.gz", "x/tabela_turma.csv",
              "seeds/ibge_pib.csv", "br_ibge_censo_2022_alfabetizacao/p.csv", "misc/file.csv"]
+    families = {"saeb": "saeb", "censo_escolar|/tabela_": "censo_escolar", "pib": "pib", "ibge": "ibge"}
     df = spark.createDataFrame([(p,) for p in paths], "p string")
-    got = df.select(tag_path_year("p").alias("y"), tag_path_family("p").alias("f")).collect()
+    got = df.select(tag_path_year("p").alias("y"), tag_path_family("p", families).alias("f")).collect()
     assert [r.y for r in got] == [2021, 2025, None, None, 2022, None]
-    assert [r.f for r in got] == ["saeb", "censo_escolar", "censo_escolar", "pib", "ibge", "outros"]
+    assert [r.f for r in got] == ["saeb", "censo_escolar", "censo_escolar", "pib", "ibge", None]

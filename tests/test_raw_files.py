@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quadro.plans import raw_files, studies
+from quadro.plans import catalog, raw_files, studies
 
 
 def test_long_headers_late_accents_and_odd_names(spark, tmp_path):
@@ -21,7 +21,7 @@ def test_long_headers_late_accents_and_odd_names(spark, tmp_path):
     os.makedirs(tmp_path / "censo 2024")
     for name, data in contents.items():
         (tmp_path / name).write_bytes(data)
-    catalog = {r.caminho: r for r in raw_files.file_catalog_frame(spark, str(tmp_path)).collect()}
+    catalog = {r.caminho: r for r in raw_files.file_catalog_frame(spark, str(tmp_path), {"^censo": "censo"}).collect()}
     found = {name: (r.encoding, r.delimitador, r.n_colunas) for name, r in catalog.items()}
     assert found == {
         "censo 2024/D.CSV": ("utf-8", ";", 426), "censo 2024/_late.csv.gz": ("ISO-8859-1", ";", 2),
@@ -38,3 +38,12 @@ def test_correlations_have_a_row_for_every_indicator_of_empty_studies(spark, sf0
     empty = [f(m).where(F.lit(False)) for f in (studies.fulltime_change_frame, studies.structure_change_frame, studies.context_snapshot_frame)]
     rows = studies.correlation_table_frame(m, *empty).collect()
     assert len(rows) == 14 and all(r.n == 0 and r.pearson is None and r.spearman is None for r in rows)
+
+
+def test_identifier_classes(spark):
+    columns = spark.createDataFrame([("f", "saeb", c) for c in ("CO_MUNICIPIO", "ID_ALUNO", "CO_X", "MEDIA")] + [("g", "censo", "ID_OUTRO")],
+                                    "arquivo string, familia string, coluna string")
+    dictionary = spark.createDataFrame([("CO_X", "Código Mascarado", "d")], "column string, description string, dictionary_file string")
+    rows = catalog.classify_identifiers_frame(columns, dictionary, ["mascarado"], ["saeb"]).collect()
+    assert {r.coluna: r.codigo_status for r in rows} == {
+        "CO_MUNICIPIO": "chave_conhecida", "ID_ALUNO": "sensivel", "CO_X": "mascarado", "MEDIA": "nao_codigo", "ID_OUTRO": "indeterminado"}
