@@ -138,11 +138,11 @@ _CACHE_LOCK = threading.Lock()
 
 
 def folder_signature(root: str) -> tuple:
-    """Names, sizes and modification times of the folder's entries (driver
-    metadata, one entry per table)."""
+    """Paths, sizes and modification times of all files below the folder
+    (driver metadata), so a file added to a partition counts as a change."""
     fs, base = filesystem(root)
-    infos = fs.get_file_info(pafs.FileSelector(base.rstrip("/"), recursive=False))
-    return tuple(sorted((i.base_name, i.size, i.mtime_ns) for i in infos))
+    infos = fs.get_file_info(pafs.FileSelector(base.rstrip("/"), recursive=True))
+    return tuple(sorted((i.path, i.size or 0, i.mtime_ns) for i in infos))
 
 
 def models_for(spark: SparkSession, root: str, materialize: bool = False) -> "Models":

@@ -3,6 +3,7 @@
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadro.plans import catalog, raw_files, studies
@@ -40,6 +41,24 @@ def test_correlations_have_a_row_for_every_indicator_of_empty_studies(spark, sf0
     assert len(rows) == 14 and all(r.n == 0 and r.pearson is None and r.spearman is None for r in rows)
 
 
+@pytest.mark.parametrize("line", ["1", "1,2,3"])  # made-up malformed lines
+def test_strict_scan_fails_whichever_columns_are_read(spark, tmp_path, line):
+    from quadro.sources.csv import scan_csv_strict
+
+    (tmp_path / "t.csv").write_text(f"A,B\n1,2\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        scan_csv_strict(spark, str(tmp_path / "t.csv")).select("A").collect()
+
+
+def test_a_file_added_to_a_partition_changes_the_signature(tmp_path):
+    from quadro.plans.models import folder_signature
+
+    os.makedirs(tmp_path / "t.parquet" / "ano=2023" / "inner")
+    before = folder_signature(str(tmp_path))
+    (tmp_path / "t.parquet" / "ano=2023" / "inner" / "part-1").write_bytes(b"x")
+    assert folder_signature(str(tmp_path)) != before
+
+
 def test_identifier_classes(spark):
     columns = spark.createDataFrame([("f", "saeb", c) for c in ("CO_MUNICIPIO", "ID_ALUNO", "CO_X", "MEDIA")] + [("g", "censo", "ID_OUTRO")],
                                     "arquivo string, familia string, coluna string")
