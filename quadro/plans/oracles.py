@@ -1648,3 +1648,93 @@ FROM (
 
 
 JOIN_CARDINALITY_REPORT_SQL = _join_cardinality_report_sql()
+
+TERRITORIAL_REPORT_SQL = f"""
+WITH sy AS (
+    SELECT s.*, d.sigla_uf, d.nome_regiao FROM ({BUILD_SCHOOL_YEAR_SQL}) s
+    LEFT JOIN municipio_diretorio d ON s.id_municipio = d.id_municipio WHERE ano IS NOT NULL
+), t AS (
+    SELECT 'uf' AS nivel, sigla_uf AS territorio, * FROM sy WHERE sigla_uf IS NOT NULL
+    UNION ALL SELECT 'regiao', nome_regiao, * FROM sy WHERE nome_regiao IS NOT NULL
+    UNION ALL SELECT 'pais', 'Brasil', * FROM sy
+), g AS (
+    SELECT ano, nivel, territorio, count(DISTINCT id_escola) AS qt_escolas,
+           count(DISTINCT CASE WHEN in_med_compat = 1 THEN id_escola END) AS qt_escolas_em,
+           coalesce(sum(qt_mat_med_compat), 0)::BIGINT AS qt_mat_med,
+           coalesce(sum(qt_mat_med_int_compat), 0)::BIGINT AS qt_mat_med_int,
+           coalesce(sum(qt_mat_prof_tec_compat), 0)::BIGINT AS qt_mat_prof_tec
+    FROM t GROUP BY ano, nivel, territorio
+)
+SELECT *, qt_mat_med_int::DOUBLE / nullif(qt_mat_med, 0) AS prop_mat_em_integral,
+       qt_escolas_em::DOUBLE / nullif(qt_escolas, 0) AS prop_escolas_em
+FROM g
+"""
+
+ADOPTION_EVENT_STUDY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({BUILD_SCHOOL_YEAR_SQL}) s WHERE in_med_compat = 1 AND ano IS NOT NULL),
+a AS (
+    SELECT id_escola, min(ano) FILTER (WHERE in_em_tempo_integral_compat = 1) AS adocao
+    FROM r GROUP BY id_escola HAVING min(ano) < adocao
+)
+SELECT r.ano - a.adocao AS anos_desde_adocao, count(DISTINCT r.id_escola) AS qt_escolas, avg(qt_mat_med) AS media_mat_med,
+       avg(qt_mat_prof_tec) AS media_mat_prof_tec,
+       sum(coalesce(qt_mat_med_int, 0))::DOUBLE / nullif(sum(coalesce(qt_mat_med, 0)), 0) AS prop_mat_em_integral
+FROM r JOIN a ON r.id_escola = a.id_escola GROUP BY 1
+"""
+
+
+def _text_key(keys: list[str]) -> str:
+    """Key values as text joined by '|', NULL written as \\N."""
+    return " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in keys)
+
+
+def _check_staged_measures_sql() -> str:
+    demographic = ["domicilios", "populacao", "idade_mediana", "razao_sexo", "indice_envelhecimento", "populacao_indigena",
+                   "populacao_indigena_terra_indigena", "populacao_quilombola", "populacao_quilombola_territorio_quilombola"]
+    school = ["ano", "id_escola"]
+    counts_2025 = {"land_enrolments_2025": (LAND_ENROLMENTS_2025_SQL, "ENROLMENT_2025_COUNTS"),
+                   "land_classes_2025": (LAND_CLASSES_2025_SQL, "CLASS_2025_COUNTS"),
+                   "land_teachers_2025": (LAND_TEACHERS_2025_SQL, "TEACHER_2025_COUNTS"),
+                   "land_managers_2025": (LAND_MANAGERS_2025_SQL, "MANAGER_2025_COUNTS")}
+    measured = [
+        ("land_gdp", LAND_GDP_SQL, ["pib"], ["id_municipio", "ano"]),
+        ("land_literacy", LAND_LITERACY_SQL, ["populacao"], ["id_municipio", "cor_raca", "sexo", "grupo_idade", "alfabetizacao"]),
+        ("land_demographics", LAND_DEMOGRAPHICS_SQL, demographic, ["id_municipio"]),
+        ("land_technical_courses", LAND_TECHNICAL_COURSES_SQL, _satellite_counts("COURSE_COUNTS"),
+         [*school, "id_area_curso_profissional", "co_curso_educ_profissional"]),
+        *((t, sql, _satellite_counts(spec), school) for t, (sql, spec) in counts_2025.items()),
+    ]
+    parts = [f"SELECT '{t}' AS tabela, 'nao_negativo' AS regra, '{c}' AS coluna, {_text_key(keys)} AS chave, {c}::DOUBLE AS valor "
+             f"FROM ({sql}) x WHERE {c} < 0" for t, sql, columns, keys in measured for c in columns]
+    parts += [f"SELECT '{t}', 'chave_unica', 'ano|id_escola', {_text_key(school)}, count(*)::DOUBLE FROM ({sql}) x "
+              "GROUP BY ano, id_escola HAVING count(*) > 1" for t, (sql, _) in counts_2025.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_STAGED_MEASURES_SQL = _check_staged_measures_sql()
+
+
+def _check_municipal_rollups_sql() -> str:
+    census = {"build_municipal_supply": BUILD_MUNICIPAL_SUPPLY_SQL, "build_municipal_reform": BUILD_MUNICIPAL_REFORM_SQL,
+              "build_municipal_technical": BUILD_MUNICIPAL_TECHNICAL_SQL}
+    tables = census | {"build_municipal_context": BUILD_MUNICIPAL_CONTEXT_SQL, "build_municipal_panel": BUILD_MUNICIPAL_PANEL_SQL}
+    sums = [f"""
+SELECT 'build_municipal_supply' AS tabela, 'soma' AS regra, coalesce(s.ano, m.ano) AS ano,
+       coalesce(s.id_municipio, m.id_municipio) AS id_municipio, '{c}' AS coluna, s.v AS esperado, m.v AS encontrado
+FROM (SELECT ano, id_municipio, sum(coalesce({c}_compat, 0))::BIGINT AS v FROM ({BUILD_SCHOOL_YEAR_SQL}) x GROUP BY ALL) s
+FULL JOIN (SELECT ano, id_municipio, coalesce({c}, 0)::BIGINT AS v FROM ({BUILD_MUNICIPAL_SUPPLY_SQL}) x) m
+ON s.ano IS NOT DISTINCT FROM m.ano AND s.id_municipio IS NOT DISTINCT FROM m.id_municipio
+WHERE s.v IS DISTINCT FROM m.v""" for c in ("qt_mat_med", "qt_tur_med", "qt_doc_med", "qt_mat_prof_tec")]
+    known = "WHERE id_municipio IN (SELECT id_municipio FROM censo_municipio)"
+    coverage = [f"""
+SELECT * FROM (
+    SELECT '{t}', 'cobertura', y.ano::INTEGER, NULL::VARCHAR, 'id_municipio',
+           (CASE WHEN {t in census} AND y.ano < 2025 THEN (SELECT count(*) FROM municipio_diretorio {known})
+                 ELSE (SELECT count(*) FROM municipio_diretorio) END)::BIGINT AS esperado,
+           count(DISTINCT x.id_municipio)::BIGINT AS encontrado
+    FROM range(2019, 2026) y(ano) LEFT JOIN ({sql}) x ON x.ano = y.ano GROUP BY y.ano
+) c WHERE esperado <> encontrado""" for t, sql in tables.items()]
+    return "\nUNION ALL".join(sums + coverage)
+
+
+CHECK_MUNICIPAL_ROLLUPS_SQL = _check_municipal_rollups_sql()

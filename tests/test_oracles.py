@@ -2,7 +2,7 @@
 
 import pytest
 
-from quadro.plans import catalog, graph, oracles, profiles, staging, studies
+from quadro.plans import catalog, graph, model_checks, oracles, profiles, staging, studies, trends
 from tests.conftest import as_bag, assert_same_rows, duck
 
 CASES = {
@@ -77,10 +77,16 @@ CASES = {
     "run_quality_suite": (None, oracles.RUN_QUALITY_SUITE_SQL),
     "release_quality_report": (None, oracles.RELEASE_QUALITY_REPORT_SQL),
     "join_cardinality_report": (None, oracles.JOIN_CARDINALITY_REPORT_SQL),
+    "territorial_report": (trends.territorial_report, oracles.TERRITORIAL_REPORT_SQL),
+    "adoption_event_study": (trends.adoption_event_study, oracles.ADOPTION_EVENT_STUDY_SQL),
+    "check_staged_measures": (model_checks.check_staged_measures, oracles.CHECK_STAGED_MEASURES_SQL),
+    "check_municipal_rollups": (model_checks.check_municipal_rollups, oracles.CHECK_MUNICIPAL_ROLLUPS_SQL),
 }
 
 
 def _query(name):
+    if CASES[name][0] is not None:
+        return CASES[name][0]
     if name == "incremental_census_landing":
         from quadro.streaming.census_landing import incremental_census_landing
 
@@ -101,7 +107,6 @@ def _query(name):
         from quadro.plans import checks
 
         return getattr(checks, name)
-    return CASES[name][0]
 
 
 # A revision batch that repeats a key must be rejected; the odd tables have one.
