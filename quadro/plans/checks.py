@@ -1,4 +1,4 @@
-"""The data tests of the staged and intermediate tables.
+"""The data tests of the staged tables, and the suite that tests all models.
 
 Each ``check_*`` job returns its violations (empty passes). The suite runs
 them all in one Spark job — each check reduced to a count and unioned — and
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadro.operators import quality as q
 from quadro.operators.reshape import union_vintages
-from quadro.plans import specs
+from quadro.plans import model_checks, specs
 from quadro.plans.models import Models, models_for
 
 SCHOOL_ID_CHECKED = ["ano", "co_uf", "sg_uf", "id_municipio", "id_escola"]
@@ -183,6 +183,9 @@ CHECKS = {
     "check_coverage": coverage_violations,
     "check_structural_nulls": structural_null_violations,
     "check_reconciliation": reconciliation_violations,
+    "check_staged_measures": model_checks.staged_measure_violations,
+    "check_municipal_rollups": model_checks.rollup_violations,
+    "check_model_rules": lambda m: model_checks.rule_violations(model_checks.model_tables(m)),
 }
 
 
@@ -246,4 +249,4 @@ def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run every data test over all models; one verdict per check."""
-    return quality_suite(models_for(spark, root))
+    return quality_suite(models_for(spark, root, materialize=True))

@@ -1566,17 +1566,6 @@ SELECT ano, count(*)::BIGINT AS escolas_em_tecnico, avg(tem_em_e_tecnico_no_mesm
 FROM ({SERVE_SCHOOL_COMBINED_SQL}) c GROUP BY ano
 """
 
-RUN_QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS verificacao, count(*)::BIGINT AS linhas_violadas, count(*) = 0 AS aprovado FROM ({sql}) x"
-    for name, sql in (
-        ("check_not_null", CHECK_NOT_NULL_SQL), ("check_unique_keys", CHECK_UNIQUE_KEYS_SQL),
-        ("check_accepted_values", CHECK_ACCEPTED_VALUES_SQL), ("check_relationships", CHECK_RELATIONSHIPS_SQL),
-        ("check_ranges", CHECK_RANGES_SQL), ("check_band_ranges", CHECK_BAND_RANGES_SQL),
-        ("check_row_counts", CHECK_ROW_COUNTS_SQL), ("check_coverage", CHECK_COVERAGE_SQL),
-        ("check_structural_nulls", CHECK_STRUCTURAL_NULLS_SQL), ("check_reconciliation", CHECK_RECONCILIATION_SQL),
-    )
-)
-
 
 def _release_quality_report_sql() -> str:
     tables = [
@@ -1738,3 +1727,55 @@ SELECT * FROM (
 
 
 CHECK_MUNICIPAL_ROLLUPS_SQL = _check_municipal_rollups_sql()
+
+
+def _check_model_rules_sql() -> str:
+    town, school = ["ano", "id_municipio"], ["ano", "id_municipio", "id_escola"]
+    source = ("fonte_censo", "'microdados_ed_basica_2019_2024', 'tabelas_tematicas_2025'")
+    period = ("periodo_nem", "'pre_nem', 'implementacao_nem', 'pos_nem'")
+    exam, history = ("ano_saeb", "2019, 2021, 2023"), ("tem_historico_tecnico_no_ano", "0, 1")
+    has_exam, offer, both = ("tem_saeb_no_ano_flag", "0, 1"), ("in_oferta_curso_tecnico", "0, 1"), ("tem_em_e_tecnico_no_mesmo_ano", "0, 1")
+    models = {
+        "build_school_year": (BUILD_SCHOOL_YEAR_SQL, school, [source, period]),
+        "build_school_year_courses": (BUILD_SCHOOL_YEAR_COURSES_SQL, school, [period, offer]),
+        "build_municipal_context": (BUILD_MUNICIPAL_CONTEXT_SQL, town, [period]),
+        "build_municipal_exam": (BUILD_MUNICIPAL_EXAM_SQL, town, [period]),
+        "build_municipal_exam_cycle": (BUILD_MUNICIPAL_EXAM_CYCLE_SQL, town, [period, exam]),
+        "build_municipal_supply": (BUILD_MUNICIPAL_SUPPLY_SQL, town, [period]),
+        "build_municipal_reform": (BUILD_MUNICIPAL_REFORM_SQL, town, [period]),
+        "build_municipal_technical": (BUILD_MUNICIPAL_TECHNICAL_SQL, town, [period, history]),
+        "build_municipal_panel": (BUILD_MUNICIPAL_PANEL_SQL, town, [period, has_exam, history]),
+        "serve_municipal_panel": (SERVE_MUNICIPAL_PANEL_SQL, town, [period, has_exam, history]),
+        "serve_municipal_reform": (SERVE_MUNICIPAL_REFORM_SQL, town, [period, has_exam]),
+        "serve_municipal_technical": (SERVE_MUNICIPAL_TECHNICAL_SQL, town, [period, history]),
+        "serve_school_secondary": (SERVE_SCHOOL_SECONDARY_SQL, school, [source, period, has_exam]),
+        "serve_school_technical": (SERVE_SCHOOL_TECHNICAL_SQL, school, [period, has_exam, offer]),
+        "serve_school_combined": (SERVE_SCHOOL_COMBINED_SQL, school, [source, period, has_exam, offer, both]),
+    }
+    parts = []
+    for name, (_, keys, accepted) in models.items():
+        start = f"SELECT '{name}' AS tabela"
+        parts += [f"{start}, 'nao_nulo' AS regra, '{k}' AS coluna, '\\N' AS valor, count(*)::BIGINT AS n FROM {name} "
+                  f"WHERE {k} IS NULL HAVING count(*) > 0" for k in keys]
+        parts.append(f"{start}, 'chave_unica', '{'|'.join(keys)}', {_text_key(keys)}, count(*)::BIGINT FROM {name} "
+                     f"GROUP BY {', '.join(keys)} HAVING count(*) > 1")
+        parts += [f"{start}, 'valor_aceito', '{c}', {c}::VARCHAR, count(*)::BIGINT FROM {name} WHERE {c} NOT IN ({values}) GROUP BY {c}"
+                  for c, values in accepted]
+    stored = ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, (sql, _, _) in models.items())
+    return f"WITH {stored}\n" + "\nUNION ALL\n".join(parts)
+
+
+CHECK_MODEL_RULES_SQL = _check_model_rules_sql()
+
+RUN_QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS verificacao, count(*)::BIGINT AS linhas_violadas, count(*) = 0 AS aprovado FROM ({sql}) x"
+    for name, sql in (
+        ("check_not_null", CHECK_NOT_NULL_SQL), ("check_unique_keys", CHECK_UNIQUE_KEYS_SQL),
+        ("check_accepted_values", CHECK_ACCEPTED_VALUES_SQL), ("check_relationships", CHECK_RELATIONSHIPS_SQL),
+        ("check_ranges", CHECK_RANGES_SQL), ("check_band_ranges", CHECK_BAND_RANGES_SQL),
+        ("check_row_counts", CHECK_ROW_COUNTS_SQL), ("check_coverage", CHECK_COVERAGE_SQL),
+        ("check_structural_nulls", CHECK_STRUCTURAL_NULLS_SQL), ("check_reconciliation", CHECK_RECONCILIATION_SQL),
+        ("check_staged_measures", CHECK_STAGED_MEASURES_SQL), ("check_municipal_rollups", CHECK_MUNICIPAL_ROLLUPS_SQL),
+        ("check_model_rules", CHECK_MODEL_RULES_SQL),
+    )
+)

@@ -80,6 +80,7 @@ CASES = {
     "territorial_report": (trends.territorial_report, oracles.TERRITORIAL_REPORT_SQL),
     "adoption_event_study": (trends.adoption_event_study, oracles.ADOPTION_EVENT_STUDY_SQL),
     "check_staged_measures": (model_checks.check_staged_measures, oracles.CHECK_STAGED_MEASURES_SQL),
+    "check_model_rules": (model_checks.check_model_rules, oracles.CHECK_MODEL_RULES_SQL),
     "check_municipal_rollups": (model_checks.check_municipal_rollups, oracles.CHECK_MUNICIPAL_ROLLUPS_SQL),
 }
 
@@ -139,7 +140,11 @@ def test_exam_bands_long_counts_match_non_null_cells(spark, sf001):
     assert long.count() == cells.agg(F.sum("n")).first()[0]
 
 
-@pytest.mark.parametrize("name", sorted(n for n in CASES if n.startswith("check_")))
+# Correct models have no such faults at any size; tests/test_model_checks.py plants them.
+MODEL_CHECKS = {"check_model_rules", "check_municipal_rollups"}
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if n.startswith("check_") and n not in MODEL_CHECKS))
 def test_checks_match_reference_sql_where_violations_exist(spark, data_dir, name):
     root = f"{data_dir}/sf0.1"
     got = _query(name)(spark, root).collect()
