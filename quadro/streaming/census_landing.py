@@ -10,14 +10,19 @@ staged table only see committed files.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from quadro.plans import specs
 from quadro.plans.staging import stage_school_history
-from quadro.session import new_run_dir
+from quadro.session import checkpoint_root
+from quadro.sources.files import filesystem
 
 # File names of school-census deliveries in a data-set folder.
 CENSUS_FILES = "escola_censo*.parquet"
+CENSUS_TABLE = "escola_censo.parquet"
 
 
 def land_census_stream(spark: SparkSession, source_dir: str, pattern: str, target: str, checkpoint: str,
@@ -54,8 +59,18 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*specs.SCHOOL_HISTORY_COLUMNS)
 
 
-def incremental_census_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land the school census of a data-set folder as a stream of appended
-    rows into a fresh staged table; the result equals the batch landing."""
-    base = new_run_dir(spark, "incremental_census_landing")
-    return land_census_stream(spark, root, CENSUS_FILES, f"{base}/table", f"{base}/checkpoint")
+def incremental_census_landing(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Land the census rows of a data-set folder that are not landed yet, and
+    return the staged table; it equals the batch landing of all rows.
+
+    The census may be one file or a folder of part files. Table and progress
+    stay in ``workspace``, by default one folder per data set below the shared
+    checkpoint folder, so every call resumes where the last one stopped.
+    """
+    if workspace is None:
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+        workspace = f"{shared.rstrip('/')}/quadro/census-landing-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    store, base = filesystem(root)
+    parts = [f for f in store.get_file_info(fs.FileSelector(base.rstrip("/"))) if f.base_name == CENSUS_TABLE and f.type == fs.FileType.Directory]
+    source, pattern = (f"{root.rstrip('/')}/{CENSUS_TABLE}", "*.parquet") if parts else (root, CENSUS_FILES)
+    return land_census_stream(spark, source, pattern, f"{workspace}/table", f"{workspace}/progress")

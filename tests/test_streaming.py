@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from quadro.plans.staging import stage_school_history
-from quadro.streaming.census_landing import CENSUS_FILES, land_census_stream
+from quadro.streaming.census_landing import CENSUS_FILES, incremental_census_landing, land_census_stream
 
 
 def test_stream_equals_batch_across_restarts(spark, sf0001):
@@ -26,3 +26,16 @@ def test_stream_equals_batch_across_restarts(spark, sf0001):
     batch = stage_school_history(spark.read.parquet(*[f"{source}/escola_censo_{i:03d}.parquet" for i in range(4)]))
     assert landed.count() == n + 5 == again.count()
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
+
+
+def test_a_folder_of_part_files_is_landed_and_later_parts_resume(spark, sf0001):
+    table = pq.read_table(os.path.join(sf0001, "escola_censo.parquet"))
+    root = tempfile.mkdtemp(prefix="run-parts-")
+    parts = f"{root}/escola_censo.parquet"
+    os.makedirs(parts)
+    for i, part in enumerate((table.slice(0, 300), table.slice(300))):
+        pq.write_table(part, f"{parts}/part-{i}.parquet")
+        landed = incremental_census_landing(spark, root)
+    batch = stage_school_history(spark.read.parquet(parts))
+    assert landed.count() == table.num_rows == incremental_census_landing(spark, root).count()
+    assert landed.exceptAll(batch).count() == 0
