@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 import quadro
 from quadro.operators.reshape import union_vintages
+from quadro.plans.descriptions import UndescribedColumnError, describe, unused_parts
 from quadro.plans.models import SERVING_KEYS, Models, models_for
-from quadro.session import new_run_dir
+from quadro.session import new_run_dir, persist_run_table
 from quadro.sources import files
 from quadro.sources.sinks import write_csv, write_parquet_release
 
@@ -102,20 +103,27 @@ def cardinality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def dictionary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Column dictionary of the release: table, grain, position, column,
-    type, key role and whether it links tables."""
-    rows = []
+    """Column dictionary of all published tables: table, grain, position,
+    column, type, nullability, key role, whether it links tables, NULL cells and
+    description. Fails if a column lacks a description, or a described part of
+    names occurs in no column. Each table is read once, to count its NULL cells."""
+    columns = {c for df in tables.values() for c in df.columns}
+    texts = describe(columns)
+    if unused := unused_parts(columns):
+        raise UndescribedColumnError(f"no column for {sorted(unused)}")
+    keys = ["ano", "id_municipio", "id_escola"]
+    frames = []
     for table, df in tables.items():
-        keys = SERVING_KEYS[table]
-        for i, field in enumerate(df.schema.fields):
-            role = (f"chave_natural_{keys.index(field.name) + 1}" if field.name in keys
-                    else "chave_de_ligacao" if field.name in ("ano", "id_municipio", "id_escola") else "atributo")
-            rows.append((table, GRAIN[table], i + 1, field.name, field.dataType.simpleString(), role,
-                         field.name in ("ano", "id_municipio", "id_escola")))
-    spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(
-        rows, "tabela string, grao string, posicao int, coluna string, tipo string, papel_na_chave string, "
-              "usada_para_ligacao boolean")
+        grain = "escola/ano" if "id_escola" in df.columns else "municipio/ano"
+        cells = [F.struct(
+            F.lit(table).alias("tabela"), F.lit(grain).alias("grao"), F.lit(i).alias("posicao"), F.lit(f.name).alias("coluna"),
+            F.lit(f.dataType.simpleString()).alias("tipo"), F.lit(f.name not in keys).alias("aceita_nulo"),
+            F.lit(f"chave_natural_{keys.index(f.name) + 1}" if f.name in keys else "atributo").alias("papel_na_chave"),
+            F.lit(f.name in keys).alias("usada_para_ligacao"), (F.col("linhas") - F.col(f.name)).alias("nulos"),
+            F.lit(texts[f.name]).alias("descricao")) for i, f in enumerate(df.schema.fields, 1)]
+        filled = df.agg(F.count("*").alias("linhas"), *(F.count(c).alias(c) for c in df.columns))
+        frames.append(filled.select(F.inline(F.array(*cells))))
+    return union_vintages(frames)
 
 
 def write_release(spark: SparkSession, root: str, target: str | None = None, version: str | None = None,
@@ -159,6 +167,17 @@ def release_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(source, released)
 
 
+def release_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary of the six published tables under the names of their jobs,
+    also written as a table of its own."""
+    m = models_for(spark, root, materialize=True)
+    return persist_run_table(dictionary({
+        "serve_municipal_panel": m.serving_panel, "serve_municipal_reform": m.serving_reform,
+        "serve_municipal_technical": m.serving_technical, "serve_school_secondary": m.serving_school_secondary,
+        "serve_school_technical": m.serving_school_technical, "serve_school_combined": m.serving_school_combined,
+    }), "release_dictionary")
+
+
 def join_cardinality_report(spark: SparkSession, root: str) -> DataFrame:
     """Measured cardinality of the fifteen declared joins of the release."""
     _, released = _released(spark, root)
