@@ -2,9 +2,11 @@
 
 Every block element of a page gets its characters per tag, lowered where much
 of its text is links. The element whose children have the greatest sum of
-densities is the core of the page; it is widened along its path to the body as
-long as the ancestors stay denser than the page as a whole. Parts that markup
-itself declares as menus, forms, adverts and the like are left out beforehand.
+densities is the core of the page. Of the blocks beside it and beside its
+ancestors, those stay that hold at least half as much unlinked text per tag as
+the core, with their headings; sparser ones are menus, adverts, notices or
+comments. Parts that markup itself declares as menus, forms, adverts and the
+like are left out beforehand.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ ASIDE_WORDS = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
+# Elements for running text, as against boxes for anything.
+TEXTS = frozenset("blockquote dl figure ol p pre table ul".split())
 # Elements that their own kind closes, up to the nearest container.
 SIBLINGS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
             "option": ()}
@@ -46,6 +51,7 @@ WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 class Block:
     parent: Block | None
     number: int
+    name: str = ""
     chars: int = 0
     tags: int = 1
     link_chars: int = 0
@@ -53,6 +59,15 @@ class Block:
     last: int = 0  # number of the last block inside
     children: list[Block] = field(default_factory=list)
 
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.link_chars > self.chars
+
+    @property
+    def fullness(self) -> float:
+        """Unlinked characters per tag, the block's own tag counted as in its parent."""
+        return (self.chars - self.link_chars) / (self.tags + 1)
+
 
 class PageReader(HTMLParser):
     """Reads a page into blocks and their text runs, in page order."""
@@ -62,7 +77,8 @@ class PageReader(HTMLParser):
         self.blocks = [Block(None, 0)]
         # open elements: name, nearest block (None inside left-out parts), whether inside a link
         self.open: list[tuple[str, Block | None, bool]] = [("", self.blocks[0], False)]
-        self.runs: list[tuple[int, list[str]]] = []
+        # number of the block, whether the text starts anew, text
+        self.runs: list[tuple[int, bool, list[str]]] = []
         self.broken = True
 
     def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -102,7 +118,7 @@ class PageReader(HTMLParser):
             block.tags -= 1
             block = None
         elif block and tag in BLOCKS:
-            block = Block(block, len(self.blocks))
+            block = Block(block, len(self.blocks), tag)
             block.parent.children.append(block)
             self.blocks.append(block)
         self.broken |= tag in BLOCKS or tag in ASIDE
@@ -118,9 +134,9 @@ class PageReader(HTMLParser):
         if block is None:
             return
         if self.broken or not self.runs or self.runs[-1][0] != block.number:
-            self.runs.append((block.number, []))
+            self.runs.append((block.number, self.broken, []))
             self.broken = False
-        self.runs[-1][1].append(data)
+        self.runs[-1][2].append(data)
         chars = len(data.strip())
         block.chars += chars
         block.link_chars += chars * linked
@@ -137,6 +153,49 @@ def density(block: Block, page: Block) -> float:
     return block.chars / block.tags * max(0.0, log(block.chars / links * block.tags / link_tags) / log(max(base, 1.01)))
 
 
+def beside(parent: Block, inner: Block, core: Block) -> Iterator[Block]:
+    """The children of ``parent``, an ancestor of the core, that belong to the
+    main text besides ``inner``, the one that holds the core."""
+    declared = parent.name in ("article", "main", "section")
+    follows = False  # whether the next block after a heading belongs to the text
+    for block in reversed(parent.children):
+        if block is inner:
+            follows = True
+            continue
+        if block.name not in HEADINGS:
+            follows = not block.mostly_links and (
+                2 * block.fullness >= core.fullness
+                or declared and (block.name in TEXTS or block.name == core.name == "section"))
+        if follows:
+            yield block
+        elif block.number < core.number:
+            inside = [block]
+            while inside:  # the title may stand in a box of its own
+                part = inside.pop()
+                if part.name == "h1":
+                    yield part
+                inside += part.children
+
+
+def boxes(core: Block) -> Iterator[Block]:
+    """What lies right inside the core without belonging to the text: lists of
+    links that no heading introduces and, where the text itself is in
+    paragraphs, sparse boxes with links or directly on the page."""
+    if core.mostly_links:
+        return
+    prose = [c for c in core.children if c.name in TEXTS and not c.mostly_links]
+    full = sum(c.chars - c.link_chars for c in prose) / max(1, sum(c.tags + 1 for c in prose))
+    if 2 * sum(c.chars for c in prose) < core.chars:
+        full = 0.0
+    for before, block in zip([None, *core.children], core.children):
+        if block.mostly_links and block.link_tags > 2:
+            if not (before and before.name in HEADINGS):
+                yield block
+        elif block.name == "div" and 2 * block.fullness < full and (block.link_tags > 2 or core.name in ("", "body")):
+            if not any(c.name in TEXTS - {"p", "ul"} or c.name in HEADINGS for c in block.children):
+                yield block
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, joined by blank lines,
     with white space inside a block reduced to single spaces. A null, empty or
@@ -148,6 +207,7 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html)
     reader.close()
+    loose = {b.number for b in reader.blocks if not b.mostly_links}  # by the text outside inner blocks
     blocks = reader.blocks
     for block in reversed(blocks):  # children come after their parents
         block.last = max(block.number, block.last)
@@ -158,15 +218,31 @@ def main_text(html: str | None) -> str:
     page = blocks[0]
     if not page.chars:
         return ""
-    own = [density(b, page) for b in blocks]
-    sums = [sum(own[c.number] for c in b.children) or own[b.number] for b in blocks]
-    chosen = core = blocks[max(range(len(blocks)), key=lambda i: (sums[i], -i))]
-    while core.parent and core.parent is not page:
-        core = core.parent
-        if own[core.number] >= own[page.number]:
-            chosen = core
-    texts = (" ".join("".join(parts).split()) for number, parts in reader.runs if chosen.number <= number <= chosen.last)
-    return "\n\n".join(filter(None, texts))
+    own = {b.number: density(b, page) for b in blocks}
+    core = max(blocks, key=lambda b: (sum(own[c.number] for c in b.children) or own[b.number], -b.number))
+    chosen = bytearray(len(blocks))
+
+    def choose(block: Block, value: int = 1) -> None:
+        chosen[block.number : block.last + 1] = bytes([value]) * (block.last + 1 - block.number)
+
+    choose(core)
+    for block in boxes(core):
+        choose(block, 0)
+    inner = core
+    while parent := inner.parent:
+        chosen[parent.number] = parent.number in loose
+        for block in beside(parent, inner, core):
+            choose(block)
+        inner = parent
+    texts, anew = [], True
+    for number, broken, parts in reader.runs:
+        anew |= broken
+        if chosen[number]:
+            if anew:
+                texts.append([])
+            texts[-1] += parts
+            anew = False
+    return "\n\n".join(filter(None, (" ".join("".join(parts).split()) for parts in texts)))
 
 
 @pandas_udf(StringType())

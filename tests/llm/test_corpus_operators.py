@@ -91,6 +91,29 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+# Made up for the tests: an article, and a menu, an advert and comments in elements that do not say so.
+STORY = "The river rose for nine days before the council met, and by then the lower bridge was gone. " * 2
+MENU = "<div id=c2><ul><li><a href=a>Home</a><li><a href=b>World news</a><li><a href=c>Weather</a></ul></div>"
+ADVERT = "<div class=box>Buy cheap shoes today</div>"
+REMARKS = "<div id=c7>" + "<div class=box><b><a href=u>Anna</a></b><p>I saw this too.</p><a href=r>Reply</a></div>" * 8 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<html><body>{menu}{advert}<div id=c3>{story}</div>{remarks}<div>All rights reserved</div></body></html>",
+    "<html><body><div id=c1>{menu}<h1>Flood</h1><div class=box>{paragraphs}</div>{advert}{remarks}</div></body></html>",
+    "<html><body>{menu}{story}{advert}{remarks}</body></html>",
+])
+def test_unnamed_parts_around_an_article_are_left_out(page):
+    paragraphs = f"<p>{STORY}</p>" * 3
+    html = page.format(menu=MENU, advert=ADVERT, remarks=REMARKS, paragraphs=paragraphs, story=f"<h1>Flood</h1>{paragraphs}")
+    assert main_text.main_text(html) == "\n\n".join(["Flood", *[STORY.strip()] * 3])
+
+
+def test_less_dense_sections_of_an_article_stay():
+    html = f"<body>{MENU}<main><section><h2>A</h2><p>{STORY}</p></section><section><h2>B</h2><ul><li>one<li>two</ul></section></main>"
+    assert main_text.main_text(html) == f"A\n\n{STORY.strip()}\n\nB\n\none\n\ntwo"
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
 @pytest.mark.parametrize("name,spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_piecewise_encoding_equals_whole_encoding(name, spaced):
