@@ -5,8 +5,8 @@ of its text is links. The element whose children have the greatest sum of
 densities is the core of the page. Of the blocks beside it and beside its
 ancestors, those stay that hold at least half as much unlinked text per tag as
 the core, with their headings; sparser ones are menus, adverts, notices or
-comments. Parts that markup itself declares as menus, forms, adverts and the
-like are left out beforehand.
+comments. Elements made for such parts are left out beforehand, and so are parts
+named like them and forms, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -27,17 +27,25 @@ from quadro.sources.tables import read_raw
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
     "header hgroup li main ol p pre section summary table tbody tfoot thead tr ul".split())
 # Elements that never hold main text.
 ASIDE = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title video".split())
 # Words in class, id or role that name such parts.
 ASIDE_WORDS = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Parts with these names stay out even where they outweigh the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+# Words that say where or how a named part stands. An id with other words besides is made from a heading.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container content form global google header inner item items left links list main "
+    "outer page panel post posts primary right secondary section site slot the thread top unit wrap wrapper".split())
+# A name with one of these describes the layout of what surrounds such a part.
+LAYOUT_WORDS = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
 # Elements for running text, as against boxes for anything.
 TEXTS = frozenset("blockquote dl figure ol p pre table ul".split())
@@ -52,6 +60,7 @@ class Block:
     parent: Block | None
     number: int
     name: str = ""
+    most: float = 0.0  # left out if it holds no more than this share of the page's text
     chars: int = 0
     tags: int = 1
     link_chars: int = 0
@@ -69,6 +78,23 @@ class Block:
         return (self.chars - self.link_chars) / (self.tags + 1)
 
 
+def aside_share(tag: str, attrs: list[tuple[str, str | None]]) -> float | None:
+    """Up to which share of the page's text an element is left out for its
+    name or for being a form; None if it is not."""
+    if tag in HEADINGS or tag in ("html", "body", "main", "article"):
+        return None
+    share = 0.5 if tag == "form" else None
+    for key, value in attrs:
+        for name in (value or "").split() if key in ("class", "id", "role") else ():
+            words = {w.lower() for w in WORDS.findall(name)}
+            if words.isdisjoint(ASIDE_WORDS) or words & LAYOUT_WORDS or key == "id" and words - ASIDE_WORDS - PLACE_WORDS:
+                continue
+            if words & COMMENT_WORDS:
+                return 0.95
+            share = 0.5
+    return share
+
+
 class PageReader(HTMLParser):
     """Reads a page into blocks and their text runs, in page order."""
 
@@ -81,15 +107,8 @@ class PageReader(HTMLParser):
         self.runs: list[tuple[int, bool, list[str]]] = []
         self.broken = True
 
-    def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE:
-            return True
-        if tag in ("html", "body", "main", "article"):
-            return False
-        if tag == "header":
-            return not any(name in ("article", "main") for name, _, _ in self.open)
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        return bool(named) and not ASIDE_WORDS.isdisjoint(w.lower() for w in WORDS.findall(named))
+    def left_out(self, tag: str) -> bool:
+        return tag in ASIDE or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)
 
     def close_until(self, names: tuple[str, ...], barriers: tuple[str, ...]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -114,12 +133,12 @@ class PageReader(HTMLParser):
         if tag in VOID:
             self.broken |= tag == "hr"
             return
-        if block and self.left_out(tag, attrs):
+        share = aside_share(tag, attrs)
+        if block and self.left_out(tag):
             block.tags -= 1
             block = None
-        elif block and tag in BLOCKS:
-            block = Block(block, len(self.blocks), tag)
-            block.parent.children.append(block)
+        elif block and (tag in BLOCKS or share):
+            block = Block(block, len(self.blocks), tag, share or 0.0)
             self.blocks.append(block)
         self.broken |= tag in BLOCKS or tag in ASIDE
         self.open.append((tag, block, linked or tag == "a"))
@@ -153,6 +172,33 @@ def density(block: Block, page: Block) -> float:
     return block.chars / block.tags * max(0.0, log(block.chars / links * block.tags / link_tags) / log(max(base, 1.01)))
 
 
+def leave_out_asides(blocks: list[Block]) -> list[Block]:
+    """Take the parts named as asides, and forms, out of the tree unless they
+    hold too much of the page's text and no article lies elsewhere; the blocks
+    that stay, in page order."""
+    held = [b.chars for b in blocks]
+    for block in reversed(blocks):  # children come after their parents
+        block.last = max(block.number, block.last)
+        if up := block.parent:
+            up.last = max(up.last, block.last)
+            held[up.number] += held[block.number]
+    articles = [b.number for b in blocks if b.name in ("article", "main") and held[b.number]]
+    stay, gone = [], -1
+    for block in blocks:
+        if block.number <= gone:
+            continue
+        bulk = held[block.number] > block.most * held[0] and (
+            not articles or any(a <= block.last and block.number <= blocks[a].last for a in articles))
+        if block.most and not bulk:
+            gone = block.last
+            block.parent.tags -= 1
+        else:
+            stay.append(block)
+            if block.parent:
+                block.parent.children.append(block)
+    return stay
+
+
 def beside(parent: Block, inner: Block, core: Block) -> Iterator[Block]:
     """The children of ``parent``, an ancestor of the core, that belong to the
     main text besides ``inner``, the one that holds the core."""
@@ -208,11 +254,9 @@ def main_text(html: str | None) -> str:
     reader.feed(html)
     reader.close()
     loose = {b.number for b in reader.blocks if not b.mostly_links}  # by the text outside inner blocks
-    blocks = reader.blocks
-    for block in reversed(blocks):  # children come after their parents
-        block.last = max(block.number, block.last)
+    blocks = leave_out_asides(reader.blocks)
+    for block in reversed(blocks):
         if up := block.parent:
-            up.last = max(up.last, block.last)
             for part in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(up, part, getattr(up, part) + getattr(block, part))
     page = blocks[0]
@@ -220,7 +264,7 @@ def main_text(html: str | None) -> str:
         return ""
     own = {b.number: density(b, page) for b in blocks}
     core = max(blocks, key=lambda b: (sum(own[c.number] for c in b.children) or own[b.number], -b.number))
-    chosen = bytearray(len(blocks))
+    chosen = bytearray(len(reader.blocks))
 
     def choose(block: Block, value: int = 1) -> None:
         chosen[block.number : block.last + 1] = bytes([value]) * (block.last + 1 - block.number)
@@ -234,10 +278,11 @@ def main_text(html: str | None) -> str:
         for block in beside(parent, inner, core):
             choose(block)
         inner = parent
+    staying = {b.number for b in blocks}
     texts, anew = [], True
     for number, broken, parts in reader.runs:
         anew |= broken
-        if chosen[number]:
+        if chosen[number] and number in staying:
             if anew:
                 texts.append([])
             texts[-1] += parts

@@ -114,6 +114,19 @@ def test_less_dense_sections_of_an_article_stay():
     assert main_text.main_text(html) == f"A\n\n{STORY.strip()}\n\nB\n\none\n\ntwo"
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<div class='content with-sidebar'><p>Long text of the page.</p><div class=sidebar>Side</div></div>", "Long text of the page."),
+    ("<div class='content sidebar'><p>Long text of the page.</p><div class=sidebar>Side</div></div>", "Long text of the page."),
+    ("<article><p>Sorting first.</p><section id='search-algorithms'><h2 id=comments>Comments</h2><p>Then search.</p></section></article>",
+     "Sorting first.\n\nComments\n\nThen search."),
+    ("<form action=x><h1>Title</h1><p>Text in a page-wide form.</p><div class=menu>Menu</div></form>", "Title\n\nText in a page-wide form."),
+    ("<p>Some text before the form.</p><form>Your name <input></form>", "Some text before the form."),
+    ("<div class=ad>An advert with more words than the article</div><article><p>Short.</p></article>", "Short."),
+])
+def test_names_and_forms_do_not_take_the_article_away(html, text):
+    assert main_text.main_text(html) == text
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
 @pytest.mark.parametrize("name,spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_piecewise_encoding_equals_whole_encoding(name, spaced):
