@@ -10,6 +10,7 @@ from quadro.session import persist_run_table
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 SPACE = "[\\x20\\x09-\\x0D]+"
+ROW = "number_of_stored_row"
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -34,6 +35,12 @@ def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
 
 
+def numbered(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` stored with a number per row in the column ``ROW``, to tell
+    rows apart whose ids are null or repeated."""
+    return persist_run_table(docs.withColumn(ROW, F.monotonically_increasing_id()), label)
+
+
 def with_running_totals(df: DataFrame, groups: list[str], bucket: str, order: list[Column],
                         values: dict[str, Column]) -> DataFrame:
     """Add exclusive running totals of ``values`` along (bucket, order) within

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadro.llm.common import WORD, uniform, whole_text, with_running_totals
+from quadro.llm.common import ROW, WORD, numbered, uniform, whole_text, with_running_totals
 from quadro.session import persist_run_table
 from quadro.sources.tables import read_raw
 
@@ -79,9 +79,10 @@ def balance(rows: DataFrame, targets: DataFrame, most_rate: float = MOST_RATE) -
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate: float = MOST_RATE,
-                  base: Column | None = None) -> DataFrame:
+                  base: Column | None = None, row: Column | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): doc_id, size (its
-    words), source_size, target, copies and taken (size times copies).
+    words), source_size, target, copies, taken (size times copies) and row, a
+    number that tells rows apart; ``row`` supplies it if given.
 
     ``base`` is an optional base rate per row, for instance from a quality
     score; documents are otherwise alike. Null is a source of its own, a null
@@ -91,7 +92,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate
     """
     rows = persist_run_table(docs.select(
         "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-        (F.lit(1.0) if base is None else base.cast("double")).alias("base"), F.monotonically_increasing_id().alias("row")), "mixing-rows")
+        (F.lit(1.0) if base is None else base.cast("double")).alias("base"),
+        (F.monotonically_increasing_id() if row is None else row).alias("row")), "mixing-rows")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = persist_run_table(source_targets(sizes, weights, most_rate), "mixing-targets")
     multipliers = balance(rows, targets, most_rate)
@@ -115,7 +117,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate
         "further", further).drop("origin", "bucket", "draw", "before"), "mixing-choice")
     return chosen.join(corrections(chosen), F.col("row") == F.col("corrected"), "left").withColumn(
         "copies", F.col("whole") + (F.col("further") != F.col("corrected").isNotNull()).cast("long")).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "row")
 
 
 def corrections(chosen: DataFrame) -> DataFrame:
@@ -132,11 +134,12 @@ def corrections(chosen: DataFrame) -> DataFrame:
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as mixed: each row as often as the mix takes it, with all its
-    columns. Rows that share an id share the largest number of copies."""
-    copies = persist_run_table(mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where(
-        "copies > 0").select(F.col("doc_id").alias("taken id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("taken copies")), "mixing-copies")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken id"])).select(
-        *(docs[c] for c in docs.columns), F.explode("taken copies").alias("taken copy")).drop("taken copy")
+    columns, also where ids are null or repeated."""
+    rows = numbered(docs, "mixing-input")
+    copies = persist_run_table(mix_documents(rows, row=F.col(ROW)).where("copies > 0").select(
+        F.col("row").alias("taken row"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("taken copies")), "mixing-copies")
+    return rows.join(copies, F.col(ROW) == F.col("taken row")).select(
+        *(rows[c] for c in docs.columns), F.explode("taken copies").alias("taken copy")).drop("taken copy")
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from quadro.llm.common import connected_components, drop_documents
+from quadro.llm.common import ROW, connected_components, numbered
 from quadro.session import persist_run_table
 from quadro.sources.tables import read_raw
 
@@ -149,11 +149,14 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with
-    the smallest id. Rows that share an id stay or go together; rows with a
-    null id go if their group has a row with an id."""
-    groups = persist_run_table(simhash_groups(docs, words, max_bits), "simhash-groups")
-    return drop_documents(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """``docs`` with one row of each near-duplicate group, the one with the
+    smallest id (null last). Rows are told apart by their place, so null and
+    repeated ids do not tie rows of different groups together."""
+    rows = numbered(docs, "simhash-input")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("row"))
+    groups = persist_run_table(simhash_groups(rows.select(place.alias("doc_id"), "text"), words, max_bits), "simhash-groups")
+    gone = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("gone"))
+    return rows.join(gone, rows[ROW] == gone["gone"], "left_anti").drop(ROW)
 
 
 def simhash_dedup(spark: SparkSession, root: str) -> DataFrame:

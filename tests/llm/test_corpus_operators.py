@@ -70,6 +70,13 @@ def test_simhash_groups_of_odd_texts(docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} >= {1, 3, 6, 7}
 
 
+def test_near_copies_go_by_row_also_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in ("ash", "birch", "cedar", "date", "elm")]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (2, texts[2]), (3, texts[2]), (3, texts[3]), (None, texts[4]), (None, texts[4])]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([rows[i] for i in (0, 2, 3, 5, 6)])
+
+
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)], "a long, b long")
     from quadro.llm.common import connected_components
@@ -209,6 +216,13 @@ def test_mixing_meets_targets_also_with_base_rates(spark):
         assert all(abs(taken[s] - target[s]) <= 7 and target[s] <= 3 * s + 1e-6 for s in target)
 
 
+def test_rows_without_ids_are_repeated_one_by_one(spark):
+    rows = spark.range(900).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("w "), "id").alias("text"), F.when(
+        F.col("id") % 3 > 0, F.when(F.col("id") % 3 > 1, "b").otherwise("a")).alias("source"))
+    taken = Counter(r.source for r in mixing.repeat_documents(rows).collect())
+    assert taken == {"a": 150, "b": 300, None: 450}
+
+
 def test_url_rules_and_shrunk_reputation(spark):
     rows = [(i, f"https://bad.shop.org/{i}", 1) for i in range(60)] + [(100 + i, f"https://good.org/{i}", 0) for i in range(60)]
     rows += [(1000, "http://new.bad.shop.org?x", None), (1001, None, None), (1002, "no address", 1), (1003, "HTTP://One.ORG:80/a#b", 1),
