@@ -24,6 +24,8 @@ BUCKET_ROWS = 50_000
 LEAST_BUCKETS = 64
 TOLERANCE = 1e-9
 MOST_STEPS = 60
+# Share of the promised further copies that may be lacking before corrections.
+CLOSE = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate: float = MOST_RATE) -> DataFrame:
@@ -78,6 +80,13 @@ def balance(rows: DataFrame, targets: DataFrame, most_rate: float = MOST_RATE) -
     return state.select("of", "multiplier")
 
 
+def even_scale(draw: Column) -> Column:
+    """``draw`` on a scale that keeps the order and gives each doubling beyond
+    1 the length 1, so that large draws spread over few units."""
+    doublings = F.greatest(F.lit(0.0), F.floor(F.log2(F.greatest(draw, F.lit(1.0)))).cast("double"))
+    return doublings + draw / F.pow(F.lit(2.0), doublings)
+
+
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate: float = MOST_RATE,
                   base: Column | None = None, row: Column | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): doc_id, size (its
@@ -105,16 +114,31 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate
         "whole", F.floor(F.col("rate") + 1e-9)).withColumn("part", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole")))
     # A further copy goes to the rows with the least draw per chance until the
     # words that the fractions promise are reached.
-    # Draws from 2 on do not count: they are far above the one where this happens.
-    ratio = uniform("doc_id", F.lit("mix")) / F.col("part")
-    draw = F.when((F.col("part") > 0) & (ratio < 2), ratio).otherwise(2 + uniform("row"))
-    drawn = persist_run_table(rated.withColumn("draw", draw).withColumn(
-        "bucket", F.floor(F.col("draw") * buckets)).drop("base", "multiplier", "origin", "rate"), "mixing-draws")
-    promised = drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("part")).alias("promised")).withColumnRenamed("source", "origin")
-    placed = with_running_totals(drawn, ["source"], "bucket", [F.col("draw"), F.col("doc_id"), F.col("row")], {"before": F.col("size")})
-    further = (F.col("draw") < 2) & (F.col("before") + F.col("size") / 2 < F.col("promised"))
-    chosen = persist_run_table(placed.join(promised, placed["source"].eqNullSafe(promised["origin"])).withColumn(
-        "further", further).drop("origin", "bucket", "draw", "before"), "mixing-choice")
+    eligible = F.col("part") > 0
+    draw = F.when(eligible, uniform("doc_id", F.lit("mix")) / F.col("part")).otherwise(uniform("row"))
+    drawn = rated.withColumn("draw", draw).withColumn("bucket", F.floor(even_scale(F.col("draw")) * buckets)).withColumn(
+        "further", F.lit(False)).drop("base", "multiplier", "origin", "rate")
+    promised = persist_run_table(drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("part")).alias("promised")).withColumnRenamed(
+        "source", "origin"), "mixing-promises")
+    chosen = persist_run_table(drawn.join(promised, drawn["source"].eqNullSafe(promised["origin"])).drop("origin"), "mixing-draws")
+    lacks = promised.select("origin", F.col("promised").alias("lack"))
+    while True:
+        # Documents longer than what is lacking stand apart: they take no room
+        # in the running total. So each pass at least halves what is lacking.
+        fits = eligible & ~F.col("further") & (F.col("size") <= F.col("lack"))
+        offered = chosen.join(lacks, chosen["source"].eqNullSafe(lacks["origin"])).drop("origin").withColumn("fits", fits)
+        placed = with_running_totals(offered, ["source"], "bucket", [F.col("draw"), F.col("doc_id"), F.col("row")],
+                                     {"before": F.when(F.col("fits"), F.col("size")).otherwise(0)})
+        further = F.col("further") | F.col("fits") & (F.col("before") + F.col("size") / 2 < F.col("lack"))
+        chosen = persist_run_table(placed.withColumn("further", further).drop("fits", "lack", "before"), "mixing-choice")
+        lacks = persist_run_table(chosen.groupBy("source").agg(
+            (F.max("promised") - F.sum(F.when(F.col("further"), F.col("size")).otherwise(0))).alias("lack"), F.max("promised").alias("of"),
+            F.min(F.when(eligible & ~F.col("further") & (F.col("size") > 0), F.col("size"))).alias("least")).withColumnRenamed(
+            "source", "origin"), "mixing-lacks")
+        # A single document more or less is left to the corrections.
+        if lacks.where((F.col("lack") > F.col("of") * CLOSE) & (2 * F.col("least") <= F.col("lack"))).isEmpty():
+            break
+        lacks = lacks.select("origin", "lack")
     return chosen.join(corrections(chosen), F.col("row") == F.col("corrected"), "left").withColumn(
         "copies", F.col("whole") + (F.col("further") != F.col("corrected").isNotNull()).cast("long")).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "row")

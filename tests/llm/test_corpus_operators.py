@@ -216,6 +216,19 @@ def test_mixing_meets_targets_also_with_base_rates(spark):
         assert all(abs(taken[s] - target[s]) <= 7 and target[s] <= 3 * s + 1e-6 for s in target)
 
 
+def test_a_document_that_holds_most_of_a_source_does_not_spoil_its_target(spark):
+    # Nine sources at a rate of about 0.1: the long document comes at another place in each. The tenth takes the rest.
+    rows = spark.range(2010).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 10).cast("string").alias("source"),
+        F.repeat(F.lit("w "), F.when(F.col("id") == 9, 400_000).when(F.col("id") < 9, 60_000).otherwise(100).cast("int")).alias("text"))
+    got = mixing.mix_documents(rows, weights=(1,) * 9 + (133,)).collect()
+    taken, target = Counter(), {}
+    for r in got:
+        taken[r.doc_id % 10] += r.taken
+        target[r.doc_id % 10] = r.target
+    assert all(abs(taken[s] - target[s]) <= 100 for s in range(9))
+
+
 def test_rows_without_ids_are_repeated_one_by_one(spark):
     rows = spark.range(900).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("w "), "id").alias("text"), F.when(
         F.col("id") % 3 > 0, F.when(F.col("id") % 3 > 1, "b").otherwise("a")).alias("source"))
