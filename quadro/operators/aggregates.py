@@ -1,12 +1,13 @@
 """Grouped aggregations: NULL-as-zero sums, conditional and distinct counts,
 and before/after pivots.
 
-Distinct counts per group are computed in two levels — first one row per
-(group, entity), then a plain sum per group — instead of ``count(distinct)``:
-the first level is keyed by the fine-grained entity, so a group that holds a
-large share of all rows (a hot municipality) is pre-aggregated map-side
-before its single shuffle partition sees it, and several conditional distinct
-counts share one pass without Spark's row-multiplying ``Expand``.
+Sums go straight to the group, where a group that holds a large share of all
+rows (a hot municipality) is reduced to one row per task before the shuffle.
+Distinct counts take two levels — one narrow row per (group, entity), then a
+plain sum — instead of ``count(distinct)``, so several conditional distinct
+counts share one pass without Spark's row-multiplying ``Expand``. Text labels
+are reduced on their own: a text minimum beside the sums would force all of them
+into a sort-based aggregation.
 """
 
 from __future__ import annotations
@@ -47,28 +48,33 @@ def rollup_with_entities(
     entity_flags: Mapping[str, Column] | None = None,
     distinct_entities: str | None = None,
 ) -> DataFrame:
-    """Two-level roll-up of rows to ``keys``.
-
-    ``row_sums``: name -> per-row numeric expression, summed over all rows
-    (repeats included). ``entity_flags``: name -> per-row boolean; the output
-    counts distinct non-NULL entities with at least one row meeting it.
-    ``distinct_entities``: output name for the distinct non-NULL entity count.
+    """Roll rows up to ``keys`` (NULL keys group together).
+
+    ``labels`` carry the least value of each group. ``row_sums``: name ->
+    per-row numeric expression, summed over all rows (repeats included).
+    ``entity_flags``: name -> per-row boolean; the output counts distinct
+    non-NULL entities with at least one row meeting it. ``distinct_entities``:
+    output name for the distinct non-NULL entity count. ``df`` is read once for
+    each of the three, so pass a stored table.
     """
-    labels = list(labels)
-    row_sums = dict(row_sums or {})
-    entity_flags = dict(entity_flags or {})
-    first = df.groupBy(*keys, entity).agg(
-        *[F.min(c).alias(c) for c in labels],
-        *[F.sum(expr).alias(name) for name, expr in row_sums.items()],
-        *[F.max(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in entity_flags.items()],
-    )
-    has_entity = F.col(entity).isNotNull()
-    aggs = [F.min(c).alias(c) for c in labels]
-    if distinct_entities:
-        aggs.append(F.count(entity).alias(distinct_entities))
-    aggs += [F.sum(name).alias(name) for name in row_sums]
-    aggs += [F.sum(F.when(has_entity, F.col(name)).otherwise(0)).cast("long").alias(name) for name in entity_flags]
-    return first.groupBy(*keys).agg(*aggs)
+    labels, row_sums, entity_flags = list(labels), dict(row_sums or {}), dict(entity_flags or {})
+    parts = [df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(expr).alias(name) for name, expr in row_sums.items()])]
+    if entity_flags or distinct_entities:
+        entities = df.where(F.col(entity).isNotNull()).groupBy(*keys, entity).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.max(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in entity_flags.items()])
+        parts.append(entities.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(distinct_entities or "_entities"), *[F.sum(name).alias(name) for name in entity_flags]))
+    if labels:
+        # a group has few different labels
+        parts.append(df.select(*keys, *labels).distinct().groupBy(*keys).agg(*[F.array_min(F.collect_set(c)).alias(c) for c in labels]))
+    out = parts[0]
+    for part in parts[1:]:
+        side = part.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in part.columns if c not in keys])
+        out = out.join(side, [out[k].eqNullSafe(side[f"_k_{k}"]) for k in keys], "left").drop(*[f"_k_{k}" for k in keys])
+    counts = [c for c in (distinct_entities,) if c]
+    return out.select(
+        *keys, *labels, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], *row_sums,
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in entity_flags])
 
 
 def before_after(df: DataFrame, entity: list[str], year: str, t0: int, t1: int,

@@ -10,10 +10,10 @@ Dependencies (each arrow a function call that extends the logical plan):
     directory, GDP, demographics, literacy -> context
     context + supply + reform + technical + exam_cycle -> panel -> serving
 
-With ``materialize=True`` the two tables read by several consumers — the
-school-year panel and the municipal panel — are written once to a run folder
-and read back, so their plans are not recomputed by each consumer and the
-lineage of the long serving plans is cut.
+With ``materialize=True`` the tables read by several consumers — the school-year
+panel, the course and municipal roll-ups and the municipal panel — are written
+once to a run folder and read back, so their plans are not recomputed by each
+consumer and the lineage of the long serving plans is cut.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from quadro.plans import municipal, school, serving
 from quadro.plans.staging import Staged
 from quadro.session import persist_run_table
 from quadro.sources.files import filesystem
+from quadro.sources.stored import digest, stored_once
 
 
 class Models:
@@ -45,17 +46,25 @@ class Models:
             self._cache[key] = df
         return self._cache[key]
 
+    @property
+    def census(self) -> DataFrame:
+        """The staged 2019-2024 census stored by year: landed by the first job
+        that needs it, so jobs of a few years read only their files."""
+        content = digest(self.root, [f for f in folder_signature(self.root) if "/escola_censo.parquet" in f[0]])
+        return self._get("census", lambda: stored_once(
+            self.spark, "census", content, lambda: self.staged.school_history, ["ano"]).select(*self.staged.school_history.columns))
+
     # ---------------------------------------------------------- intermediate
     @property
     def school_year(self) -> DataFrame:
         s = self.staged
         return self._get("school_year", lambda: school.school_year(
-            s.school_history, s.school_2025, s.enrolments_2025, s.classes_2025, s.teachers_2025, s.managers_2025),
+            s.school_history, s.school_2025, *s.counts_2025()),
             persist=True, partition_by=["ano"])
 
     @property
     def school_courses(self) -> DataFrame:
-        return self._get("school_courses", lambda: school.school_year_courses(self.staged.courses))
+        return self._get("school_courses", lambda: school.school_year_courses(self.staged.courses), persist=True)
 
     @property
     def context(self) -> DataFrame:
@@ -72,7 +81,7 @@ class Models:
 
     @property
     def rollup(self) -> DataFrame:
-        return self._get("rollup", lambda: municipal.municipal_rollup(self.school_year))
+        return self._get("rollup", lambda: municipal.municipal_rollup(self.school_year), persist=True)
 
     @property
     def course_sums(self) -> DataFrame:
@@ -202,22 +211,22 @@ def build_municipal_exam_cycle(spark: SparkSession, root: str) -> DataFrame:
 
 def build_municipal_supply(spark: SparkSession, root: str) -> DataFrame:
     """Municipality-year educational supply."""
-    return persist_run_table(models_for(spark, root).supply, "build_municipal_supply")
+    return persist_run_table(models_for(spark, root, materialize=True).supply, "build_municipal_supply")
 
 
 def build_municipal_reform(spark: SparkSession, root: str) -> DataFrame:
     """Municipality-year reform indicators."""
-    return persist_run_table(models_for(spark, root).reform, "build_municipal_reform")
+    return persist_run_table(models_for(spark, root, materialize=True).reform, "build_municipal_reform")
 
 
 def build_municipal_technical(spark: SparkSession, root: str) -> DataFrame:
     """Municipality-year technical-education panel."""
-    return persist_run_table(models_for(spark, root).technical, "build_municipal_technical")
+    return persist_run_table(models_for(spark, root, materialize=True).technical, "build_municipal_technical")
 
 
 def build_municipal_panel(spark: SparkSession, root: str) -> DataFrame:
     """The dense municipal panel with availability flags."""
-    return persist_run_table(models_for(spark, root).panel, "build_municipal_panel")
+    return persist_run_table(models_for(spark, root, materialize=True).panel, "build_municipal_panel")
 
 
 def serve_municipal_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +241,7 @@ def serve_municipal_reform(spark: SparkSession, root: str) -> DataFrame:
 
 def serve_municipal_technical(spark: SparkSession, root: str) -> DataFrame:
     """Published municipal technical panel (35 columns)."""
-    return models_for(spark, root).serving_technical
+    return models_for(spark, root, materialize=True).serving_technical
 
 
 def serve_school_secondary(spark: SparkSession, root: str) -> DataFrame:

@@ -15,11 +15,10 @@ SCHOOL_KEY = ["ano", "id_escola"]
 
 
 def _satellite(df: DataFrame, counts: list[str]) -> DataFrame:
-    """A staged 2025 count table reduced to one row per school-year.
+    """A typed 2025 count table reduced to one row per school-year.
 
-    Orphans (no school) carry a NULL id and can never match; repeated rows of
-    a school are exact copies, so keeping one per key is exact and stops a
-    copy from fanning out the school row.
+    Repeated rows of a school are exact copies, so keeping one per key is exact
+    and stops a copy from fanning out the school row.
     """
     return df.where(F.col("id_escola").isNotNull()).select(*SCHOOL_KEY, *counts).dropDuplicates(SCHOOL_KEY)
 

@@ -113,17 +113,19 @@ def _school_territory(schools_2025: DataFrame) -> DataFrame:
     )
 
 
+def type_counts_2025(raw: DataFrame, counts: list[str]) -> DataFrame:
+    """A 2025 count table typed, under the school id as delivered."""
+    lay = _Layout(raw)
+    return raw.selectExpr(_as(lay.int("NU_ANO_CENSO"), "ano"), "CO_ENTIDADE AS id_escola", *[_as(lay.int(c.upper()), c) for c in counts])
+
+
 def stage_satellite_2025(raw: DataFrame, schools_2025: DataFrame, counts: list[str]) -> DataFrame:
     """A 2025 count table typed, with territory from the staged schools.
 
     The match is on equal year and exact school id; a row whose school is
     absent keeps its counts with NULL territory (its school id included).
     """
-    lay = _Layout(raw)
-    typed = raw.selectExpr(
-        _as(lay.int("NU_ANO_CENSO"), "ano"), "CO_ENTIDADE AS _co_entidade",
-        *[_as(lay.int(c.upper()), c) for c in counts],
-    )
+    typed = type_counts_2025(raw, counts).withColumnRenamed("id_escola", "_co_entidade")
     territory = _school_territory(schools_2025)
     joined = typed.join(
         territory,
@@ -299,6 +301,12 @@ class Staged:
         return self._get("managers", lambda: stage_satellite_2025(
             self.raw["gestor_2025"], self.school_2025, specs.MANAGER_2025_COUNTS))
 
+    def counts_2025(self) -> list[DataFrame]:
+        """Enrolment, class, teacher and manager counts without territory."""
+        return [type_counts_2025(self.raw[table], counts) for table, counts in (
+            ("matricula_2025", specs.ENROLMENT_2025_COUNTS), ("turma_2025", specs.CLASS_2025_COUNTS),
+            ("docente_2025", specs.TEACHER_2025_COUNTS), ("gestor_2025", specs.MANAGER_2025_COUNTS))]
+
     @property
     def courses(self) -> DataFrame:
         return self._get("courses", lambda: stage_courses(self.raw["curso_tecnico"], self.school_2025))

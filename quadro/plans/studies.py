@@ -16,6 +16,7 @@ from quadro.functions import safe_ratio, strength_label
 from quadro.operators.aggregates import count_when, zsum
 from quadro.operators.stats import exact_percentiles, pearson, spearman_by_group
 from quadro.plans.models import Models, models_for
+from quadro.plans.municipal import REFORM_SUMS, TECHNICAL_TRACKS
 from quadro.session import persist_run_table
 
 BEFORE, AFTER, CONTEXT_YEAR, PRIOR_EDITION = 2019, 2023, 2023, 2021
@@ -48,7 +49,7 @@ def _gdp_per_capita(m: Models, year: int) -> DataFrame:
 
 # ------------------------------------------------------------ fulltime_change
 def fulltime_change_frame(m: Models) -> DataFrame:
-    schools = m.staged.school_history.where(F.col("ano").isin(BEFORE, AFTER))
+    schools = m.census.where(F.col("ano").isin(BEFORE, AFTER))
     shares = schools.groupBy("id_municipio").agg(*[
         agg for y in (BEFORE, AFTER) for agg in (
             zsum(F.when(F.col("ano") == y, F.col("qt_mat_med_int"))).alias(f"_int_{y}"),
@@ -108,7 +109,7 @@ def _scored_secondary_rows(m: Models, years: tuple[int, ...]) -> DataFrame:
         .join(m.staged.directory.select("id_municipio"), "id_municipio", "left_semi")
         .select("id_municipio", "ano")
     )
-    schools = m.staged.school_history.where(F.col("ano").isin(*years) & (F.col("in_med") == 1))
+    schools = m.census.where(F.col("ano").isin(*years) & (F.col("in_med") == 1))
     return schools.join(scored, ["id_municipio", "ano"], "left_semi")
 
 
@@ -151,7 +152,7 @@ def _course_matches(m: Models) -> DataFrame:
 
 
 def coexistence_frame(m: Models) -> DataFrame:
-    schools = m.staged.school_history.where((F.col("ano") == CONTEXT_YEAR) & (F.col("in_med") == 1))
+    schools = m.census.where((F.col("ano") == CONTEXT_YEAR) & (F.col("in_med") == 1))
     matched = schools.select("ano", "id_escola", "id_municipio").join(
         _course_matches(m), ["ano", "id_escola", "id_municipio"], "left")
     per_muni = matched.groupBy("id_municipio").agg(
@@ -200,7 +201,7 @@ def context_snapshot_frame(m: Models) -> DataFrame:
         F.col("delta_media_12_lp_mt").alias("delta_saeb_2021_2023"))
     gdp_rows = m.staged.gdp.where(F.col("ano") == CONTEXT_YEAR).select("id_municipio", "pib")
     demo = m.staged.demographics.select("id_municipio", "populacao", "taxa_alfabetizacao")
-    schools = m.staged.school_history.where(F.col("ano") == CONTEXT_YEAR).groupBy("id_municipio").agg(
+    schools = m.census.where(F.col("ano") == CONTEXT_YEAR).groupBy("id_municipio").agg(
         count_when(F.col("in_med") == 1).alias("qt_escolas_em"),
         zsum("qt_mat_med").cast("long").alias("qt_mat_med"),
         zsum("qt_mat_med_int").cast("long").alias("_int"),
@@ -245,7 +246,7 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
 def period_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mean score and three mean technical-offer shares of the published
     municipal panel by year and reform period."""
-    panel = models_for(spark, root).serving_panel
+    panel = models_for(spark, root, materialize=True).serving_panel
     return panel.groupBy("ano", "periodo_nem").agg(
         F.avg("media_12_lp_mt").alias("media_saeb_em"),
         F.avg("prop_escolas_em_com_curso_tecnico").alias("prop_escolas_em_com_tecnico"),
@@ -260,10 +261,9 @@ def panel_correlations(spark: SparkSession, root: str) -> DataFrame:
     m = models_for(spark, root)
     cycle = m.exam_cycle.where(F.col("media_12_lp_mt").isNotNull()).select("ano", "id_municipio", "media_12_lp_mt")
     spine = m.context.select("ano", "id_municipio", "pib", "populacao", "taxa_alfabetizacao")
-    tracks = m.reform.select(
-        "ano", "id_municipio",
-        safe_ratio(F.col("qt_mat_med_iftp_ct") + F.col("qt_mat_med_iftp_qp") + F.col("qt_mat_med_arti_iftp_ct")
-                   + F.col("qt_mat_med_arti_iftp_qp"), "qt_mat_med").alias("share"))
+    tracks = m.school_year.groupBy("ano", "id_municipio").agg(safe_ratio(
+        sum((zsum(REFORM_SUMS[c]) for c in TECHNICAL_TRACKS[1:]), zsum(REFORM_SUMS[TECHNICAL_TRACKS[0]])),
+        zsum(REFORM_SUMS["qt_mat_med"])).alias("share"))
     rows = spine.join(cycle, ["ano", "id_municipio"]).join(tracks, ["ano", "id_municipio"], "left").withColumn(
         "pib_per_capita", F.when(F.col("pib").isNotNull(), safe_ratio("pib", "populacao")))
     return rows.agg(
@@ -276,7 +276,7 @@ def panel_correlations(spark: SparkSession, root: str) -> DataFrame:
 def coexistence_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per year: school-year rows of the combined school table and the mean of
     both secondary-plus-technical coexistence flags."""
-    combined = models_for(spark, root).serving_school_combined
+    combined = models_for(spark, root, materialize=True).serving_school_combined
     return combined.groupBy("ano").agg(
         F.count(F.lit(1)).alias("escolas_em_tecnico"),
         F.avg("tem_em_e_tecnico_no_mesmo_ano").alias("share_em_e_tecnico_no_mesmo_ano"),

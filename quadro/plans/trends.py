@@ -43,7 +43,7 @@ def territorial_report_frame(m: Models) -> DataFrame:
 def territorial_report(spark: SparkSession, root: str) -> DataFrame:
     """Schools and secondary and technical enrolment per year for every state,
     region and the country; shares are ratios of totals."""
-    return territorial_report_frame(models_for(spark, root))
+    return territorial_report_frame(models_for(spark, root, materialize=True))
 
 
 # -------------------------------------------------------- adoption event study

@@ -79,6 +79,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def store_root(spark: SparkSession) -> str:
+    """The shared folder for tables that later sessions continue.
+
+    Spark opens a new sub-folder of the checkpoint folder for every
+    application; this is the folder around it, as the caller or the cluster
+    named it.
+    """
+    return f"{checkpoint_root(spark).rpartition('/')[0]}/quadro-store"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/quadro/{label}-{uuid.uuid4().hex[:12]}"

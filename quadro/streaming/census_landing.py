@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadro.plans import specs
 from quadro.plans.staging import stage_school_history
-from quadro.session import checkpoint_root
+from quadro.session import store_root
 from quadro.sources.files import filesystem
 
 # File names of school-census deliveries in a data-set folder.
@@ -64,12 +64,11 @@ def incremental_census_landing(spark: SparkSession, root: str, workspace: str |
     return the staged table; it equals the batch landing of all rows.
 
     The census may be one file or a folder of part files. Table and progress
-    stay in ``workspace``, by default one folder per data set below the shared
-    checkpoint folder, so every call resumes where the last one stopped.
+    stay in ``workspace``, by default one folder per data set in the shared
+    folder, so every call resumes where the last one stopped, also in a new session.
     """
     if workspace is None:
-        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-        workspace = f"{shared.rstrip('/')}/quadro/census-landing-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+        workspace = f"{store_root(spark)}/census-landing-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
     store, base = filesystem(root)
     parts = [f for f in store.get_file_info(fs.FileSelector(base.rstrip("/"))) if f.base_name == CENSUS_TABLE and f.type == fs.FileType.Directory]
     source, pattern = (f"{root.rstrip('/')}/{CENSUS_TABLE}", "*.parquet") if parts else (root, CENSUS_FILES)
