@@ -1,12 +1,13 @@
 """The data tests of the staged tables, and the suite that tests all models.
 
-Each ``check_*`` job returns its violations (empty passes). The suite runs
-them all in one Spark job — each check reduced to a count and unioned — and
-reports one verdict per check.
+Each ``check_*`` job returns its violations (empty passes). The suite reports one
+verdict per check.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +15,26 @@ from quadro.operators import quality as q
 from quadro.operators.reshape import union_vintages
 from quadro.plans import model_checks, specs
 from quadro.plans.models import Models, models_for
-
-SCHOOL_ID_CHECKED = ["ano", "co_uf", "sg_uf", "id_municipio", "id_escola"]
-
-
-def _staged_tables(m: Models) -> dict[str, DataFrame]:
-    s = m.staged
-    return {
-        "land_school_census": s.school_history,
-        "land_school_census_2025": s.school_2025,
-        "land_enrolments_2025": s.enrolments_2025,
-        "land_classes_2025": s.classes_2025,
-        "land_teachers_2025": s.teachers_2025,
-        "land_managers_2025": s.managers_2025,
-        "land_technical_courses": s.courses,
-    }
+from quadro.plans.row_rules import COUNT_TABLES, SCHOOL_TABLES, row_rules
+from quadro.plans.staging import LANDINGS
+
+def _rows_breaking(m: Models, check: str, key: dict[str, list[str]]) -> list[DataFrame]:
+    """tabela, coluna, chave and valor of every cell that breaks a row-level
+    check, for the tables whose ``key`` is given."""
+    found = []
+    for table, columns in key.items():
+        rows = getattr(m.staged, LANDINGS[table][0])
+        cells = q.violating_columns(rows, row_rules(table)[check], [q.key_text(columns).alias("chave")], with_value=True)
+        found.append(cells.select(F.lit(table).alias("tabela"), "coluna", "chave", "valor"))
+    return found
 
 
 def not_null_violations(m: Models) -> DataFrame:
-    frames = []
-    for table, df in _staged_tables(m).items():
-        cols = SCHOOL_ID_CHECKED if table in ("land_school_census", "land_school_census_2025") else ["ano", "id_escola"]
-        frames.append(q.check_not_null(df, table, cols, ["ano", "id_escola", "id_municipio"]))
-    return union_vintages(frames)
+    carried = ["ano", "id_escola", "id_municipio"]
+    return union_vintages([
+        q.violating_columns(getattr(m.staged, LANDINGS[table][0]), row_rules(table)["check_not_null"], carried).select(
+            F.lit(table).alias("tabela"), "coluna", *carried)
+        for table in (*SCHOOL_TABLES, *COUNT_TABLES, "land_technical_courses")])
 
 
 def unique_key_violations(m: Models) -> DataFrame:
@@ -93,25 +91,13 @@ def relationship_violations(m: Models) -> DataFrame:
 
 
 def range_violations(m: Models) -> DataFrame:
-    s = m.staged
-    counts = [c for c in specs.SCHOOL_HISTORY_COLUMNS if c.startswith("qt_")]
-    return union_vintages([
-        q.check_ranges(s.school_history, "land_school_census", {c: F.col(c) >= 0 for c in counts}, ["ano", "id_escola"]),
-        q.check_ranges(s.demographics, "land_demographics", {
-            "area": F.col("area") > 0,
-            "taxa_alfabetizacao": F.col("taxa_alfabetizacao").between(0, 1),
-        }, ["id_municipio"]),
-        q.check_ranges(s.exam_results, "land_exam_results",
-                       {c: F.col(c).between(0, 1000) for c in specs.EXAM_MEANS}, specs.EXAM_KEY),
-    ])
+    return union_vintages(_rows_breaking(m, "check_ranges", {
+        "land_school_census": ["ano", "id_escola"], "land_demographics": ["id_municipio"], "land_exam_results": specs.EXAM_KEY}))
 
 
 def band_range_violations(m: Models) -> DataFrame:
-    exam = m.staged.exam_results
-    bounds = {b: F.col(b).between(0, 100) for b in specs.BAND_COLUMNS}
-    conds = {c: F.coalesce(~cond, F.lit(False)) for c, cond in bounds.items()}
-    found = q.violating_columns(exam, conds, ["ano_saeb", "id_municipio", "dependencia_adm", "localizacao"], with_value=True)
-    return found
+    return q.violating_columns(m.staged.exam_results, row_rules("land_exam_results")["check_band_ranges"],
+                               ["ano_saeb", "id_municipio", "dependencia_adm", "localizacao"], with_value=True)
 
 
 def row_count_violations(m: Models) -> DataFrame:
@@ -152,18 +138,8 @@ def coverage_violations(m: Models) -> DataFrame:
 
 
 def structural_null_violations(m: Models) -> DataFrame:
-    s = m.staged
-    bands = [b for b in specs.BAND_COLUMNS if b.endswith(tuple(specs.BANDS_ABSENT_IN_YEARLESS))]
-    exam = s.exam_results.where(F.col("ano_saeb").isin(*specs.YEARLESS_EDITIONS))
-    exam_v = q.violating_columns(exam, {b: F.col(b).isNotNull() for b in bands},
-                                 [q.key_text(specs.EXAM_KEY).alias("chave")])
-    hist = s.school_history.where(F.col("ano") < specs.HISTORY_LATE_COLUMNS_FROM)
-    hist_v = q.violating_columns(hist, {c: F.col(c).isNotNull() for c in specs.HISTORY_LATE_COLUMNS},
-                                 [q.key_text(["ano", "id_escola"]).alias("chave")])
-    return union_vintages([
-        exam_v.select(F.lit("land_exam_results").alias("tabela"), "coluna", "chave"),
-        hist_v.select(F.lit("land_school_census").alias("tabela"), "coluna", "chave"),
-    ])
+    return union_vintages(_rows_breaking(m, "check_structural_nulls", {
+        "land_exam_results": specs.EXAM_KEY, "land_school_census": ["ano", "id_escola"]})).drop("valor")
 
 
 def reconciliation_violations(m: Models, how: str = "inner") -> DataFrame:
@@ -189,11 +165,27 @@ CHECKS = {
 }
 
 
+JOBS_AT_ONCE = 6
+# Checks of single rows, counted in full while the staged tables are landed.
+COUNTED_ON_LANDING = ["check_not_null", "check_ranges", "check_band_ranges", "check_structural_nulls"]
+
+
 def quality_suite(m: Models) -> DataFrame:
-    """One row per check: violating rows and verdict, all checks in one job."""
-    counts = [fn(m).agg(F.count(F.lit(1)).alias("linhas_violadas")).select(
-        F.lit(name).alias("verificacao"), "linhas_violadas") for name, fn in CHECKS.items()]
-    return union_vintages(counts).withColumn("aprovado", F.col("linhas_violadas") == 0)
+    """One row per check: violating rows and verdict.
+
+    Row-level checks were counted while the staged tables were landed. The
+    others compare rows or tables; each is a job of its own over the stored
+    tables, and several run side by side, since most are short.
+    """
+    cells = m.staged.violating_cells()
+    compared = {name: [check] for name, check in CHECKS.items() if name not in COUNTED_ON_LANDING}
+    compared["check_staged_measures"] = [model_checks.repeated_count_keys]
+    compared["check_model_rules"] = [
+        lambda m, table=table, df=df: model_checks.rule_violations({table: df}) for table, df in model_checks.model_tables(m).items()]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as jobs:
+        counts = {name: [jobs.submit(lambda f=f: f(m).count()) for f in parts] for name, parts in compared.items()}
+        violated = {name: cells.get(name, 0) + sum(job.result() for job in counts.get(name, [])) for name in CHECKS}
+    return m.spark.createDataFrame([(name, n, n == 0) for name, n in violated.items()], "verificacao string, linhas_violadas long, aprovado boolean")
 
 
 # ------------------------------------------------------------ query entry points

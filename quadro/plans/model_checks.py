@@ -7,6 +7,8 @@ Every job returns its violations; an empty result passes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +16,31 @@ from quadro.operators import quality as q
 from quadro.operators.reshape import union_vintages
 from quadro.plans import specs
 from quadro.plans.models import Models, models_for
+from quadro.plans.row_rules import COUNT_TABLES, row_rules
+from quadro.plans.staging import LANDINGS
 
 COUNT_TABLE_KEY = ["ano", "id_escola"]
-# Measures that may not be negative but are bounded by check_ranges instead.
-BOUNDED_ELSEWHERE = ("area", "taxa_alfabetizacao")
+MEASURED_KEYS = {
+    "land_gdp": ["id_municipio", "ano"], "land_literacy": specs.LITERACY_KEYS, "land_demographics": ["id_municipio"],
+    "land_technical_courses": ["ano", "id_escola", "id_area_curso_profissional", "co_curso_educ_profissional"],
+} | dict.fromkeys(COUNT_TABLES, COUNT_TABLE_KEY)
+MEASURE_COLUMNS = ["tabela", "regra", "coluna", "chave", "valor"]
 
 
 # ------------------------------------------------------------- staged measures
-def staged_measure_violations(m: Models) -> DataFrame:
-    s = m.staged
-    counts_2025 = {"land_enrolments_2025": s.enrolments_2025, "land_classes_2025": s.classes_2025,
-                   "land_teachers_2025": s.teachers_2025, "land_managers_2025": s.managers_2025}
-    measured = {
-        "land_gdp": (s.gdp, ["pib"], ["id_municipio", "ano"]),
-        "land_literacy": (s.literacy, ["populacao"], specs.LITERACY_KEYS),
-        "land_demographics": (s.demographics, [c for c in specs.DEMOGRAPHIC_INT + specs.DEMOGRAPHIC_DOUBLE if c not in BOUNDED_ELSEWHERE],
-                              ["id_municipio"]),
-        "land_technical_courses": (s.courses, specs.COURSE_COUNTS,
-                                   ["ano", "id_escola", "id_area_curso_profissional", "co_curso_educ_profissional"]),
-    } | {t: (df, [c for c in df.columns if c.startswith("qt_")], COUNT_TABLE_KEY) for t, df in counts_2025.items()}
-    columns = ["tabela", "regra", "coluna", "chave", "valor"]
-    negative = [q.check_ranges(df, t, {c: F.col(c) >= 0 for c in measures}, keys).withColumn("regra", F.lit("nao_negativo")).select(*columns)
-                for t, (df, measures, keys) in measured.items()]
-    repeated = [q.check_unique(df, t, COUNT_TABLE_KEY).select(
+def repeated_count_keys(m: Models) -> DataFrame:
+    """School keys that the 2025 count tables repeat."""
+    return union_vintages([q.check_unique(getattr(m.staged, LANDINGS[t][0]), t, COUNT_TABLE_KEY).select(
         "tabela", F.lit("chave_unica").alias("regra"), F.lit("|".join(COUNT_TABLE_KEY)).alias("coluna"), "chave",
-        F.col("n").cast("double").alias("valor")) for t, df in counts_2025.items()]
-    return union_vintages(negative + repeated)
+        F.col("n").cast("double").alias("valor")) for t in COUNT_TABLES])
+
+
+def staged_measure_violations(m: Models) -> DataFrame:
+    negative = [
+        q.violating_columns(getattr(m.staged, LANDINGS[t][0]), row_rules(t)["check_staged_measures"], [q.key_text(keys).alias("chave")], with_value=True)
+        .select(F.lit(t).alias("tabela"), F.lit("nao_negativo").alias("regra"), "coluna", "chave", "valor")
+        for t, keys in MEASURED_KEYS.items()]
+    return union_vintages([*negative, repeated_count_keys(m)]).select(*MEASURE_COLUMNS)
 
 
 # ----------------------------------------------------------- municipal roll-ups
@@ -102,22 +103,26 @@ ACCEPTED = {
 
 def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table, rule, column and offending value, with the rows that
-    hold it. Each table is read once: every row states its key and what it
-    breaks, and counting the statements also shows the repeated keys."""
-    stated = []
+    hold it. Keys are counted as they are and written out only where they
+    repeat; of all other rows only those that break a rule leave the scan."""
+    found = []
     for table, df in tables.items():
         keys = [c for c in MODEL_KEY if c in df.columns]
+        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        found.append(repeated.select(F.lit(table).alias("tabela"), F.lit("chave_unica").alias("regra"), F.lit("|".join(keys)).alias("coluna"),
+                                     q.key_text(keys).alias("valor"), "n"))
 
         def state(rule: str, column: str, value: Column) -> Column:
             return F.struct(F.lit(rule).alias("regra"), F.lit(column).alias("coluna"), value.alias("valor"))
 
-        found = [state("chave_unica", "|".join(keys), q.key_text(keys))]
-        found += [F.when(F.col(c).isNull(), state("nao_nulo", c, F.lit(q.NULL_TEXT))) for c in keys]
-        found += [F.when(~F.col(c).isin(*values), state("valor_aceito", c, F.col(c).cast("string")))
-                  for c, values in ACCEPTED.items() if c in df.columns]
-        stated.append(df.select(F.lit(table).alias("tabela"), F.explode(F.array_compact(F.array(*found))).alias("dito")).select("tabela", "dito.*"))
-    counted = union_vintages(stated).groupBy("tabela", "regra", "coluna", "valor").agg(F.count("*").alias("n"))
-    return counted.where("regra <> 'chave_unica' OR n > 1")
+        broken = {c: F.col(c).isNull() for c in keys}
+        odd = {c: F.coalesce(~F.col(c).isin(*values), F.lit(False)) for c, values in ACCEPTED.items() if c in df.columns}
+        stated = [F.when(cond, state("nao_nulo", c, F.lit(q.NULL_TEXT))) for c, cond in broken.items()]
+        stated += [F.when(cond, state("valor_aceito", c, F.col(c).cast("string"))) for c, cond in odd.items()]
+        rows = df.where(reduce(Column.__or__, [*broken.values(), *odd.values()]))
+        found.append(rows.select(F.explode(F.array_compact(F.array(*stated))).alias("dito")).groupBy("dito").agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(table).alias("tabela"), "dito.*", "n"))
+    return union_vintages(found)
 
 
 def model_tables(m: Models) -> dict[str, DataFrame]:

@@ -20,14 +20,12 @@ from __future__ import annotations
 
 import threading
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from quadro.plans import municipal, school, serving
 from quadro.plans.staging import Staged
 from quadro.session import persist_run_table
-from quadro.sources.files import filesystem
-from quadro.sources.stored import digest, stored_once
+from quadro.sources.files import folder_signature
 
 
 class Models:
@@ -50,9 +48,7 @@ class Models:
     def census(self) -> DataFrame:
         """The staged 2019-2024 census stored by year: landed by the first job
         that needs it, so jobs of a few years read only their files."""
-        content = digest(self.root, [f for f in folder_signature(self.root) if "/escola_censo.parquet" in f[0]])
-        return self._get("census", lambda: stored_once(
-            self.spark, "census", content, lambda: self.staged.school_history, ["ano"]).select(*self.staged.school_history.columns))
+        return self.staged.land("land_school_census")
 
     # ---------------------------------------------------------- intermediate
     @property
@@ -146,14 +142,6 @@ _CACHE: dict[tuple, "Models"] = {}
 _CACHE_LOCK = threading.Lock()
 
 
-def folder_signature(root: str) -> tuple:
-    """Paths, sizes and modification times of all files below the folder
-    (driver metadata), so a file added to a partition counts as a change."""
-    fs, base = filesystem(root)
-    infos = fs.get_file_info(pafs.FileSelector(base.rstrip("/"), recursive=True))
-    return tuple(sorted((i.path, i.size or 0, i.mtime_ns) for i in infos))
-
-
 def models_for(spark: SparkSession, root: str, materialize: bool = False) -> "Models":
     """The model graph of a data-set folder, built once per session.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quadro.operators.reshape import union_vintages
 from quadro.plans.checks import quality_suite
 from quadro.plans.models import Models
+from quadro.plans.staging import LANDINGS
 from quadro.session import new_run_dir, write_table
 
 
@@ -18,32 +19,7 @@ def rebuild(spark: SparkSession, root: str, target: str) -> DataFrame:
     the quality suite. Returns one row per table and per check."""
     m = Models(spark, root)
     s = m.staged
-    order = [
-        ("land_school_census", lambda: s.school_history, ["ano"]),
-        ("land_school_census_2025", lambda: s.school_2025, None),
-        ("land_enrolments_2025", lambda: s.enrolments_2025, None),
-        ("land_classes_2025", lambda: s.classes_2025, None),
-        ("land_teachers_2025", lambda: s.teachers_2025, None),
-        ("land_managers_2025", lambda: s.managers_2025, None),
-        ("land_technical_courses", lambda: s.courses, ["ano"]),
-        ("land_exam_results", lambda: s.exam_results, None),
-        ("land_gdp", lambda: s.gdp, None),
-        ("land_demographics", lambda: s.demographics, None),
-        ("land_literacy", lambda: s.literacy, None),
-        ("land_directory", lambda: s.directory, None),
-    ]
-    rows = []
-    staged_attr = {
-        "land_school_census": "school_history", "land_school_census_2025": "school_2025",
-        "land_enrolments_2025": "enrolments", "land_classes_2025": "classes", "land_teachers_2025": "teachers",
-        "land_managers_2025": "managers", "land_technical_courses": "courses", "land_exam_results": "exam",
-        "land_gdp": "gdp", "land_demographics": "demographics", "land_literacy": "literacy",
-        "land_directory": "directory",
-    }
-    for name, build, parts in order:
-        stored = write_table(build(), f"{target}/staging/{name}", parts)
-        s._cache[staged_attr[name]] = stored
-        rows.append((name, stored))
+    rows = [(name, s.land(name, f"{target}/staging/{name}")) for name in LANDINGS]
     intermediate = [
         ("build_school_year", "school_year", ["ano"]), ("build_school_year_courses", "school_courses", ["ano"]),
         ("build_municipal_context", "context", ["ano"]), ("build_municipal_exam", "exam", None),

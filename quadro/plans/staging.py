@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import quadro
 from quadro.functions import any_flag, parse_int
 from quadro.functions.parsing import parse_double_sql, parse_int_sql
 from quadro.operators.reshape import column_or_null, unpivot_long
 from quadro.plans import specs
+from quadro.plans.row_rules import violation_counts
 from quadro.session import persist_run_table
+from quadro.sources.files import folder_signature
+from quadro.sources.stored import digest, stored_and_counted, write_counted
 from quadro.sources.tables import RawTables
 
 # Seven ASCII digits and nothing else: no spaces, no trailing newline.
@@ -259,6 +263,23 @@ def stage_directory(raw: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------- staged view of a root
+# Staged table: its property below, the raw tables it is made of and how it is partitioned.
+LANDINGS = {
+    "land_school_census": ("school_history", ("escola_censo",), ("ano",)),
+    "land_school_census_2025": ("school_2025", ("escola_2025",), ()),
+    "land_enrolments_2025": ("enrolments_2025", ("matricula_2025", "escola_2025"), ()),
+    "land_classes_2025": ("classes_2025", ("turma_2025", "escola_2025"), ()),
+    "land_teachers_2025": ("teachers_2025", ("docente_2025", "escola_2025"), ()),
+    "land_managers_2025": ("managers_2025", ("gestor_2025", "escola_2025"), ()),
+    "land_technical_courses": ("courses", ("curso_tecnico", "escola_2025"), ("ano",)),
+    "land_exam_results": ("exam_results", ("saeb_municipio",), ()),
+    "land_gdp": ("gdp", ("pib_municipio",), ()),
+    "land_demographics": ("demographics", ("censo_municipio",), ()),
+    "land_literacy": ("literacy", ("alfabetizacao_detalhada",), ()),
+    "land_directory": ("directory", ("municipio_diretorio",), ()),
+}
+
+
 class Staged:
     """Lazily staged tables of one data-set folder, each built once per job."""
 
@@ -267,12 +288,39 @@ class Staged:
         self.root = root
         self.raw = RawTables(spark, root)
         self._cache: dict[str, DataFrame] = {}
+        self._counts: dict[str, dict[str, int]] = {}
 
     def _get(self, key: str, build) -> DataFrame:
         if key not in self._cache:
             self._cache[key] = build()
         return self._cache[key]
 
+    def land(self, table: str, path: str | None = None) -> DataFrame:
+        """Store a staged table, at ``path`` or else once for all sessions, and
+        read it from there from now on. Its row-level checks are counted on the
+        way."""
+        if table not in self._counts:
+            name, sources, partition_by = LANDINGS[table]
+            columns, counts = getattr(self, name).columns, violation_counts(table)
+            if path:
+                stored, found = write_counted(getattr(self, name), path, counts, partition_by)
+            else:
+                files = [f for f in folder_signature(self.root) if any(f"/{s}.parquet" in f[0] for s in sources)]
+                stored, found = stored_and_counted(
+                    self.spark, table, digest(quadro.__version__, self.root, files), lambda: getattr(self, name), counts, partition_by)
+            self._cache[name], self._counts[table] = stored.select(*columns), found
+        return self._cache[LANDINGS[table][0]]
+
+    def violating_cells(self) -> dict[str, int]:
+        """Violating cells per row-level check over all staged tables, landed if
+        they aren't yet."""
+        totals: dict[str, int] = {}
+        for table in LANDINGS:
+            self.land(table)
+            for check, cells in self._counts[table].items():
+                totals[check] = totals.get(check, 0) + cells
+        return totals
+
     @property
     def school_history(self) -> DataFrame:
         return self._get("school_history", lambda: stage_school_history(self.raw["escola_censo"]))
@@ -283,22 +331,22 @@ class Staged:
 
     @property
     def enrolments_2025(self) -> DataFrame:
-        return self._get("enrolments", lambda: stage_satellite_2025(
+        return self._get("enrolments_2025", lambda: stage_satellite_2025(
             self.raw["matricula_2025"], self.school_2025, specs.ENROLMENT_2025_COUNTS))
 
     @property
     def classes_2025(self) -> DataFrame:
-        return self._get("classes", lambda: stage_satellite_2025(
+        return self._get("classes_2025", lambda: stage_satellite_2025(
             self.raw["turma_2025"], self.school_2025, specs.CLASS_2025_COUNTS))
 
     @property
     def teachers_2025(self) -> DataFrame:
-        return self._get("teachers", lambda: stage_satellite_2025(
+        return self._get("teachers_2025", lambda: stage_satellite_2025(
             self.raw["docente_2025"], self.school_2025, specs.TEACHER_2025_COUNTS))
 
     @property
     def managers_2025(self) -> DataFrame:
-        return self._get("managers", lambda: stage_satellite_2025(
+        return self._get("managers_2025", lambda: stage_satellite_2025(
             self.raw["gestor_2025"], self.school_2025, specs.MANAGER_2025_COUNTS))
 
     def counts_2025(self) -> list[DataFrame]:
@@ -313,7 +361,7 @@ class Staged:
 
     @property
     def exam_results(self) -> DataFrame:
-        return self._get("exam", lambda: stage_exam_results(self.raw["saeb_municipio"]))
+        return self._get("exam_results", lambda: stage_exam_results(self.raw["saeb_municipio"]))
 
     @property
     def gdp(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadro.plans import refresh, studies
 from quadro.plans.models import Models
 from quadro.session import store_root
-from quadro.sources.stored import stored_once
+from quadro.sources.stored import stored_and_counted, stored_once, write_counted
 from quadro.sources.upserts import RepeatedKeyError, upsert_merge
 from quadro.sources.versions import Store, create_keyed, upsert_keyed
 
@@ -70,7 +70,7 @@ def test_refreshed_rollups_equal_a_rebuild_and_leave_other_years_alone(spark):
 @pytest.mark.parametrize("study", ["fulltime_change_frame", "structure_change_frame", "coexistence_frame", "context_snapshot_frame"])
 def test_studies_read_only_their_years(spark, sf0001, study):
     plan = getattr(studies, study)(Models(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
-    census = [line for line in plan.splitlines() if "FileScan" in line and "/census-" in line]
+    census = [line for line in plan.splitlines() if "FileScan" in line and "/land_school_census-" in line]
     assert census and all("ano#" in line.partition("PartitionFilters: [")[2].partition("]")[0] for line in census)
 
 
@@ -91,3 +91,17 @@ def test_a_later_session_finds_stored_tables(spark):
     finally:
         spark.sparkContext.setCheckpointDir(earlier)
     assert built == [1]
+
+
+def test_row_checks_are_counted_while_a_table_is_written(spark):
+    rows = spark.createDataFrame([(1, -5), (2, None), (3, 7), (None, -1)], "id int, qt int")
+    counts = {"missing": F.when(F.col("id").isNull(), 1).otherwise(0), "negative": F.when(F.col("qt") < 0, 1).otherwise(0)}
+    read = spark.sparkContext.accumulator(0)
+    counted = rows.rdd.map(lambda r: (read.add(1), r)[1]).toDF(rows.schema)
+    content = f"counted-{id(rows)}"
+    for _ in range(2):
+        table, found = stored_and_counted(spark, "counted", content, lambda: counted, counts)
+        assert found == {"missing": 1, "negative": 2} and rows_of(table) == rows_of(rows)
+    assert read.value == 4
+    empty, found = write_counted(rows.limit(0), tempfile.mkdtemp(prefix="run-empty-") + "/t", counts)
+    assert found == {"missing": 0, "negative": 0} and empty.count() == 0
