@@ -3,9 +3,10 @@
 Every block element of a page gets its characters per tag, lowered where much
 of its text is links. The element whose children have the greatest sum of
 densities is the core of the page. Of the blocks beside it and beside its
-ancestors, those stay that hold at least half as much unlinked text per tag as
-the core, with their headings; sparser ones are menus, adverts, notices or
-comments. Elements made for such parts are left out beforehand, and so are parts
+ancestors, those stay that reach the least density on the path from the core to
+the body and hold at least half as much unlinked text per tag as the core, with
+their headings; sparser ones are menus, adverts, notices or comments. Paragraphs,
+headings and lists without any link stay however short they are. Elements made for such parts are left out beforehand, and so are parts
 named like them and forms, unless they hold most of the page's text.
 """
 
@@ -40,10 +41,11 @@ ASIDE_WORDS = frozenset(
     "popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Parts with these names stay out even where they outweigh the article.
 COMMENT_WORDS = frozenset("comment comments disqus replies".split())
-# Words that say where or how a named part stands. An id with other words besides is made from a heading.
+# Words that say where or how a named part stands. A name with other words besides is about its contents, like share-price.
 PLACE_WORDS = frozenset(
-    "area bar block bottom box button buttons container content form global google header inner item items left links list main "
-    "outer page panel post posts primary right secondary section site slot the thread top unit wrap wrapper".split())
+    "area article bar block bottom box button buttons container content form global google header inner item items left links list "
+    "main outer page panel post posts primary reader readers right secondary section site slot the thread top unit user users wrap "
+    "wrapper".split())
 # A name with one of these describes the layout of what surrounds such a part.
 LAYOUT_WORDS = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
@@ -66,6 +68,7 @@ class Block:
     link_chars: int = 0
     link_tags: int = 0
     last: int = 0  # number of the last block inside
+    prose: bool = True  # whether all text is in paragraphs, headings, lists or tables
     children: list[Block] = field(default_factory=list)
 
     @property
@@ -87,7 +90,7 @@ def aside_share(tag: str, attrs: list[tuple[str, str | None]]) -> float | None:
     for key, value in attrs:
         for name in (value or "").split() if key in ("class", "id", "role") else ():
             words = {w.lower() for w in WORDS.findall(name)}
-            if words.isdisjoint(ASIDE_WORDS) or words & LAYOUT_WORDS or key == "id" and words - ASIDE_WORDS - PLACE_WORDS:
+            if words.isdisjoint(ASIDE_WORDS) or words & LAYOUT_WORDS or words - ASIDE_WORDS - PLACE_WORDS:
                 continue
             if words & COMMENT_WORDS:
                 return 0.95
@@ -103,21 +106,25 @@ class PageReader(HTMLParser):
         self.blocks = [Block(None, 0)]
         # open elements: name, nearest block (None inside left-out parts), whether inside a link
         self.open: list[tuple[str, Block | None, bool]] = [("", self.blocks[0], False)]
+        self.places: dict[str, list[int]] = {}  # of the open elements by name
         # number of the block, whether the text starts anew, text
         self.runs: list[tuple[int, bool, list[str]]] = []
         self.broken = True
 
     def left_out(self, tag: str) -> bool:
-        return tag in ASIDE or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)
+        return tag in ASIDE or tag == "header" and self.innermost(("article", "main")) < 0
+
+    def innermost(self, names: tuple[str, ...]) -> int:
+        """Where the innermost open element with one of ``names`` stands, or -1."""
+        return max((places[-1] for name in names if (places := self.places.get(name))), default=-1)
 
     def close_until(self, names: tuple[str, ...], barriers: tuple[str, ...]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in names:
-                self.broken |= any(name in BLOCKS for name, _, _ in self.open[i:])
-                del self.open[i:]
-                return
-            if self.open[i][0] in barriers:
-                return
+        last = self.innermost(names)
+        if last > self.innermost(barriers):
+            for name, _, _ in self.open[last:]:
+                self.places[name].pop()
+                self.broken |= name in BLOCKS
+            del self.open[last:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in ASIDE:
@@ -141,6 +148,7 @@ class PageReader(HTMLParser):
             block = Block(block, len(self.blocks), tag, share or 0.0)
             self.blocks.append(block)
         self.broken |= tag in BLOCKS or tag in ASIDE
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, block, linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
@@ -199,9 +207,10 @@ def leave_out_asides(blocks: list[Block]) -> list[Block]:
     return stay
 
 
-def beside(parent: Block, inner: Block, core: Block) -> Iterator[Block]:
+def beside(parent: Block, inner: Block, core: Block, dense: set[int]) -> Iterator[Block]:
     """The children of ``parent``, an ancestor of the core, that belong to the
-    main text besides ``inner``, the one that holds the core."""
+    main text besides ``inner``, the one that holds the core. ``dense`` are the
+    blocks that reach the threshold."""
     declared = parent.name in ("article", "main", "section")
     follows = False  # whether the next block after a heading belongs to the text
     for block in reversed(parent.children):
@@ -209,8 +218,8 @@ def beside(parent: Block, inner: Block, core: Block) -> Iterator[Block]:
             follows = True
             continue
         if block.name not in HEADINGS:
-            follows = not block.mostly_links and (
-                2 * block.fullness >= core.fullness
+            follows = block.prose and block.chars > 0 and not block.link_tags or not block.mostly_links and (
+                block.number in dense and 2 * block.fullness >= core.fullness
                 or declared and (block.name in TEXTS or block.name == core.name == "section"))
         if follows:
             yield block
@@ -256,7 +265,9 @@ def main_text(html: str | None) -> str:
     loose = {b.number for b in reader.blocks if not b.mostly_links}  # by the text outside inner blocks
     blocks = leave_out_asides(reader.blocks)
     for block in reversed(blocks):
+        block.prose = block.name in TEXTS | HEADINGS or block.prose and not block.chars > sum(c.chars for c in block.children)
         if up := block.parent:
+            up.prose &= block.prose
             for part in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(up, part, getattr(up, part) + getattr(block, part))
     page = blocks[0]
@@ -264,6 +275,11 @@ def main_text(html: str | None) -> str:
         return ""
     own = {b.number: density(b, page) for b in blocks}
     core = max(blocks, key=lambda b: (sum(own[c.number] for c in b.children) or own[b.number], -b.number))
+    path, above = [own[core.number]], core.parent
+    while above and above.parent:  # up to the body, without the page around it
+        path.append(own[above.number])
+        above = above.parent
+    dense = {number for number, value in own.items() if value >= min(path)}
     chosen = bytearray(len(reader.blocks))
 
     def choose(block: Block, value: int = 1) -> None:
@@ -275,7 +291,7 @@ def main_text(html: str | None) -> str:
     inner = core
     while parent := inner.parent:
         chosen[parent.number] = parent.number in loose
-        for block in beside(parent, inner, core):
+        for block in beside(parent, inner, core, dense):
             choose(block)
         inner = parent
     staying = {b.number for b in blocks}
