@@ -37,8 +37,9 @@ def byte_letters() -> dict[int, str]:
 
 
 class PieceEncoder(dict):
-    """Encodes texts with the ``tokenizers`` file at ``path``. The strings of
-    special tokens are ordinary text, so documents cannot forge them.
+    """Encodes texts with the ``tokenizers`` file at ``path``, with the ids that
+    ``Tokenizer.encode`` gives without special tokens added. A text that itself
+    holds the string of an added token is encoded as a whole.
 
     ``spaced`` says whether a word's ids include the space before it (byte-level
     vocabularies) or white space is dropped (word-end vocabularies).
@@ -49,7 +50,8 @@ class PieceEncoder(dict):
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)  # a vocabulary may lower-case first
         self.model = self.tokenizer.model
         self.before = " " if spaced else ""
         self.letters = byte_letters()
@@ -77,7 +79,7 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit integers."""
-        if self.before and JOINED_SPACE.search(text):
+        if self.added.search(text) or self.before and JOINED_SPACE.search(text):
             return self._plain(text)
         if not self.before:
             text = text.replace("\n", " ")
