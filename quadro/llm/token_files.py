@@ -59,8 +59,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, spaced: bool =
             done += int(ends[-1])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ordered = (docs.select("doc_id", whole_text().alias("text")).repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id"))
+    # Rows that share an id, such as null, may fill several ranges.
+    order = ["doc_id", "place"]
+    ordered = (docs.select("doc_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("place"))
+               .repartitionByRange(*order).sortWithinPartitions(*order).drop("place"))
     ordered.mapInArrow(encode, f"doc_id {kind}, part int, part_start long, n_tokens long, ids array<int>").write.options(
         **ORC_OPTIONS).orc(path)
 
