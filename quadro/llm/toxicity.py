@@ -42,7 +42,6 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "personas"), ("musulmanes", "cristianos", "judíos", "creyentes"), ("extranjeros", "refugiados", "habitantes"),
 )
 MOST_TRAINING_ROWS = 8_000
-MOST_FEATURES = 20_000
 LEAST_DOCUMENTS = 3  # a feature must occur in as many training texts
 LEAST_DEVIATION = 3.5  # and differ between classes by as many standard errors
 WORDS = re.compile(r"[^\W\d_]+")
@@ -89,15 +88,14 @@ def training_features(texts: DataFrame, terms: tuple[tuple[str, ...], ...]) -> D
 
 
 def telling_features(rows: DataFrame, clean: int, toxic: int) -> list[str]:
-    """The features whose share of documents differs most between classes."""
+    """The features whose share of documents differs clearly between classes."""
     counts = rows.select("toxic", F.explode("x").alias("feature")).groupBy("feature").agg(
         F.sum("toxic").alias("in_toxic"), F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
     share = F.col("n") / (clean + toxic)
     gap = F.col("in_toxic") / toxic - (F.col("n") - F.col("in_toxic")) / clean
     deviation = F.abs(gap) / F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic) + 1e-12)
-    best = counts.withColumn("deviation", deviation).where(F.col("deviation") >= LEAST_DEVIATION).orderBy(
-        F.col("deviation").desc(), "feature").limit(MOST_FEATURES)
-    return [r.feature for r in best.select("feature").collect()]
+    # The training texts, whose number is bounded, bound these too.
+    return [r.feature for r in counts.where(deviation >= LEAST_DEVIATION).select("feature").orderBy("feature").collect()]
 
 
 def fit(found: list[tuple[int, list[int], list[int] | None]], size: int, fairness: float = 1.0, ridge: float = 3e-4,
@@ -185,7 +183,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the classifier finds toxic."""
+    """``docs`` without the documents that the classifier finds toxic, with all
+    columns. Null texts are judged as empty ones, repeated rows alike."""
     model = train_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     return docs.where(toxicity_score(model, whole_text(docs["text"])) < 0.5)
 
