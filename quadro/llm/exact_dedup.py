@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.llm.common import SPACE, drop_documents, whole_text
+from quadro.llm.common import ROW, SPACE, numbered, whole_text
 from quadro.session import persist_run_table
 from quadro.sources.tables import read_raw
 
@@ -23,9 +23,10 @@ def content_hash(text: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, 32)
 
 
-def exact_groups(docs: DataFrame, hashed: Callable[[Column], Column] = content_hash) -> DataFrame:
+def exact_groups(docs: DataFrame, hashed: Callable[[Column], Column] = content_hash, row: Column | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size,
-    kept and text_sha256 (of the text without white space).
+    kept, text_sha256 (of the text without white space) and row, a number that
+    tells rows apart; ``row`` supplies it if given.
 
     Of equal texts, the row with the most characters stays, then the smallest
     doc_id (null last); of fully repeated rows exactly one is kept. A null text
@@ -35,11 +36,11 @@ def exact_groups(docs: DataFrame, hashed: Callable[[Column], Column] = content_h
     A group of any size is reduced to one row per task before it is shuffled.
     """
     bare = F.regexp_replace("text", SPACE, "")
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text"), (F.monotonically_increasing_id() if row is None else row).alias("row"))
     rows = persist_run_table(
-        texts.select("doc_id", F.length("text").alias("chars"), bare.alias("bare")).select(
+        texts.select("doc_id", "row", F.length("text").alias("chars"), bare.alias("bare")).select(
             "doc_id", "chars", hashed(F.col("bare")).alias("hash"), F.sha2("bare", 256).alias("text_sha256"),
-            F.monotonically_increasing_id().alias("row")), "exact-rows")
+            "row"), "exact-rows")
     # Each text travels once per task that holds it, however many copies there are.
     distinct = texts.select(bare.alias("bare")).select(hashed(F.col("bare")).alias("hash"), "bare").distinct()
     mixed = persist_run_table(
@@ -55,28 +56,18 @@ def exact_groups(docs: DataFrame, hashed: Callable[[Column], Column] = content_h
         F.col("hash").alias("h"), F.col("part").alias("p"), "group_size", "best")
     return rows.join(groups, (F.col("hash") == F.col("h")) & (F.col("part") == F.col("p"))).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"),
-        "text_sha256")
+        "text_sha256", "row")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts. Rows that
-    repeat both id and text are reduced to one; all columns are kept."""
-    groups = persist_run_table(exact_groups(docs), "exact-groups")
-    stay = groups.where("kept").select(F.col("doc_id").alias("stay"))
-    gone = groups.where("not kept").select("doc_id")
-    ids_only_gone = gone.join(stay, gone["doc_id"].eqNullSafe(stay["stay"]), "left_anti")
-    left = drop_documents(docs, ids_only_gone)
-    # An id that stays and goes at once belongs to repeated rows.
-    if gone.join(stay, gone["doc_id"].eqNullSafe(stay["stay"]), "left_semi").isEmpty():
-        return left
-    bare = F.regexp_replace(whole_text(), SPACE, "")
-    marked = left.withColumn("exact text of the row", F.sha2(bare, 256))
-    chosen = groups.where("kept").select(F.col("doc_id").alias("chosen id"), F.col("text_sha256").alias("chosen text"))
-    return (marked.join(chosen, marked["doc_id"].eqNullSafe(chosen["chosen id"])
-                        & (marked["exact text of the row"] == chosen["chosen text"]), "left_semi")
-            .dropDuplicates(["doc_id", "exact text of the row"]).drop("exact text of the row"))
+    """``docs`` with one row of each group of equal texts, the longest one, with
+    all columns. Rows are told apart by number, so null and repeated ids do no
+    harm; empty texts are copies of each other."""
+    rows = numbered(docs, "exact-input")
+    stay = exact_groups(rows, row=F.col(ROW)).where("kept").select(F.col("row").alias("staying row"))
+    return rows.join(stay, F.col(ROW) == F.col("staying row"), "left_semi").drop(ROW)
 
 
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Group the whole documents table by content and mark the row that stays."""
-    return exact_groups(read_raw(spark, root, "documents"))
+    return exact_groups(read_raw(spark, root, "documents")).drop("row")
