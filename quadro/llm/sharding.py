@@ -3,8 +3,8 @@
 Documents are ordered by the hash of their text, so that equal texts lie side
 by side. A sample drawn with probability in proportion to size gives splitters
 at the quantiles, and records are partitioned into the ranges between them. A
-range that got too many rows, such as one filled by copies of a single text, is
-subdivided. Sums per range then place every document exactly on the line of all
+range that got too many rows is subdivided at further keys; only the copies of a
+single text that would fill a range alone are divided by row. Sums per range then place every document exactly on the line of all
 bytes, which is cut into equal shards. Only built-in column functions are used.
 """
 
@@ -58,10 +58,15 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     splitters = size_weighted_splitters(rows, shards * RANGES_PER_SHARD, total)
     ranged = rows.withColumn("range", range_of(F.col("key"), splitters))
     most = min(MOST_RANGE_ROWS, max(LEAST_RANGE_ROWS, 2 * count // (shards * RANGES_PER_SHARD)))
-    filled = ranged.groupBy("range").agg(F.ceil(F.count("*") / most).alias("parts")).withColumnRenamed("range", "of")
+    filled = ranged.groupBy("range").agg(F.ceil(F.count("*") / most).alias("parts"), F.min("key").cast("double").alias("low"),
+                                         F.max("key").cast("double").alias("high")).withColumnRenamed("range", "of")
+    # At most one key per ``most`` rows.
+    common = rows.groupBy("key").agg(F.ceil(F.count("*") / most).alias("rows_parts")).where("rows_parts > 1").withColumnRenamed("key", "common")
+    share = F.when(F.col("high") > F.col("low"), (F.col("key").cast("double") - F.col("low")) / (F.col("high") - F.col("low"))).otherwise(0.0)
     # One row per range: a few hundred at most.
-    bucketed = ranged.join(F.broadcast(filled), F.col("range") == F.col("of")).withColumn(
-        "bucket", F.struct("range", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part"))).drop("of", "parts", "range")
+    bucketed = ranged.join(F.broadcast(filled), F.col("range") == F.col("of")).join(common, F.col("key") == F.col("common"), "left").withColumn(
+        "bucket", F.struct("range", F.floor(share * F.col("parts")).alias("part"), "common",
+                           F.pmod(F.xxhash64("row"), F.coalesce("rows_parts", F.lit(1))).alias("row_part"))).select(*rows.columns, "bucket")
     placed = with_running_totals(bucketed, [], "bucket", [F.col("key"), F.col("row")],
                                  {"bytes_before": F.col("size"), "rows_before": F.lit(1)})
     # The middle of a document decides; it lies strictly inside the line of all bytes.
