@@ -58,12 +58,12 @@ def balance(rows: DataFrame, targets: DataFrame, most_rate: float = MOST_RATE) -
     method on the dual. ``rows`` has source, size and base (rate above zero).
 
     Rows with the same source and base rate act alike, so iterations run over
-    their sums. Each stores its small table and stops when every source meets
-    its target, or all of it is at the greatest rate."""
+    their sums. They start at the base rates, each stores its small table, and
+    the last one finds every source at its target or wholly at the greatest rate.
+    Targets that can't be met are an error."""
     cells = persist_run_table(rows.where("size > 0").groupBy("source", "base").agg(F.sum("size").alias("mass")), "mixing-cells")
-    start = F.log(F.col("target") / F.col("source_size"))
     state = persist_run_table(targets.where("target > 0").select(
-        F.col("source").alias("of"), "target", start.alias("multiplier")), "mixing-multipliers")
+        F.col("source").alias("of"), "target", F.lit(0.0).alias("multiplier")), "mixing-multipliers")
     for _ in range(MOST_STEPS):
         rate = tilted(F.col("base"), F.col("multiplier"), most_rate)
         sums = cells.join(state, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "target", "multiplier").agg(
@@ -76,8 +76,8 @@ def balance(rows: DataFrame, targets: DataFrame, most_rate: float = MOST_RATE) -
         state = persist_run_table(sums.select("of", "target", (F.col("multiplier") + F.when(met, 0.0).otherwise(step)).alias("multiplier"),
                                               (met | (step == 0)).alias("met")), "mixing-multipliers")
         if state.where("not met").isEmpty():
-            break
-    return state.select("of", "multiplier")
+            return state.select("of", "multiplier")
+    raise ArithmeticError(f"the mix does not meet its targets after {MOST_STEPS} steps")
 
 
 def even_scale(draw: Column) -> Column:
@@ -96,12 +96,13 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate
     ``base`` is an optional base rate per row, for instance from a quality
     score; documents are otherwise alike. Null is a source of its own, a null
     text has size 0, and a source without words has target 0 and one copy of
-    each document. The choice depends on ids alone, so reruns agree; repeated
-    rows are mixed like different documents. Other columns are ignored.
+    each document. The choice depends on ids and texts, so reruns agree; rows
+    without an id are chosen by their place. Repeated rows are mixed like
+    different documents. Other columns are ignored.
     """
     rows = persist_run_table(docs.select(
         "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-        (F.lit(1.0) if base is None else base.cast("double")).alias("base"),
+        (F.lit(1.0) if base is None else base.cast("double")).alias("base"), F.xxhash64("text").alias("content"),
         (F.monotonically_increasing_id() if row is None else row).alias("row")), "mixing-rows")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = persist_run_table(source_targets(sizes, weights, most_rate), "mixing-targets")
@@ -115,9 +116,9 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_rate
     # A further copy goes to the rows with the least draw per chance until the
     # words that the fractions promise are reached.
     eligible = F.col("part") > 0
-    draw = F.when(eligible, uniform("doc_id", F.lit("mix")) / F.col("part")).otherwise(uniform("row"))
+    draw = F.when(eligible, uniform("doc_id", "content", F.when(F.col("doc_id").isNull(), F.col("row")), F.lit("mix")) / F.col("part")).otherwise(uniform("row"))
     drawn = rated.withColumn("draw", draw).withColumn("bucket", F.floor(even_scale(F.col("draw")) * buckets)).withColumn(
-        "further", F.lit(False)).drop("base", "multiplier", "origin", "rate")
+        "further", F.lit(False)).drop("base", "content", "multiplier", "origin", "rate")
     promised = persist_run_table(drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("part")).alias("promised")).withColumnRenamed(
         "source", "origin"), "mixing-promises")
     chosen = persist_run_table(drawn.join(promised, drawn["source"].eqNullSafe(promised["origin"])).drop("origin"), "mixing-draws")
