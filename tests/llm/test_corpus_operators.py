@@ -2,12 +2,14 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quadro.llm import (
     embedding_dedup, exact_dedup, host_reputation, main_text, mixing, packing, sharding, simhash, token_files, tokens, toxicity,
@@ -50,6 +52,13 @@ def test_exact_copies_are_dropped_with_all_columns_kept(docs):
     assert Counter(bare(r.text) for r in left.collect()) == Counter({bare(t) for _, t, _ in DOCS})
 
 
+def test_the_longest_copy_stays_also_when_ids_repeat(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "a   b"), (None, "c"), (None, "c "), (2, "d")]
+    for given in (rows, rows[::-1]):
+        left = exact_dedup.drop_exact_copies(spark.createDataFrame(given, "doc_id long, text string"))
+        assert Counter(map(tuple, left.collect())) == Counter([(1, "a   b"), (None, "c "), (2, "d")])
+
+
 def test_near_links_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(-(2**63), 2**63 - 1, 40)
@@ -116,6 +125,23 @@ def test_unnamed_parts_around_an_article_are_left_out(page):
     assert main_text.main_text(html) == "\n\n".join(["Flood", *[STORY.strip()] * 3])
 
 
+@pytest.mark.parametrize("html,text", [
+    (f"<body><div><h2>A</h2><p>{STORY}</p></div><div><h2>B</h2><p>One line.</p></div></body>", f"A\n\n{STORY.strip()}\n\nB\n\nOne line."),
+    (f"<body><div><p>{STORY}</p></div><div><p>Short.</p></div><div><p>{STORY}</p></div></body>", f"{STORY.strip()}\n\nShort.\n\n{STORY.strip()}"),
+    (f"<article><p>{STORY}</p><div class='share-price'><p>It fell by 3 %.</p></div></article>", f"{STORY.strip()}\n\nIt fell by 3 %."),
+    (f"<article><p>{STORY}</p><section class='related-work'><p>Others did so.</p></section></article>", f"{STORY.strip()}\n\nOthers did so."),
+])
+def test_short_parts_of_an_article_stay(html, text):
+    assert main_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("html", ["<b>x" * 100_000 + "</p></i>" * 100_000, "<p><article>" + "<b>" * 50_000 + "<div>x" * 50_000, "<div>x" * 100_000])
+def test_unclosed_tags_take_linear_time(html):
+    start = time.process_time()
+    assert "x" in main_text.main_text(html)
+    assert time.process_time() - start < 20
+
+
 def test_less_dense_sections_of_an_article_stay():
     html = f"<body>{MENU}<main><section><h2>A</h2><p>{STORY}</p></section><section><h2>B</h2><ul><li>one<li>two</ul></section></main>"
     assert main_text.main_text(html) == f"A\n\n{STORY.strip()}\n\nB\n\none\n\ntwo"
@@ -138,9 +164,11 @@ def test_names_and_forms_do_not_take_the_article_away(html, text):
 @pytest.mark.parametrize("name,spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_piecewise_encoding_equals_whole_encoding(name, spaced):
     encoder = tokens.PieceEncoder(os.path.join(TOKENIZERS, name), spaced)
-    odd = ["a  b\n c \n\n d", "x   w", "tab\t \tq\r\n e", " lead", "trail  ", "\n", "Été,\nÜBER!! it's", *(t or "" for _, t, _ in DOCS)]
+    plain = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
+    marks = [t.content for t in plain.get_added_tokens_decoder().values()]
+    odd = [f"before {m}{m.upper()} after {m}" for m in marks] + ["a  b\n c \n\n d", "x   w", "tab\t \tq\r\n e", " lead", "trail  ", "\n", "Été,\nÜBER!! it's", *(t or "" for _, t, _ in DOCS)]
     for text in odd:
-        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
@@ -202,6 +230,17 @@ def test_shards_are_gapless_and_equal(docs, spark):
     assert all(r.text_crc32 == 0 for r in many if r.doc_id % 3 == 0)
 
 
+def test_copies_share_a_shard_also_in_overfull_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LEAST_RANGE_ROWS", 5)
+    monkeypatch.setattr(sharding, "MOST_RANGE_ROWS", 40)
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), (F.col("id") % 600).cast("string")).alias("text"))
+    rows = rows.union(spark.range(6000, 8000).select("id", F.lit("common")))
+    shards = defaultdict(set)
+    for r in sharding.shard_documents(rows, 4).collect():
+        shards[r.text_crc32].add(r.shard)
+    assert len(shards) == 601 and sum(len(s) - 1 for s in shards.values()) <= 3  # one text at most per border
+
+
 def test_mixing_meets_targets_also_with_base_rates(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 7).cast("int")).alias("text"), F.when(
         F.col("id") % 10 > 0, F.when(F.col("id") % 10 > 6, "b").otherwise("a")).alias("source"), (F.col("id") % 3 + 1).alias("quality"))
