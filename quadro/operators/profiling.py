@@ -60,35 +60,39 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
-def approx_column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01,
-                          exact_below: int = 100) -> DataFrame:
-    """Like :func:`column_profile` but the distinct count is a HyperLogLog
-    estimate (relative standard deviation ``rsd``), made exact for columns
-    whose estimate is small enough that an exact count is cheap."""
-    columns = list(columns or df.columns)
-    long = long_values(df, columns)
-    filled = F.col("valor") != ""
-    approx = long.groupBy("coluna").agg(
-        F.count(F.lit(1)).cast("long").alias("linhas"),
-        F.count_if(~filled).cast("long").alias("vazios"),
-        F.approx_count_distinct(F.when(filled, F.col("valor")), rsd).cast("long").alias("_approx"),
-        F.min(F.when(filled, F.col("valor"))).alias("minimo"),
-        F.max(F.when(filled, F.col("valor"))).alias("maximo"),
-    )
-    # the estimate decides which (few) columns get an exact count; only column
-    # names reach the driver
-    margin = int(exact_below * 1.5) + 10
-    small = [r["coluna"] for r in approx.where(F.col("_approx") <= margin).select("coluna").collect()]
-    exact = (
-        long_values(df, small).where(filled).groupBy("coluna").agg(F.count_distinct("valor").alias("_exact"))
-        if small else None
-    )
-    out = approx if exact is None else approx.join(exact, "coluna", "left")
-    distinct = F.col("_approx") if exact is None else F.coalesce(F.col("_exact"), F.col("_approx"))
-    return out.select(
-        "coluna", "linhas", "vazios", (F.col("vazios") / F.col("linhas")).alias("fracao_vazios"),
-        distinct.cast("long").alias("distintos"), "minimo", "maximo",
-    )
+# Distinct values are exact up to 2 ** SKETCH_BITS and within about one per cent beyond.
+SKETCH_BITS = 13
+
+
+def column_sketches(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per column (and key value) that adds up: coluna, linhas, vazios,
+    esboco (a sketch of the distinct non-blank trimmed values), minimo, maximo.
+    The table is read once, and each task sends one row per key."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(columns):
+        value = F.nullif(trim_ws(F.col(c).cast("string")), F.lit(""))
+        aggs += [F.count(value).alias(f"_f{i}"), F.theta_sketch_agg(value, SKETCH_BITS).alias(f"_s{i}"), F.min(value).alias(f"_lo{i}"),
+                 F.max(value).alias(f"_hi{i}")]
+    cells = F.array(*[F.struct(
+        F.lit(c).alias("coluna"), F.col("_rows").alias("linhas"), (F.col("_rows") - F.col(f"_f{i}")).alias("vazios"),
+        F.col(f"_s{i}").alias("esboco"), F.col(f"_lo{i}").alias("minimo"), F.col(f"_hi{i}").alias("maximo")) for i, c in enumerate(columns)])
+    return df.groupBy(*keys).agg(*aggs).select(*keys, F.inline(cells))
+
+
+def merged_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up rows of :func:`column_sketches` per ``keys``; distintos is the
+    number of distinct values of all of them together."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("linhas").alias("linhas"), F.sum("vazios").alias("vazios"),
+        F.theta_sketch_estimate(F.theta_union_agg("esboco", SKETCH_BITS)).cast("long").alias("distintos"),
+        F.min("minimo").alias("minimo"), F.max("maximo").alias("maximo"))
+
+
+def approx_column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Like :func:`column_profile` with the distinct count from a sketch, in one
+    pass without shuffling values."""
+    merged = merged_sketches(column_sketches(df, list(columns or df.columns)), ["coluna"]).where("linhas > 0")
+    return merged.select("coluna", "linhas", "vazios", (F.col("vazios") / F.col("linhas")).alias("fracao_vazios"), "distintos", "minimo", "maximo")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], k: int = 30) -> DataFrame:

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.functions import clean_code, parse_decimal_comma
+from quadro.functions import clean_code, parse_decimal_comma, parse_int
 from quadro.operators import profiling as prof
 from quadro.operators.reshape import union_vintages
+from quadro.session import new_run_dir
 from quadro.sources.tables import RawTables
+from quadro.sources.versions import Store
 
 NUMERIC_COLUMNS = {
     "escola_censo": (["QT_MAT_BAS", "QT_MAT_MED", "QT_MAT_MED_INT", "QT_SALAS_UTILIZADAS", "QT_DOC_BAS"], True),
@@ -47,6 +49,32 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return prof.approx_column_profile(RawTables(spark, root)["escola_censo"]).orderBy("coluna")
 
 
+def store_yearly_profiles(store: Store, census: DataFrame) -> None:
+    """Profile the years of ``census`` (with ``ano``) that ``store`` lacks. Years
+    already there are not read."""
+    known = [int(y) for y in store.parts("profiles")] if store.number else []
+    new = census.where(F.col("ano").isNotNull() & ~F.col("ano").isin(known))
+    sketches = prof.column_sketches(new, [c for c in census.columns if c not in ("ano", "NU_ANO_CENSO")], ["ano"])
+    store.commit(store.write("profiles", sketches, F.col("ano"), []))
+
+
+def cumulative_profiles(store: Store) -> DataFrame:
+    """Per year and column, the profile of all rows up to that year, added up
+    from the stored profiles."""
+    years = F.array(*[F.lit(int(y)) for y in sorted(store.parts("profiles"))]).cast("array<int>")
+    later = store.read("profiles").withColumn("ano", F.explode(F.filter(years, lambda y: y >= F.col("ano"))))
+    return prof.merged_sketches(later, ["ano", "coluna"])
+
+
+def cumulative_column_profile(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Follow every census column through the years: rows, blanks, distinct
+    values and extremes so far. With a ``store`` of earlier calls only new years
+    are profiled."""
+    profiles = Store(spark, store or new_run_dir(spark, "yearly-profiles"))
+    store_yearly_profiles(profiles, RawTables(spark, root)["escola_censo"].withColumn("ano", parse_int("NU_ANO_CENSO")))
+    return cumulative_profiles(profiles)
+
+
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """The thirty commonest values of selected school-census columns."""
     return prof.value_counts(RawTables(spark, root)["escola_censo"], VALUE_COUNT_COLUMNS, 30)

@@ -1,6 +1,13 @@
 """The approximate profiles against exact figures computed from the raw
 tables with DuckDB: percentile rank error and distinct-count error bounds."""
 
+import tempfile
+
+from pyspark.sql import functions as F
+
+from quadro.functions import parse_int
+from quadro.operators import profiling as prof
+from quadro.sources.versions import Store
 import bisect
 
 from quadro.plans import profiles
@@ -41,3 +48,21 @@ def test_approx_distinct_within_five_percent(spark, sf001):
             assert a.distintos == e.distintos
         else:
             assert abs(a.distintos - e.distintos) <= 0.05 * e.distintos
+
+
+def test_yearly_profiles_add_up_and_known_years_are_not_read_again(spark, sf0001):
+    census = spark.read.parquet(f"{sf0001}/escola_censo.parquet").withColumn("ano", parse_int("NU_ANO_CENSO"))
+    columns = ["CO_ENTIDADE", "NO_MUNICIPIO", "QT_MAT_MED_CT"]
+    rows = census.select("ano", *columns)
+    store = Store(spark, tempfile.mkdtemp(prefix="run-profiles-"))
+    profiles.store_yearly_profiles(store, rows.where("ano <> 2021"))
+    # a year that is already stored would fail if it were read
+    later = rows.where("ano = 2021").union(spark.range(1).select(
+        F.lit(2020), *[F.raise_error(F.lit("read again")).cast("string") for _ in columns]))
+    profiles.store_yearly_profiles(store, later)
+    got = {(r.ano, r.coluna): r for r in profiles.cumulative_profiles(store).collect()}
+    assert len(got) == 6 * len(columns)
+    for (year, column), r in got.items():
+        exact = prof.column_profile(rows.where(F.col("ano") <= year), [column]).first()
+        assert (r.linhas, r.vazios, r.minimo, r.maximo) == (exact.linhas, exact.vazios, exact.minimo, exact.maximo)
+        assert abs(r.distintos - exact.distintos) <= (0.05 * exact.distintos if exact.distintos > 100 else 0)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quadro.plans import catalog, graph, model_checks, oracles, profiles, staging, studies, trends
+from quadro.plans import catalog, graph, model_checks, names, oracles, profiles, staging, studies, trends
 from tests.conftest import as_bag, assert_same_rows, duck
 
 CASES = {
@@ -22,6 +22,7 @@ CASES = {
     "coexistence": (studies.coexistence, oracles.COEXISTENCE_SQL),
     "context_snapshot": (studies.context_snapshot, oracles.CONTEXT_SNAPSHOT_SQL),
     "numeric_profile": (profiles.numeric_profile, oracles.NUMERIC_PROFILE_SQL),
+    "resolve_municipality_names": (names.resolve_municipality_names, names.RESOLVE_MUNICIPALITY_NAMES_SQL),
     "value_counts": (profiles.value_counts, oracles.VALUE_COUNTS_SQL),
     "column_profile": (profiles.column_profile, oracles.COLUMN_PROFILE_SQL),
     "check_unique_keys": (None, oracles.CHECK_UNIQUE_KEYS_SQL),
