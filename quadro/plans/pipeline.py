@@ -10,7 +10,7 @@ from quadro.operators.reshape import union_vintages
 from quadro.plans.checks import quality_suite
 from quadro.plans.models import Models
 from quadro.plans.staging import LANDINGS
-from quadro.session import new_run_dir, write_table
+from quadro.session import new_run_dir, persist_run_table, write_table
 
 
 def rebuild(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -28,6 +28,8 @@ def rebuild(spark: SparkSession, root: str, target: str) -> DataFrame:
         ("build_municipal_panel", "panel", None),
     ]
     for name, attr, parts in intermediate:
+        if attr == "supply":  # the municipal tables share one roll-up
+            m._cache["rollup"] = persist_run_table(m.rollup, "rollup")
         stored = write_table(getattr(m, attr), f"{target}/intermediate/{name}", parts)
         m._cache[attr] = stored
         rows.append((name, stored))
