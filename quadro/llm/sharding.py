@@ -60,11 +60,11 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     most = min(MOST_RANGE_ROWS, max(LEAST_RANGE_ROWS, 2 * count // (shards * RANGES_PER_SHARD)))
     filled = ranged.groupBy("range").agg(F.ceil(F.count("*") / most).alias("parts"), F.min("key").cast("double").alias("low"),
                                          F.max("key").cast("double").alias("high")).withColumnRenamed("range", "of")
-    # At most one key per ``most`` rows.
+    # At most one key per ``most`` rows: some hundred, or one per MOST_RANGE_ROWS rows of a large corpus.
     common = rows.groupBy("key").agg(F.ceil(F.count("*") / most).alias("rows_parts")).where("rows_parts > 1").withColumnRenamed("key", "common")
     share = F.when(F.col("high") > F.col("low"), (F.col("key").cast("double") - F.col("low")) / (F.col("high") - F.col("low"))).otherwise(0.0)
     # One row per range: a few hundred at most.
-    bucketed = ranged.join(F.broadcast(filled), F.col("range") == F.col("of")).join(common, F.col("key") == F.col("common"), "left").withColumn(
+    bucketed = ranged.join(F.broadcast(filled), F.col("range") == F.col("of")).join(F.broadcast(common), F.col("key") == F.col("common"), "left").withColumn(
         "bucket", F.struct("range", F.floor(share * F.col("parts")).alias("part"), "common",
                            F.pmod(F.xxhash64("row"), F.coalesce("rows_parts", F.lit(1))).alias("row_part"))).select(*rows.columns, "bucket")
     placed = with_running_totals(bucketed, [], "bucket", [F.col("key"), F.col("row")],
