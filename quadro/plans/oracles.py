@@ -1779,3 +1779,30 @@ RUN_QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
         ("check_model_rules", CHECK_MODEL_RULES_SQL),
     )
 )
+
+SCHOOL_TURNOVER_SQL = f"""
+WITH s AS (SELECT ano, id_escola, min(id_municipio) AS m, coalesce(max(qt_mat_med_compat), 0) AS pupils
+           FROM ({BUILD_SCHOOL_YEAR_SQL}) x WHERE ano IS NOT NULL GROUP BY ano, id_escola),
+years AS (SELECT unnest(range(2020, 2026))::INTEGER AS ano),
+places AS (SELECT y.ano, s.m FROM years y JOIN s ON s.ano IN (y.ano, y.ano - 1) GROUP BY y.ano, s.m)
+SELECT p.ano, p.m,
+  (SELECT count(*) FROM s WHERE s.ano = p.ano AND s.m = p.m),
+  (SELECT count(*) FROM s WHERE s.ano = p.ano AND s.m = p.m AND (s.ano - 1, s.id_escola) NOT IN (SELECT (o.ano, o.id_escola) FROM s o)),
+  (SELECT count(*) FROM s WHERE s.ano = p.ano - 1 AND s.m = p.m AND (s.ano + 1, s.id_escola) NOT IN (SELECT (o.ano, o.id_escola) FROM s o)),
+  (SELECT count(*) FROM s JOIN s o ON o.id_escola = s.id_escola AND o.ano = s.ano - 1 AND o.m <> s.m WHERE s.ano = p.ano AND s.m = p.m),
+  (SELECT count(*) FROM s JOIN s o ON o.id_escola = s.id_escola AND o.ano = s.ano + 1 AND o.m <> s.m WHERE s.ano = p.ano - 1 AND s.m = p.m),
+  (SELECT coalesce(sum(pupils), 0)::BIGINT FROM s WHERE s.ano = p.ano - 1 AND s.m = p.m
+     AND (s.ano + 1, s.id_escola) NOT IN (SELECT (o.ano, o.id_escola) FROM s o))
+FROM places p"""
+
+TECHNICAL_AREA_REPORT_SQL = f"""
+WITH c AS (SELECT *, id_area_curso_profissional AS area FROM ({LAND_TECHNICAL_COURSES_SQL}) x WHERE ano IS NOT NULL),
+names AS (SELECT area, trim(no_area_curso_profissional) AS no_area,
+            row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, trim(no_area_curso_profissional)) AS place
+          FROM c WHERE trim(no_area_curso_profissional) <> '' GROUP BY 1, 2),
+t AS (SELECT ano, area, count(DISTINCT id_escola) AS schools, count(DISTINCT co_curso_educ_profissional) AS courses,
+        sum(coalesce(qt_mat_curso_tec, 0))::BIGINT AS pupils FROM c GROUP BY ano, area),
+p AS (SELECT t.*, pupils / nullif((SELECT sum(pupils) FROM t o WHERE o.ano = t.ano), 0)::DOUBLE AS share FROM t)
+SELECT p.ano, p.area, names.no_area, p.schools, p.courses, p.pupils, p.share, p.share - o.share
+FROM p LEFT JOIN names ON names.area IS NOT DISTINCT FROM p.area AND place = 1
+LEFT JOIN p o ON o.area IS NOT DISTINCT FROM p.area AND o.ano = p.ano - 1"""

@@ -1,12 +1,13 @@
-"""Studies of the school panel over time: territorial figures, schools before
-and after they adopt full-time education, and an adjusted change model."""
+"""Studies of the school panel over time: territorial figures, schools that open,
+close and move, the subject areas of technical education, schools before and
+after they adopt full-time education, and an adjusted change model."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadro.functions import safe_ratio
@@ -46,6 +47,68 @@ def territorial_report(spark: SparkSession, root: str) -> DataFrame:
     return territorial_report_frame(models_for(spark, root, materialize=True))
 
 
+# ------------------------------------------------------------- school turnover
+TURNOVER_YEARS = (2020, 2025)  # years that have a year before them
+
+
+def school_turnover_frame(school_year: DataFrame) -> DataFrame:
+    """Every school-year counts for its own year and as the past of the next
+    one, so one grouping by school and year shows what changed, without a join.
+    A school that pauses closes and opens again."""
+    here = F.struct("ano", F.lit(True).alias("here"), F.lit(False).alias("past"), F.col("id_municipio").alias("now"),
+                    F.lit(None).cast("string").alias("before"), F.lit(0).cast("long").alias("pupils"))
+    past = F.struct((F.col("ano") + 1).alias("ano"), F.lit(False).alias("here"), F.lit(True).alias("past"), F.lit(None).cast("string").alias("now"),
+                    F.col("id_municipio").alias("before"), F.coalesce(F.col("qt_mat_med_compat"), F.lit(0)).cast("long").alias("pupils"))
+    schools = school_year.where(F.col("ano").isNotNull()).select("id_escola", F.inline(F.array(here, past))).where(
+        F.col("ano").between(*TURNOVER_YEARS)).groupBy("ano", "id_escola").agg(
+        F.max("here").alias("here"), F.max("past").alias("past"), F.min("now").alias("now"), F.min("before").alias("before"),
+        F.max("pupils").alias("pupils"))
+    moved = F.col("here") & F.col("past") & ~F.col("now").eqNullSafe(F.col("before"))
+    closed = ~F.col("here")
+    nothing = F.lit(0).cast("long")
+
+    def side(municipality: str, **figures: Column) -> Column:
+        names = ["qt_escolas", "abertas", "fechadas", "chegadas", "saidas", "qt_mat_med_fechadas"]
+        return F.struct(F.col(municipality).alias("id_municipio"), *(figures.get(n, nothing).cast("long").alias(n) for n in names))
+
+    arrival = side("now", qt_escolas=F.lit(1), abertas=~F.col("past"), chegadas=moved)
+    departure = side("before", fechadas=closed, saidas=moved, qt_mat_med_fechadas=F.when(closed, F.col("pupils")).otherwise(0))
+    sides = F.array_compact(F.array(F.when(F.col("here"), arrival), F.when(F.col("past"), departure)))
+    rows = schools.select("ano", F.inline(sides))
+    return rows.groupBy("ano", "id_municipio").agg(*(F.sum(c).alias(c) for c in rows.columns[2:])).orderBy("ano", "id_municipio")
+
+
+def school_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Schools that open, close, arrive and leave per municipality and year, and
+    the secondary pupils that the closed ones had."""
+    return school_turnover_frame(models_for(spark, root).school_year)
+
+
+# ------------------------------------------------------ technical subject areas
+def technical_area_report_frame(courses: DataFrame) -> DataFrame:
+    """Shares are of all technical enrolments of a year; an area is called by its
+    commonest name. Everything after the two groupings has one row per area and year."""
+    area = "id_area_curso_profissional"
+    rows = courses.where(F.col("ano").isNotNull())
+    spelt = rows.select(area, F.trim("no_area_curso_profissional").alias("no_area")).where("no_area <> ''").groupBy(area, "no_area").count()
+    names = spelt.groupBy(area).agg(F.min(F.struct(-F.col("count"), "no_area"))["no_area"].alias("no_area"))
+    totals = rows.groupBy("ano", area).agg(
+        F.count_distinct("id_escola").alias("qt_escolas"), F.count_distinct("co_curso_educ_profissional").alias("qt_cursos"),
+        F.coalesce(F.sum(F.col("qt_mat_curso_tec").cast("long")), F.lit(0)).alias("qt_mat"))
+    shares = totals.withColumn("prop_mat", safe_ratio("qt_mat", F.sum("qt_mat").over(Window.partitionBy("ano"))))
+    by_year = Window.partitionBy(area).orderBy("ano")
+    change = F.when(F.lag("ano").over(by_year) == F.col("ano") - 1, F.col("prop_mat") - F.lag("prop_mat").over(by_year))
+    changes = shares.withColumn("delta_prop_mat", change)
+    return changes.join(names.withColumnRenamed(area, "named"), F.col(area).eqNullSafe(F.col("named")), "left").select(
+        "ano", area, "no_area", "qt_escolas", "qt_cursos", "qt_mat", "prop_mat", "delta_prop_mat").orderBy("ano", area)
+
+
+def technical_area_report(spark: SparkSession, root: str) -> DataFrame:
+    """Schools, courses, enrolments and enrolment shares of technical education
+    by subject area and year, with the change from the year before."""
+    return technical_area_report_frame(models_for(spark, root).staged.courses)
+
+
 # -------------------------------------------------------- adoption event study
 def adoption_event_study_frame(m: Models) -> DataFrame:
     """Years are counted from a school's first full-time year. Schools that are

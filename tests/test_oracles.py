@@ -79,6 +79,8 @@ CASES = {
     "release_quality_report": (None, oracles.RELEASE_QUALITY_REPORT_SQL),
     "join_cardinality_report": (None, oracles.JOIN_CARDINALITY_REPORT_SQL),
     "territorial_report": (trends.territorial_report, oracles.TERRITORIAL_REPORT_SQL),
+    "school_turnover": (trends.school_turnover, oracles.SCHOOL_TURNOVER_SQL),
+    "technical_area_report": (trends.technical_area_report, oracles.TECHNICAL_AREA_REPORT_SQL),
     "adoption_event_study": (trends.adoption_event_study, oracles.ADOPTION_EVENT_STUDY_SQL),
     "check_staged_measures": (model_checks.check_staged_measures, oracles.CHECK_STAGED_MEASURES_SQL),
     "check_model_rules": (model_checks.check_model_rules, oracles.CHECK_MODEL_RULES_SQL),
