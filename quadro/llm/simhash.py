@@ -122,7 +122,9 @@ def near_links(points: DataFrame, max_bits: int) -> DataFrame:
     copies = placed.select(F.col("fp").alias("b"), "block", "value", F.explode("flips").alias("flip")).select(
         "b", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("anchor"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return homes.join(copies, (F.col("home_block") == F.col("block")) & (F.col("home") == F.col("anchor"))
+    # Both sides hold many rows for each stored point, which Spark's size
+    # estimate leaves out: unhinted, it may send one of them to every executor.
+    return homes.hint("merge").join(copies.hint("merge"), (F.col("home_block") == F.col("block")) & (F.col("home") == F.col("anchor"))
                       & (F.col("a") != F.col("b")) & near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

@@ -70,6 +70,11 @@ def test_near_links_match_all_pairs(spark):
         assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_near_links_never_send_a_whole_side_to_every_executor(spark):
+    plan = simhash.near_links(spark.range(20).withColumnRenamed("id", "fp"), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_groups_of_odd_texts(docs):
     got = simhash.simhash_groups(docs).collect()
     prints = {r.fingerprint for r in got if r.doc_id in (3, 4, 5)}
