@@ -17,7 +17,7 @@ from quadro.functions.parsing import parse_double_sql, parse_int_sql
 from quadro.operators.reshape import column_or_null, unpivot_long
 from quadro.plans import specs
 from quadro.plans.row_rules import violation_counts
-from quadro.session import persist_run_table
+from quadro.session import broadcast_by_measured_size, persist_run_table
 from quadro.sources.files import folder_signature
 from quadro.sources.stored import digest, stored_and_counted, write_counted
 from quadro.sources.tables import RawTables
@@ -284,6 +284,7 @@ class Staged:
     """Lazily staged tables of one data-set folder, each built once per job."""
 
     def __init__(self, spark: SparkSession, root: str):
+        broadcast_by_measured_size(spark)
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)

@@ -58,6 +58,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def broadcast_by_measured_size(spark: SparkSession) -> None:
+    """Let joins of this session broadcast a side only if its rows, as measured
+    in a shuffle, are within the session's limit for broadcasts.
+
+    Before a query runs, Spark judges a table by the size of its files. Columns
+    of small repeated numbers take a hundred times as much in memory, and a side
+    taken for small then exceeds the driver's. Adaptive execution decides again
+    once it knows the true size. Broadcasts asked for by name stay.
+    """
+    planned, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    if (limit := spark.conf.get(planned)) != "-1":
+        if spark.conf.get(measured, None) is None:
+            spark.conf.set(measured, limit)
+        spark.conf.set(planned, "-1")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
