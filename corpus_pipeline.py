@@ -14,7 +14,7 @@ from quadro.llm.mixing import repeat_documents
 from quadro.llm.packing import piece_index
 from quadro.llm.simhash import drop_near_copies
 from quadro.llm.toxicity import drop_toxic
-from quadro.session import persist_run_table
+from quadro.session import TEXT_TABLE_CODEC, persist_run_table
 from quadro.sources.tables import read_raw
 
 
@@ -51,5 +51,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents table of the data-set folder ``root``."""
     docs = read_raw(spark, root, "documents")
     for name, stage in STAGES:
-        docs = persist_run_table(stage(spark, docs, root), f"corpus-{name.replace(' ', '-')}")
+        docs = persist_run_table(stage(spark, docs, root), f"corpus-{name.replace(' ', '-')}", codec=TEXT_TABLE_CODEC)
     return docs

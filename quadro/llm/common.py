@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadro.session import persist_run_table
+from quadro.session import TEXT_TABLE_CODEC, persist_run_table
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -38,7 +38,7 @@ def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def numbered(docs: DataFrame, label: str) -> DataFrame:
     """``docs`` stored with a number per row in the column ``ROW``, to tell
     rows apart whose ids are null or repeated."""
-    return persist_run_table(docs.withColumn(ROW, F.monotonically_increasing_id()), label)
+    return persist_run_table(docs.withColumn(ROW, F.monotonically_increasing_id()), label, codec=TEXT_TABLE_CODEC)
 
 
 def with_running_totals(df: DataFrame, groups: list[str], bucket: str, order: list[Column],

@@ -65,7 +65,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     harm; empty texts are copies of each other."""
     rows = numbered(docs, "exact-input")
     stay = exact_groups(rows, row=F.col(ROW)).where("kept").select(F.col("row").alias("staying row"))
-    return rows.join(stay, F.col(ROW) == F.col("staying row"), "left_semi").drop(ROW)
+    # The numbers compress so well that Spark would take them for few and collect them.
+    return rows.join(stay.hint("merge"), F.col(ROW) == F.col("staying row"), "left_semi").drop(ROW)
 
 
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -163,7 +163,8 @@ def repeat_documents(docs: DataFrame) -> DataFrame:
     rows = numbered(docs, "mixing-input")
     copies = persist_run_table(mix_documents(rows, row=F.col(ROW)).where("copies > 0").select(
         F.col("row").alias("taken row"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("taken copies")), "mixing-copies")
-    return rows.join(copies, F.col(ROW) == F.col("taken row")).select(
+    # The copies compress so well that Spark would take them for few and collect them.
+    return rows.join(copies.hint("merge"), F.col(ROW) == F.col("taken row")).select(
         *(rows[c] for c in docs.columns), F.explode("taken copies").alias("taken copy")).drop("taken copy")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quadro.llm.common import whole_text, with_running_totals
 from quadro.llm.tokens import encoder, sliced
-from quadro.session import persist_run_table
+from quadro.session import TEXT_TABLE_CODEC, persist_run_table
 from quadro.sources.tables import read_raw
 
 WINDOW = 4096
@@ -186,7 +186,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, spaced: bool = False, end_id
 
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     encoded = persist_run_table(
-        encode_documents(docs, tokenizer, spaced, end_id).withColumn("row", F.monotonically_increasing_id()), "packing-ids")
+        encode_documents(docs, tokenizer, spaced, end_id).withColumn("row", F.monotonically_increasing_id()), "packing-ids",
+        codec=TEXT_TABLE_CODEC)
     plan = plan_pieces(encoded.select("row", "n_tokens"), window)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return encoded.join(plan, F.col("row") == F.col("planned")).select("doc_id", "n_tokens", "ids", "pieces").mapInArrow(

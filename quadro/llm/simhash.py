@@ -158,7 +158,8 @@ def drop_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 3) -> Data
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("row"))
     groups = persist_run_table(simhash_groups(rows.select(place.alias("doc_id"), "text"), words, max_bits), "simhash-groups")
     gone = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("gone"))
-    return rows.join(gone, rows[ROW] == gone["gone"], "left_anti").drop(ROW)
+    # The numbers compress so well that Spark would take them for few and collect them.
+    return rows.join(gone.hint("merge"), rows[ROW] == gone["gone"], "left_anti").drop(ROW)
 
 
 def simhash_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,10 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -91,6 +93,18 @@ def test_near_copies_go_by_row_also_with_null_and_repeated_ids(spark):
     assert Counter(map(tuple, left.collect())) == Counter([rows[i] for i in (0, 2, 3, 5, 6)])
 
 
+@pytest.mark.parametrize("step", [exact_dedup.drop_exact_copies, simhash.drop_near_copies, mixing.repeat_documents])
+def test_steps_store_texts_small_and_never_collect_row_numbers(spark, step):
+    rows = spark.range(30).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), "id").alias("text"), F.lit("a").alias("source"))
+    left = step(rows)
+    joins = re.findall(r"\w+Join", left._jdf.queryExecution().executedPlan().toString())
+    assert joins[0] == "SortMergeJoin"  # the outermost one, of the texts
+    stored = [pq.ParquetFile(urlparse(f).path).metadata for f in left.inputFiles()]
+    codecs = {m.row_group(0).column(i).compression for m in stored if m.num_rows for i in range(m.num_columns)
+              if m.row_group(0).column(i).path_in_schema == "text"}
+    assert codecs == {"ZSTD"}
+
+
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)], "a long, b long")
     from quadro.llm.common import connected_components
