@@ -12,12 +12,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 
 # Known pieces of a task; beyond that it starts afresh, which bounds memory.
 MOST_PIECES = 1_000_000
+# Known marks and words that follow a line break; they repeat much more than others.
+MOST_PARTS = 50_000
 # A space begins a piece unless such a character follows: white space would join it.
 JOINED_SPACE = re.compile(" (?![!-~¡-ᙿ])")
 # A Latin word with the marks after it, perhaps before a line break and another such
@@ -56,6 +58,7 @@ class PieceEncoder(dict):
         self.before = " " if spaced else ""
         self.letters = byte_letters()
         self.space = self.letters[ord(" ")]
+        self.part_ids = lru_cache(MOST_PARTS)(self._model_ids)
 
     def _plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -67,13 +70,16 @@ class PieceEncoder(dict):
         return array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if plain := PLAIN_WORDS.fullmatch(piece):
-            word, *others = filter(None, plain.groups())
+        plain = PLAIN_WORDS.fullmatch(piece)
+        if not plain:
+            ids = self._plain(self.before + piece)
+        elif (word := plain[1]) == piece:
             ids = self._model_ids(self.space + word if self.before else word.lower())
-            if others:
-                ids += b"".join(map(self._model_ids, others))
         else:
-            ids = self._plain(self.before + piece)
+            repeated = word in self
+            ids = self[word] + b"".join(map(self.part_ids, filter(None, plain.groups()[1:])))
+            if not repeated:  # most such words never come again, so the word alone is kept
+                return ids
         self[piece] = ids
         return ids
 

@@ -5,6 +5,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -190,6 +191,17 @@ def test_piecewise_encoding_equals_whole_encoding(name, spaced):
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+@pytest.mark.parametrize("name,spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_a_word_is_encoded_once_whatever_marks_follow_it(name, spaced):
+    encoder, asked = tokens.PieceEncoder(os.path.join(TOKENIZERS, name), spaced), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda part: asked.append(part) or model.tokenize(part))
+    text = "so zebra zebra, zebra. (zebra) zebra, zebra;"
+    assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum("zebra" in part for part in asked) == 1
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
